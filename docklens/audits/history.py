@@ -23,7 +23,7 @@ from docklens.operators.frames import expand_range, stack, total
 from docklens.operators.keyed import newest_snapshots
 from docklens.operators.scans import value_positions
 from docklens.operators.series import look_ahead, runs
-from docklens.schemas import PAYLOAD_FIELDS, STATION_FIELDS
+from docklens.schemas import PAYLOAD_FIELDS
 
 
 def silences(snapshots: DataFrame, group: list[str], longer_than: timedelta) -> DataFrame:
@@ -189,7 +189,7 @@ def reconcile_latest(state: DataFrame, snapshots: DataFrame) -> DataFrame:
         .when(F.col("state") != F.col("history"), "differs")
         .otherwise("same")
     )
-    history = side(newest_snapshots(snapshots, STATION_FIELDS), "history")
+    history = side(newest_snapshots(snapshots), "history")
     return (
         side(state, "state")
         .join(history, "station_code", "full")

@@ -1,10 +1,38 @@
 """Column expressions. All are built from Spark's own functions and stay inside the JVM."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec, TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+P = ParamSpec("P")
+T = TypeVar("T")
+
+
+def reusable(build: Callable[P, T]) -> Callable[P, T]:
+    """Build an expression only once for the same names and values.
+
+    Each operator of an expression is a call into the JVM, which a stream would otherwise repeat
+    for every batch. Callers share the result, so they must not change a list or dict they get.
+    """
+
+    @lru_cache(maxsize=128)
+    def remembered(_context: SparkContext, *args, **kwargs) -> T:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def lookup(*args: P.args, **kwargs: P.kwargs) -> T:
+        if any(isinstance(value, Column) for value in [*args, *kwargs.values()]):
+            return build(*args, **kwargs)
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return lookup
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docklens.functions import ColumnOrName, as_column
+from docklens.functions import ColumnOrName, as_column, reusable
 from docklens.functions.rounding import whole_quotient
 
 MICROSECOND = timedelta(microseconds=1)
@@ -47,10 +47,12 @@ def since(time: ColumnOrName, start: datetime) -> Column:
     return as_column(time) >= instant(start)
 
 
+@reusable
 def shift(time: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+@reusable
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
@@ -68,11 +70,13 @@ def _floored_micros(time: ColumnOrName, width: timedelta) -> Column:
     return elapsed - F.pmod(elapsed, F.lit(micros(width)))
 
 
+@reusable
 def interval_start(time: ColumnOrName, width: timedelta) -> Column:
     """Start of the clock-aligned interval that holds ``time``."""
     return F.timestamp_micros(_floored_micros(time, width))
 
 
+@reusable
 def interval_no(time: ColumnOrName, width: timedelta) -> Column:
     """Number, counted from the epoch, of the clock-aligned interval that holds ``time``."""
     return whole_quotient(_floored_micros(time, width), F.lit(micros(width)))
@@ -90,10 +94,12 @@ def day_start(time: ColumnOrName = "collected_at") -> Column:
     return interval_start(time, DAY)
 
 
+@reusable
 def utc_date(time: ColumnOrName = "collected_at") -> Column:
     return F.date_from_unix_date(interval_no(time, DAY).cast("int"))
 
 
+@reusable
 def hour_of_day(time: ColumnOrName = "collected_at") -> Column:
     return F.pmod(interval_no(time, HOUR), F.lit(24)).cast("int")
 

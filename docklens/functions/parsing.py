@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from docklens.functions import reusable
 from docklens.schemas import TEXT, schema
 
 STRICT_JSON = {
@@ -33,11 +34,13 @@ def sole_object(document: Column) -> Column:
     return F.when(document["fault"].isNull() & (F.size(values) == 2), F.get(values, 0))
 
 
-def iso_instant(text: Column) -> Column:
+@reusable
+def iso_instant(name: str) -> Column:
     """The instant of a full ISO-8601 date and time, in UTC if it names no zone.
 
     A plain cast would also take ``2025``, and would read ``10:00:00`` as today.
     """
+    text = F.col(name)
     return (
         F.when(text.rlike(_DATE_AND_TIME + _ZONE + r"\z"), text)
         .when(text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z")))

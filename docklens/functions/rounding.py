@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from docklens.functions import ColumnOrName, as_column
+from docklens.functions import ColumnOrName, as_column, reusable
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -23,6 +23,7 @@ def from_units(units: Column, places: int) -> Column:
     return units.cast(DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-places))
 
 
+@reusable
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """A ratio of non-negative integers as a decimal. Null if the denominator is 0."""
     dividend = as_column(numerator).cast("long")
@@ -38,11 +39,13 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return rounded_ratio(as_column(part).cast("long") * 100, whole, 1)
 
 
+@reusable
 def mean_of_hundredths(value: ColumnOrName) -> Column:
     """Aggregate: the mean, to one decimal, of the non-null values of a two-place decimal."""
     return rounded_ratio(F.sum(value) * 100, F.count(value) * 100, 1)
 
 
+@reusable
 def mean_rate_as_percentage(rate: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null values of a four-place rate, as a percentage."""
     return rounded_ratio(F.sum(rate) * 10_000, F.count(rate) * 100, 1)

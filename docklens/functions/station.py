@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docklens.functions import reusable
 from docklens.functions.rounding import from_units
 from docklens.schemas import RATE
 
@@ -17,6 +18,7 @@ OCCUPANCY_SCALE = 10_000
 _SPLITTER = float(2**27 + 1)
 
 
+@reusable
 def occupancy_units() -> Column:
     """Bikes over capacity in whole ten-thousandths. Null without capacity; never capped.
 
@@ -34,6 +36,7 @@ def occupancy_units() -> Column:
     return F.when(capacity > 0, F.rint(scaled + nudge).cast("long"))
 
 
+@reusable
 def occupancy_rate() -> Column:
     """The occupancy as stored. Null from 10 on, which the stored type cannot hold."""
     return from_units(occupancy_units(), 4).try_cast(RATE)
@@ -48,6 +51,7 @@ def _holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+@reusable
 def station_status(closed_label: str = CLOSED) -> Column:
     """Out of service unless installed; closed if it neither rents nor takes returns."""
     return (

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklens.functions import reusable
 from docklens.ingest.messages import unpack, with_instants
 from docklens.schemas import COUNTS, FLAGS
 
@@ -36,29 +37,34 @@ def _reject_reason(is_malformed: Column, lacks_time: Column, has_bad_time: Colum
     return F.coalesce(*[F.when(is_broken, reason) for reason, is_broken in rules.items()])
 
 
-def check_readings(readings: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` to readings that are already typed."""
+@reusable
+def _reading_reason() -> Column:
     never = F.lit(False)
-    reason = _reject_reason(never, lacks_time=F.isnull("collected_at"), has_bad_time=never)
-    return readings.withColumn("reject_reason", reason)
-
+    return _reject_reason(never, lacks_time=F.isnull("collected_at"), has_bad_time=never)
 
-def check_messages(messages: DataFrame) -> DataFrame:
-    """Add the decoded station fields and ``reject_reason`` to raw messages.
 
-    An empty ``last_reported`` is no fault: it is how the feed says that a station never reported.
-    """
-    sent = F.col("_sent")
-    decoded = with_instants(
-        unpack(messages).withColumn("_sent", F.struct("last_reported", "collected_at"))
-    )
+@reusable
+def _message_reason(times_as_sent: str) -> Column:
+    sent = F.col(times_as_sent)
+    # An empty report time is no fault: it is how the feed says that a station never reported.
     bad_report_time = (sent["last_reported"] != "") & F.isnull("last_reported")
-    reason = _reject_reason(
+    return _reject_reason(
         F.col("is_malformed"),
         lacks_time=sent["collected_at"].isNull(),
         has_bad_time=F.isnull("collected_at") | bad_report_time,
     )
-    return decoded.withColumn("reject_reason", reason).drop("_sent", "is_malformed")
+
+
+def check_readings(readings: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` to readings that are already typed."""
+    return readings.withColumn("reject_reason", _reading_reason())
+
+
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Add the decoded station fields and ``reject_reason`` to raw messages."""
+    unpacked = unpack(messages).withColumn("_sent", F.struct("last_reported", "collected_at"))
+    checked = with_instants(unpacked).withColumn("reject_reason", _message_reason("_sent"))
+    return checked.drop("_sent", "is_malformed")
 
 
 def is_accepted() -> Column:

@@ -15,7 +15,7 @@ from docklens.sources.warehouse import Warehouse
 
 def latest_from_history(snapshots: DataFrame) -> DataFrame:
     """Each station's newest snapshot, stamped with the time it was loaded."""
-    newest = newest_snapshots(snapshots, [*STATION_FIELDS, "inserted_at"])
+    newest = newest_snapshots(snapshots, "inserted_at")
     return enrich(newest).withColumnRenamed("inserted_at", "updated_at").select(*LATEST.names)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docklens.functions import station
+from docklens.functions import reusable, station
 from docklens.functions.clock import day_start, hour_start
 from docklens.functions.rounding import rounded_ratio
 from docklens.operators.frames import stack, total
@@ -66,18 +66,25 @@ def daily_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+@reusable
 def mean_occupancy(units: str, count: str) -> Column:
     """The stored mean of ``count`` occupancies that add up to ``units`` ten-thousandths."""
     return rounded_ratio(units, F.col(count) * station.OCCUPANCY_SCALE, 4).cast(RATE)
 
 
-def mean_count(total: str, count: str) -> Column:
-    return rounded_ratio(total, count, 2).cast(MEAN)
+@reusable
+def mean_count(summed: str, count: str) -> Column:
+    return rounded_ratio(summed, count, 2).cast(MEAN)
 
 
 def _totals(snapshots: DataFrame, bucket: Column) -> DataFrame:
     rated = snapshots.withColumn("occupancy_units", station.occupancy_units())
-    return rated.groupBy(bucket, *STATION).agg(
+    return rated.groupBy(bucket, *STATION).agg(*_measures())
+
+
+@reusable
+def _measures() -> list[Column]:
+    return [
         *[F.sum(name).alias(name) for name in [*_AVERAGED, "occupancy_units"]],
         F.count("occupancy_units").alias("rated_count"),
         F.min("bikes_available").alias("min_bikes_available"),
@@ -86,7 +93,7 @@ def _totals(snapshots: DataFrame, bucket: Column) -> DataFrame:
         F.count_if(station.is_saturated()).alias("saturated_count"),
         F.count_if(station.is_empty()).alias("empty_count"),
         F.max("capacity").alias("capacity"),
-    )
+    ]
 
 
 def _with_means(totals: DataFrame, table: StructType) -> DataFrame:

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklens.functions import ColumnOrName
+from docklens.functions import ColumnOrName, reusable
 from docklens.functions.clock import utc_date
+from docklens.schemas import STATION_FIELDS
 
 # The most rows of a few short columns that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -29,16 +30,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> D
     return winners.select(*key, "winner.*").select(*rows.columns)
 
 
+@reusable
 def newest(name: str) -> Column:
     """Aggregate: a column's value, null included, in the newest of a station's snapshots."""
     return F.max_by(name, "collected_at").alias(name)
 
 
-def newest_snapshots(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``fields`` of each station's newest snapshot, in a history whose keys are unique."""
-    return snapshots.groupBy("station_code").agg(
-        *[newest(name) for name in fields if name != "station_code"]
-    )
+def newest_snapshots(snapshots: DataFrame, *extra: str) -> DataFrame:
+    """The fields and ``extra`` columns of each station's newest snapshot. Keys are unique.
+
+    Spark sorts all rows to aggregate text, but hashes them to aggregate numbers. So the newest
+    snapshot is first found for each name, and only those few rows are sorted.
+    """
+    code, name, *numbers = [*STATION_FIELDS, *extra]
+    per_name = snapshots.groupBy(code, name).agg(*map(newest, numbers))
+    return per_name.groupBy(code).agg(*map(newest, [name, *numbers]))
 
 
 @dataclass(frozen=True)

@@ -29,10 +29,11 @@ _MAX_TASK_BYTES = 32 * 1024 * 1024
 class Capture:
     """The tables of a capture, each a file or folder ``<name>.parquet``.
 
-    A replayed log arrives in at least ``min_batches`` batches, and in more if it is large.
+    A replayed log arrives in batches of a size that the cluster handles in one wave of tasks,
+    and in at least ``min_batches``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_batches: int = 2):
+    def __init__(self, spark: SparkSession, path: str, min_batches: int = 1):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.min_batches = min_batches
@@ -57,11 +58,7 @@ class Capture:
 
     def page_stream(self) -> DataFrame:
         """The pages, streamed where they lie: each carries its own place in the order."""
-        # A stream needs a folder or a pattern, and this pattern matches a single file as well.
-        pattern = (self.folder / "{feed_pages.parquet}").path
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _MAX_TASK_BYTES
-        reader = self.spark.readStream.schema(schemas.PAGES)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return self._stream_in_place("feed_pages", schemas.PAGES)
 
     def message_stream(self) -> DataFrame:
         stream = self._replay("station_messages", schemas.MESSAGES, "msg_offset")
@@ -83,15 +80,27 @@ class Capture:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._table(name).path)
 
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _stream_in_place(self, name: str, schema: StructType) -> DataFrame:
+        # A stream needs a folder or a pattern, and this pattern matches a single file as well.
+        pattern = (self.folder / f"{{{name}.parquet}}").path
+        reader = self.spark.readStream.schema(schema)
+        return reader.option("maxBytesPerTrigger", self._cores * _MAX_TASK_BYTES).parquet(pattern)
+
     def _replay(self, name: str, schema: StructType, order: str) -> DataFrame:
         """A stream of a log's rows in which no batch holds a row that belongs before the last.
 
-        A capture's files are in no particular order, so the log is first cut into ranges.
+        A capture's files are in no particular order, so a log that needs several batches is first
+        cut into ranges.
         """
         size = self._table(name).size()
-        cores = self.spark.sparkContext.defaultParallelism
-        batches = max(self.min_batches, math.ceil(size / (cores * _MAX_TASK_BYTES)))
-        files_per_batch = max(1, min(cores, size // (batches * _MIN_TASK_BYTES)))
+        batches = max(self.min_batches, math.ceil(size / (self._cores * _MAX_TASK_BYTES)))
+        if batches == 1:
+            return self._stream_in_place(name, schema)
+        files_per_batch = max(1, min(self._cores, size // (batches * _MIN_TASK_BYTES)))
 
         # Rows that tie in the order are spread by where they were read, in case they are many.
         origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")

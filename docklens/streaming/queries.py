@@ -28,14 +28,14 @@ def publish_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "topic")
     topic = FolderTopic((folder / "messages").path)
     publish_waiting(Capture(spark, data_dir).page_stream(), topic, (folder / "progress").path)
-    sent = unpack(topic.read(spark)).withColumn("collected_at", iso_instant(F.col("collected_at")))
+    sent = unpack(topic.read(spark)).withColumn("collected_at", iso_instant("collected_at"))
     return sent.select(F.col("msg_key").cast("string"), *STATION_FIELDS)
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into an empty warehouse, and return the history."""
     warehouse = Warehouse.temporary(spark)
-    Loader(warehouse).drain(Capture(spark, data_dir).message_stream())
+    Loader(warehouse).drain(Capture(spark, data_dir, min_batches=2).message_stream())
     return as_doubles(warehouse.history.read().select(*SNAPSHOT_FIELDS))
 
 
