@@ -3,9 +3,10 @@
 A bike taken and another returned between two snapshots cancel out, so these are lower bounds.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docklens.analytics.patterns import hourly_means
 from docklens.functions import station
 from docklens.functions.clock import day_start, hour_start
 from docklens.operators.series import look_ahead, steps, with_previous
@@ -37,6 +38,28 @@ def hourly_flows(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def bikes_in_circulation(snapshots: DataFrame) -> DataFrame:
+    """Per hour, the bikes in docks, and how many more are on the road than in the day's calmest.
+
+    Each station counts by how far it is from its own mean of that day, so one that falls silent
+    does not seem to have lost all of its bikes to riders.
+    """
+    day = day_start("hour_bucket")
+    bikes, surplus = F.col("mean_bikes"), F.col("surplus")
+    return (
+        hourly_means(snapshots)
+        .withColumn("surplus", bikes - F.avg(bikes).over(Window.partitionBy("station_code", day)))
+        .groupBy("hour_bucket")
+        .agg(
+            F.count("*").alias("stations"),
+            F.sum(bikes).alias("docked_bikes"),
+            F.sum(surplus).alias("surplus"),
+        )
+        .withColumn("bikes_in_use", F.max(surplus).over(Window.partitionBy(day)) - surplus)
+        .drop("surplus")
+    )
+
+
 def rebalancing_events(snapshots: DataFrame, min_jump: int = TRUCK_JUMP) -> DataFrame:
     """Likely truck visits, and when the shortage that each was meant to prevent came anyway."""
     flagged = snapshots.withColumn("is_incoherent", station.is_incoherent())

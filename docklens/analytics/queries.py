@@ -33,6 +33,11 @@ def hourly_station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.hourly_flows(Capture(spark, data_dir).snapshots())
 
 
+def bikes_in_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the bikes in docks and an estimate of those on the road."""
+    return flows.bikes_in_circulation(Capture(spark, data_dir).snapshots())
+
+
 def rebalancing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely truck visits, and how long each kept its station out of trouble."""
     return flows.rebalancing_events(Capture(spark, data_dir).snapshots())

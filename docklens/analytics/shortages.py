@@ -17,7 +17,7 @@ from docklens.functions.clock import (
     to_seconds,
     utc_date,
 )
-from docklens.operators.series import MAX_GAP, look_ahead, runs
+from docklens.operators.series import MAX_GAP, look_ahead, runs, steady_runs, with_previous
 
 
 def shortage_episodes(snapshots: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
@@ -25,15 +25,30 @@ def shortage_episodes(snapshots: DataFrame, max_gap: timedelta = MAX_GAP) -> Dat
 
     A silence above ``max_gap`` ends an episode, and leaves its recovery unknown.
     """
-    kinds = F.create_map(
-        F.lit("empty"), station.is_empty(), F.lit("saturated"), station.is_saturated()
+    kinds = {"empty": station.is_empty(), "saturated": station.is_saturated()}
+    verdicts = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.col(kind).alias("is_short"),
+            F.col(f"previous_{kind}").alias("was_short"),
+        )
+        for kind in kinds
+    ]
+    # An episode is told by its own snapshots and the one after; all others can go.
+    judged = (
+        with_previous(snapshots.withColumns(kinds), list(kinds), max_gap=max_gap)
+        .select("station_code", "collected_at", F.inline(F.array(*verdicts)))
+        .where(F.col("is_short") | F.col("was_short"))
     )
-    judged = snapshots.select(
-        "station_code", "collected_at", F.explode(kinds).alias("kind", "is_short")
+    episodes = runs(
+        judged,
+        ["is_short"],
+        group=["station_code", "kind"],
+        max_gap=max_gap,
+        wanted=F.col("is_short"),
     )
-    stretches = runs(judged, ["is_short"], group=["station_code", "kind"], max_gap=max_gap)
     seen_to_end = micros_between("last_at", "next_at") <= micros(max_gap)
-    return stretches.where("is_short").select(
+    return episodes.select(
         "station_code",
         "kind",
         F.col("first_at").alias("started_at"),
@@ -55,7 +70,7 @@ def outage_reliability(snapshots: DataFrame) -> DataFrame:
         F.count(uptime) - initial.isNotNull().cast("int"),
     )
     return (
-        runs(snapshots, ["is_installed"])
+        steady_runs(snapshots, ["is_installed"])
         .groupBy("station_code")
         .agg(
             F.count_if(~is_up).alias("outages"),

@@ -84,5 +84,6 @@ def heavy_hitters(messages: DataFrame, min_share: float = 0.02, error: float = 0
         .agg(top.alias("top"), F.count("*").alias("total_messages"))
         .select(F.inline("top"), "total_messages")
         .where(F.col("count") >= F.col("total_messages") * threshold)
-        .select(F.unhex("item").alias("msg_key"), F.col("count").alias("messages"), "total_messages")
+        .select(F.unhex("item"), "count", "total_messages")
+        .toDF("msg_key", "messages", "total_messages")
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklens.functions.clock import hour_start
 from docklens.ingest.feed import PAGE_SIZE, record_code, with_results
-from docklens.schemas import PAYLOAD_FIELDS, SNAPSHOT_KEY
+from docklens.schemas import MESSAGE_POSITION, PAYLOAD_FIELDS, SNAPSHOT_KEY
 from docklens.sources.scratch import store
 
 
@@ -47,6 +48,26 @@ def feed_cycles(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def rejections_by_hour(rejected: DataFrame) -> DataFrame:
+    """Per hour received and reason: how many messages, of how many keys, and where to find them.
+
+    Many keys point to a change in the feed and a single key to a faulty station. ``rejected`` has
+    the columns of the quarantine; a message that was delivered twice counts once.
+    """
+    hour = hour_start("received_at").alias("received_hour")
+    return (
+        rejected.select(hour, "reject_reason", "msg_key", *MESSAGE_POSITION)
+        .distinct()
+        .groupBy("received_hour", "reject_reason")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_distinct("msg_key").alias("message_keys"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+    )
+
+
 def conflicting_resends(readings: DataFrame) -> DataFrame:
     """Snapshots that were sent with different content, of which the load keeps only the first."""
 
@@ -54,15 +75,21 @@ def conflicting_resends(readings: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return (F.min(name) != F.max(name)) | partly_null
 
-    versions = (
-        readings.where((F.col("station_code") != "") & F.col("collected_at").isNotNull())
+    keyed = readings.where((F.col("station_code") != "") & F.col("collected_at").isNotNull())
+    # Few snapshots are sent twice, so their keys are found before any payload is shuffled.
+    resent = store(
+        keyed.groupBy(*SNAPSHOT_KEY)
+        .agg((F.min("arrival_no") < F.max("arrival_no")).alias("is_resent"))
+        .where("is_resent")
+    )
+    versions = store(
+        keyed.join(resent, SNAPSHOT_KEY, "left_semi")
         .groupBy(*SNAPSHOT_KEY, *PAYLOAD_FIELDS)
         .agg(
             F.count_distinct("arrival_no").alias("arrivals"),
             F.min("arrival_no").alias("arrival_no"),
         )
     )
-    versions = store(versions)
     differing = [F.when(varies(name), name) for name in sorted(PAYLOAD_FIELDS)]
     conflicts = (
         versions.groupBy(*SNAPSHOT_KEY)

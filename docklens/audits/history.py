@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docklens.functions import station
 from docklens.functions.clock import (
-    DAY,
     HOUR,
     MINUTE,
     SECOND,
@@ -26,18 +25,14 @@ from docklens.operators.series import look_ahead, runs
 from docklens.schemas import PAYLOAD_FIELDS
 
 
-def silences(snapshots: DataFrame, group: list[str], longer_than: timedelta) -> DataFrame:
-    """The spans between a group's consecutive snapshots that exceed ``longer_than``.
+def _heard(snapshots: DataFrame, group: list[str], width: timedelta) -> DataFrame:
+    """The first and last collection time of a group within each clock interval that has any.
 
-    No such span fits inside a clock interval of that length, so only the first and last time of
-    each interval are needed. The calendar bounds their number, even for the whole network.
+    No silence longer than ``width`` fits inside an interval, so these times show all of them.
+    The calendar bounds their number, however many snapshots there are.
     """
-    ends = snapshots.groupBy(*group, interval_no("collected_at", longer_than)).agg(
-        F.min("collected_at").alias("gap_end"), F.max("collected_at").alias("last_at")
-    )
-    in_time = Window.partitionBy(*group, F.isnull("gap_end")).orderBy("gap_end")
-    return ends.select(*group, F.lag("last_at").over(in_time).alias("gap_start"), "gap_end").where(
-        micros_between("gap_start", "gap_end") > micros(longer_than)
+    return snapshots.groupBy(*group, interval_no("collected_at", width)).agg(
+        F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at")
     )
 
 
@@ -45,22 +40,34 @@ def collection_gaps(
     snapshots: DataFrame, min_gap: timedelta = 90 * MINUTE, min_blackout: timedelta = 30 * MINUTE
 ) -> DataFrame:
     """The holes in each station's history, and how much of each the whole network was silent."""
-    blackouts = silences(snapshots, [], min_blackout).select(
-        interval_no("gap_start", DAY).alias("day_no"),
-        F.col("gap_start").alias("blackout_start"),
-        F.col("gap_end").alias("blackout_end"),
+    start, end = F.col("gap_start"), F.col("gap_end")
+    of_station = Window.partitionBy("station_code").orderBy("first_at")
+    gaps = (
+        _heard(snapshots, ["station_code"], min_gap)
+        .select(
+            "station_code",
+            F.lag("last_at").over(of_station).alias("gap_start"),
+            F.col("first_at").alias("gap_end"),
+        )
+        .where(micros_between(start, end) > micros(min_gap))
     )
-    gaps = silences(snapshots, ["station_code"], min_gap)
-    days = expand_range(gaps, "day_no", interval_no("gap_start", DAY), interval_no("gap_end", DAY))
-    within_gap = (F.col("blackout_start") >= F.col("gap_start")) & (
-        F.col("blackout_end") <= F.col("gap_end")
+
+    # Each gap meets the network's times through the few clock blocks that it overlaps.
+    block = 8 * min_blackout
+    network = _heard(snapshots, [], min_blackout).select(
+        interval_no("first_at", block).alias("block_no"), "first_at", "last_at"
     )
-    blackout = F.when(within_gap, micros_between("blackout_start", "blackout_end")).otherwise(0)
+    of_gap = Window.partitionBy("station_code", start).orderBy("first_at")
+    silence = F.col("silence")
+    blackout = F.when(silence > micros(min_blackout), silence).otherwise(0)
     return (
-        days.join(blackouts, "day_no", "left")
+        expand_range(gaps, "block_no", interval_no(start, block), interval_no(end, block))
+        .join(network, "block_no")
+        .where((F.col("last_at") >= start) & (F.col("first_at") <= end))
+        .withColumn("silence", micros_between(F.lag("last_at").over(of_gap), "first_at"))
         .groupBy(*gaps.columns)
         .agg(
-            seconds_between("gap_start", "gap_end").alias("gap_seconds"),
+            seconds_between(start, end).alias("gap_seconds"),
             to_seconds(F.sum(blackout)).alias("blackout_seconds"),
         )
     )
@@ -71,6 +78,7 @@ def frozen_stations(snapshots: DataFrame, min_length: timedelta = 6 * HOUR) -> D
     repeats = runs(
         snapshots.where(F.col("last_reported").isNotNull()),
         ["last_reported"],
+        wanted=micros_between("first_at", "last_at") >= micros(min_length),
         least_bikes=(F.min, "bikes_available"),
         most_bikes=(F.max, "bikes_available"),
         least_docks=(F.min, "docks_available"),
@@ -79,7 +87,7 @@ def frozen_stations(snapshots: DataFrame, min_length: timedelta = 6 * HOUR) -> D
     changed = (F.col("least_bikes") < F.col("most_bikes")) | (
         F.col("least_docks") < F.col("most_docks")
     )
-    return repeats.where(micros_between("first_at", "last_at") >= micros(min_length)).select(
+    return repeats.select(
         "station_code",
         F.col("first_at").alias("frozen_from"),
         F.col("last_at").alias("frozen_until"),
@@ -134,9 +142,8 @@ def load_lag(snapshots: DataFrame, slow: timedelta = 10 * MINUTE) -> DataFrame:
     A row was overtaken if a later snapshot of its station was loaded before it. Percentiles come
     from the positions of the distinct delays, so a busy hour is never sorted in one task.
     """
-    delays = snapshots.select(
-        hour_start().alias("hour_bucket"), micros_between("collected_at", "inserted_at").alias("lag")
-    )
+    delay = micros_between("collected_at", "inserted_at")
+    delays = snapshots.select(hour_start().alias("hour_bucket"), delay.alias("lag"))
     lag, rows = F.col("lag"), F.col("equal")
     sizes = delays.groupBy("hour_bucket").agg(F.count("*").alias("size"))
     positions = value_positions(delays, ["hour_bucket"], "lag", micros(SECOND)).join(

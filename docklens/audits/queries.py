@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docklens.audits import deliveries, history
+from docklens.ingest.validation import check_messages, is_accepted
 from docklens.sources.capture import Capture
 
 
@@ -11,6 +12,12 @@ def feed_cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.feed_cycles(Capture(spark, data_dir).pages())
 
 
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages are rejected, hour by hour, and whether one station or many are at fault."""
+    checked = check_messages(Capture(spark, data_dir).messages())
+    return deliveries.rejections_by_hour(checked.where(~is_accepted()))
+
+
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that were sent more than once with different content."""
     return deliveries.conflicting_resends(Capture(spark, data_dir).readings())

@@ -4,7 +4,7 @@ Everything here counts microseconds since the epoch, so no result depends on the
 zone, and no row pays for a calendar conversion.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+EPOCH = date(1970, 1, 1)
 NETWORK_ZONE = "CET"
 
 
@@ -42,6 +43,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def from_micros(elapsed: int | None) -> Column:
+    """The instant that lies ``elapsed`` microseconds after the epoch; null for None."""
+    return F.timestamp_micros(F.lit(elapsed).cast("long"))
+
+
 def since(time: ColumnOrName, start: datetime) -> Column:
     """A trailing window: at or after ``start``, with no upper bound. Parquet can push it down."""
     return as_column(time) >= instant(start)

@@ -1,11 +1,13 @@
 """Reading untrusted text. Bad input gives null; nothing here can fail a job."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from docklens.functions import reusable
-from docklens.schemas import TEXT, schema
+from docklens.schemas import FLAG, TEXT, schema
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -13,6 +15,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A member name that no text can know, and so none can imitate.
+_END = f"end_{uuid4().hex}"
+
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -21,17 +26,19 @@ _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 def parse_document(text: Column, members: StructType) -> Column:
     """Parse text that should be exactly one JSON object. Unpack it with ``sole_object``.
 
-    Spark's parser stops after the first value and ignores what follows it. Parsing the text as
-    the first of two array elements makes anything that trails the object an error.
+    Spark's parser stops after the first value and ignores what follows it. So the text is parsed
+    inside an array, and only counts if the parser also gets to a member that comes after that.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    return F.from_json(wrapped, schema(values=ArrayType(members), fault=TEXT), STRICT_JSON)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
+    wrapper = schema(values=ArrayType(members), fault=TEXT, **{_END: FLAG})
+    return F.from_json(wrapped, wrapper, STRICT_JSON)
 
 
 def sole_object(document: Column) -> Column:
     """The object of a parsed document. Null if it was anything else, or a member is mistyped."""
     values = document["values"]
-    return F.when(document["fault"].isNull() & (F.size(values) == 2), F.get(values, 0))
+    is_sound = document[_END] & document["fault"].isNull() & (F.size(values) == 1)
+    return F.when(is_sound, F.get(values, 0))
 
 
 @reusable

@@ -61,6 +61,11 @@ def station_status(closed_label: str = CLOSED) -> Column:
     )
 
 
+def derived_columns(closed_label: str = CLOSED) -> dict[str, Column]:
+    """What the warehouse stores beside the fields that a station reported."""
+    return {"occupancy_rate": occupancy_rate(), "station_status": station_status(closed_label)}
+
+
 def is_empty() -> Column:
     return F.col("bikes_available").eqNullSafe(0)
 

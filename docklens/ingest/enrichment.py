@@ -7,12 +7,7 @@ from docklens.functions import station
 
 def enrich(readings: DataFrame, closed_label: str = station.CLOSED) -> DataFrame:
     """Add ``occupancy_rate`` and ``station_status`` as the warehouse stores them."""
-    return readings.withColumns(
-        {
-            "occupancy_rate": station.occupancy_rate(),
-            "station_status": station.station_status(closed_label),
-        }
-    )
+    return readings.withColumns(station.derived_columns(closed_label))
 
 
 def describe(readings: DataFrame) -> DataFrame:

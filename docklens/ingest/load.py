@@ -14,10 +14,11 @@ from docklens.functions.clock import MINUTE, instant, interval_start, now
 from docklens.ingest.enrichment import enrich
 from docklens.ingest.validation import check_messages, check_readings, is_accepted
 from docklens.marts.latest import upsert_latest
+from docklens.operators.extent import Extent, measure_extent, measure_extents
 from docklens.operators.frames import stack, total
-from docklens.operators.keyed import Extent, first_per_key, measure_extent, without_stored
+from docklens.operators.keyed import first_per_key, without_stored
 from docklens.schemas import MESSAGE_POSITION, SNAPSHOT_KEY, STATION_FIELDS
-from docklens.session import cached
+from docklens.session import cached, run_together
 from docklens.sources.tables import DatedTable
 from docklens.sources.warehouse import Warehouse
 
@@ -38,30 +39,27 @@ class LoadCounts:
         )
 
 
-def accepted_extent(checked: DataFrame) -> Extent:
-    """The extent of a batch's accepted rows. Its undated rows are the rejected ones."""
-    return measure_extent(checked, F.when(is_accepted(), F.col("collected_at")))
-
-
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """Of the readings of each station and collection time, the one that arrived first."""
     return first_per_key(readings, SNAPSHOT_KEY, "arrival_no")
 
 
-def set_aside(table: DatedTable, checked: DataFrame) -> int:
+def set_aside(table: DatedTable, checked: DataFrame, extent: Extent | None = None) -> int:
     """Add a batch's rejected rows to ``table``, each once however often it is delivered."""
-    return table.append_new(checked.where(~is_accepted()).select(*table.schema.names).distinct())
+    rejected = checked.where(~is_accepted()).select(*table.schema.names)
+    return table.append_new(rejected.distinct(), extent)
 
 
 def append_snapshots(
     warehouse: Warehouse, readings: DataFrame, extent: Extent, loaded_at: datetime
 ) -> int:
     """Add valid readings to the history. For each key the first write wins, however late."""
-    snapshots = enrich(first_arrivals(readings)).withColumns(
+    snapshots = enrich(first_arrivals(readings), warehouse.closed_label).withColumns(
         {"snapshot_id": F.xxhash64(*SNAPSHOT_KEY), "inserted_at": instant(loaded_at)}
     )
-    warehouse.mark_stale(extent.dates)
-    return warehouse.history.append_new(snapshots, extent)
+    appended = warehouse.history.append_new(snapshots, extent)
+    warehouse.freshness.note_load(extent.dates)
+    return appended
 
 
 def load_message_batch(
@@ -89,27 +87,35 @@ def load_reading_batch(
 def _load(
     warehouse: Warehouse, checked: DataFrame, rejects: DatedTable, loaded_at: datetime
 ) -> LoadCounts:
-    appended = 0
+    def store_accepted(extent: Extent) -> int:
+        if not extent.rows:
+            return 0
+        readings = checked.where(is_accepted()).select("arrival_no", *STATION_FIELDS)
+        appended = append_snapshots(warehouse, readings, extent, loaded_at)
+        # The whole batch, not only what was appended: in a retry, nothing is.
+        upsert_latest(warehouse, readings, loaded_at)
+        return appended
+
+    filed_under = F.when(is_accepted(), F.col("collected_at")).otherwise(F.col(rejects.time))
     with cached(checked):
-        extent = accepted_extent(checked)
-        if extent.undated_rows:
-            set_aside(rejects, checked)
-        if extent.rows:
-            accepted = checked.where(is_accepted()).select("arrival_no", *STATION_FIELDS)
-            appended = append_snapshots(warehouse, accepted, extent, loaded_at)
-            # The whole batch, not only what was appended: in a retry, nothing is.
-            upsert_latest(warehouse, accepted, loaded_at)
-    return LoadCounts(extent.rows, extent.undated_rows, appended)
+        extents = measure_extents(checked, filed_under, is_accepted())
+        accepted, rejected = extents[True], extents[False]
+        appended, _ = run_together(
+            checked.sparkSession,
+            lambda: store_accepted(accepted),
+            lambda: set_aside(rejects, checked, rejected),
+        )
+    return LoadCounts(accepted.rows, rejected.rows, appended)
 
 
 def count_by_cycle(
     readings: DataFrame, history: DataFrame, cycle: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """What loading ``readings`` onto ``history`` accepts, rejects, appends and ignores per cycle."""
+    """Per cycle, what a load of ``readings`` onto ``history`` accepts, rejects and appends."""
     checked = check_readings(readings).withColumn(
         "cycle_start", interval_start("received_at", cycle)
     )
-    extent = accepted_extent(checked)
+    extent = measure_extent(checked.where(is_accepted()), "collected_at")
     deliveries = checked.groupBy("cycle_start").agg(
         F.count_if(is_accepted()).alias("accepted"), F.count_if(~is_accepted()).alias("rejected")
     )

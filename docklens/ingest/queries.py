@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant, now
-from docklens.ingest import load, messages
+from docklens.ingest import feed, load, messages
 from docklens.ingest.enrichment import describe
-from docklens.ingest.imports import import_history, import_latest
+from docklens.ingest.imports import adopt_history, import_latest
 from docklens.ingest.validation import check_messages, valid_readings
 from docklens.marts.latest import upsert_latest, with_merge_action
 from docklens.operators.frames import as_doubles
@@ -15,6 +15,11 @@ from docklens.sources.capture import Capture
 from docklens.sources.warehouse import Warehouse
 
 
+def normalize_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyed record of the landed pages as station fields, with its page and position."""
+    return feed.normalize_records(feed.explode_pages(Capture(spark, data_dir).pages()))
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading that has a code as a keyed JSON message, ready to be published again."""
     readings = Capture(spark, data_dir).readings().drop("received_at").distinct()
@@ -23,8 +28,8 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic as typed columns; malformed ones are marked, not dropped."""
-    delivered_once = Capture(spark, data_dir).messages().select("msg_offset", "msg_value").distinct()
-    return messages.decode(delivered_once).drop("msg_value")
+    delivered = Capture(spark, data_dir).messages().select("msg_offset", "msg_value")
+    return messages.decode(delivered.distinct()).drop("msg_value")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings onto the captured history, and return the rows that it gained."""
     capture, warehouse = Capture(spark, data_dir), Warehouse.temporary(spark)
-    import_history(warehouse, capture.snapshots())
+    adopt_history(warehouse, capture.snapshots_path())
     loaded_at = now()
     load.load_reading_batch(warehouse, capture.readings(), loaded_at)
 

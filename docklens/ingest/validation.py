@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions import reusable
 from docklens.ingest.messages import unpack, with_instants
-from docklens.schemas import COUNTS, FLAGS
+from docklens.schemas import COUNTS, FLAGS, READINGS
 
 # The limits of the history's columns.
 MAX_COUNT = 32_767
@@ -20,6 +20,9 @@ MAX_CODE_LENGTH = 10
 MAX_NAME_LENGTH = 200
 OCCUPANCY_LIMIT = 10
 
+# Far more than the records of one page, which share an offset.
+_MESSAGES_PER_OFFSET = 100_000
+
 
 def _reject_reason(is_malformed: Column, lacks_time: Column, has_bad_time: Column) -> Column:
     code, name, capacity = F.col("station_code"), F.col("station_name"), F.col("capacity")
@@ -73,3 +76,17 @@ def is_accepted() -> Column:
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     return check_readings(readings).where(is_accepted()).drop("reject_reason")
+
+
+def as_readings(messages: DataFrame) -> DataFrame:
+    """A topic's messages as the readings that the monitors take.
+
+    A message that a load would reject loses its code, so that every monitor rejects it too.
+    """
+    arrival_no = F.col("msg_offset") * _MESSAGES_PER_OFFSET + F.col("msg_index")
+    code = F.when(is_accepted(), F.col("station_code"))
+    return (
+        check_messages(messages)
+        .withColumns({"arrival_no": arrival_no, "station_code": code})
+        .select(*READINGS.names)
+    )

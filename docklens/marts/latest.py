@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import instant
+from docklens.functions.station import CLOSED
 from docklens.ingest.enrichment import enrich
 from docklens.operators.frames import stack
 from docklens.operators.keyed import first_per_key, newest_snapshots
@@ -13,13 +14,13 @@ from docklens.schemas import LATEST, STATION_FIELDS
 from docklens.sources.warehouse import Warehouse
 
 
-def latest_from_history(snapshots: DataFrame) -> DataFrame:
+def latest_from_history(snapshots: DataFrame, closed_label: str = CLOSED) -> DataFrame:
     """Each station's newest snapshot, stamped with the time it was loaded."""
-    newest = newest_snapshots(snapshots, "inserted_at")
-    return enrich(newest).withColumnRenamed("inserted_at", "updated_at").select(*LATEST.names)
+    newest = enrich(newest_snapshots(snapshots, "inserted_at"), closed_label)
+    return newest.withColumnRenamed("inserted_at", "updated_at").select(*LATEST.names)
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_latest(stored: DataFrame, incoming: DataFrame, closed_label: str = CLOSED) -> DataFrame:
     """The latest state after ``incoming``, whose rows have ``arrival_no`` and ``updated_at``.
 
     The newest row wins whole, nulls included. In a tie the stored row stays, or else the first
@@ -30,13 +31,19 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     is_stored = F.col("arrival_no").isNull()
     undated_rank = F.when(F.col("collected_at").isNotNull(), 0).when(is_stored, -1).otherwise(1)
     precedence = F.struct(undated_rank, -F.unix_micros("collected_at"), ~is_stored, "arrival_no")
-    return enrich(first_per_key(candidates, ["station_code"], precedence)).select(*LATEST.names)
+    winners = first_per_key(candidates, ["station_code"], precedence)
+    return enrich(winners, closed_label).select(*LATEST.names)
+
+
+def merge_into_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Store the merged table in place of the old one, which stays readable until then."""
+    merged = merge_latest(warehouse.latest.read(), incoming, warehouse.closed_label)
+    warehouse.latest.replace(merged)
 
 
 def upsert_latest(warehouse: Warehouse, readings: DataFrame, loaded_at: datetime) -> None:
     """Merge valid readings into the warehouse's latest state."""
-    incoming = readings.withColumn("updated_at", instant(loaded_at))
-    warehouse.latest.replace(merge_latest(warehouse.latest.read(), incoming))
+    merge_into_latest(warehouse, readings.withColumn("updated_at", instant(loaded_at)))
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def _moments(days: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]
 def _score(
     days: DataFrame, names: list[str], mean: np.ndarray, covariance: np.ndarray, scale: np.ndarray
 ) -> DataFrame:
-    """Whiten symmetrically, which keeps each coordinate closest to the signal that it is named for."""
+    """Whiten symmetrically, which keeps each coordinate closest to the signal of its name."""
     variances, axes = np.linalg.eigh(covariance / np.outer(scale, scale))
     whitening = axes / np.sqrt(variances + _VARIANCE_FLOOR) @ axes.T / scale
     surprises = F.array(*[F.abs(weighted_sum(row, names, -row @ mean)) for row in whitening])

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # Enough of a penalty to keep the weights finite when a feature is constant or redundant.
@@ -18,11 +19,12 @@ def as_vector(features: Sequence[str]) -> Column:
 
 
 def weighted_sum(weights: Sequence[float], features: Sequence[str], start: float = 0.0) -> Column:
-    terms = (
-        F.col(name).cast("double") * float(weight)
+    """``start`` plus each feature times its weight."""
+    terms = [
+        f"{float(weight)!r}D * double(`{name}`)"
         for weight, name in zip(weights, features, strict=True)
-    )
-    return sum(terms, F.lit(float(start)))
+    ]
+    return F.expr(" + ".join([f"{float(start)!r}D", *terms]))
 
 
 def _examples(rows: DataFrame, label: Column, features: Sequence[str]) -> DataFrame:
@@ -65,7 +67,8 @@ def root_mean_square(error: Column) -> Column:
 def regression_quality(rows: DataFrame, actual: str, *estimates: str) -> dict[str, float]:
     """The root mean squared error of each estimate, over the rows that have an actual value."""
     errors = [root_mean_square(F.col(name) - F.col(actual)).alias(name) for name in estimates]
-    return _as_floats(rows.agg(*errors))
+    found = rows.agg(*errors).first().asDict()
+    return {name: math.nan if error is None else error for name, error in found.items()}
 
 
 def risk_quality(rows: DataFrame, outcome: str, risk: str = "risk") -> dict[str, float]:
@@ -74,25 +77,16 @@ def risk_quality(rows: DataFrame, outcome: str, risk: str = "risk") -> dict[str,
     Risks are compared to four decimals, so the curve is drawn from at most 10,001 counts.
     """
     happened = F.col(outcome)
-    positives, negatives, level = F.col("positives"), F.col("negatives"), F.col("level")
-    levels = rows.groupBy(F.rint(F.col(risk) * 10_000).alias("level")).agg(
-        F.count_if(happened).cast("double").alias("positives"),
-        F.count_if(~happened).cast("double").alias("negatives"),
-        F.sum(F.pow(F.col(risk) - happened.cast("int"), 2)).alias("squares"),
-    )
-    up_to_here = Window.partitionBy(level.isNull()).orderBy(level)
-    ranked = levels.withColumn("not_higher", F.sum(negatives).over(up_to_here))
-    pairs_in_order = F.sum(positives * (F.col("not_higher") - negatives / 2))
-    pairs, size = F.sum(positives) * F.sum(negatives), F.sum(positives + negatives)
-    return _as_floats(
-        ranked.agg(
-            F.try_divide(pairs_in_order, pairs).alias("auc"),
-            (F.sum("squares") / size).alias("squared_error"),
-            (pairs / size / size).alias("constant_squared_error"),
-        )
+    levels = rows.groupBy(F.rint(F.col(risk) * 10_000)).agg(
+        F.count_if(happened),
+        F.count_if(~happened),
+        F.sum(F.pow(F.col(risk) - happened.cast("int"), 2)),
     )
-
-
-def _as_floats(summary: DataFrame) -> dict[str, float]:
-    values = summary.first().asDict()
-    return {name: math.nan if value is None else value for name, value in values.items()}
+    _, positives, negatives, squares = np.array(sorted(levels.collect())).reshape(-1, 4).T
+    pairs_in_order = positives @ (negatives.cumsum() - negatives / 2)
+    pairs, size = positives.sum() * negatives.sum(), (positives + negatives).sum() or math.nan
+    return {
+        "auc": float(pairs_in_order / (pairs or math.nan)),
+        "squared_error": float(squares.sum() / size),
+        "constant_squared_error": float(pairs / size / size),
+    }

@@ -32,13 +32,14 @@ def outage_risk(snapshots: DataFrame, cutoff: datetime) -> DataFrame:
     in_time = Window.partitionBy("station_code").orderBy("eve")
     now, was_down = F.col("unusable"), F.col("was_down").cast("int")
     since_yesterday = now - F.coalesce(F.lag(now).over(in_time), "least_unusable")
+    outage_rate = (F.sum(was_down).over(in_time) + 0.5) / (F.count("*").over(in_time) + 5)
     features = {
         "unusable_docks": F.log1p(now),
         "lost_since_yesterday": clamp(since_yesterday, 0, 3),
         "lost_today": clamp(now - F.col("mean_unusable"), 0, 2),
         "lost_since_best": clamp(now - F.min("mean_unusable").over(in_time), 0, 4),
         "down_today": was_down,
-        "outage_rate": F.log((F.sum(was_down).over(in_time) + 0.5) / (F.count("*").over(in_time) + 5)),
+        "outage_rate": F.log(outage_rate),
     }
     examples = store(
         days.select(

@@ -41,6 +41,10 @@ def _profile_vectors(snapshots: DataFrame) -> DataFrame:
     return store(station_profiles(snapshots)).withColumn("features", array_to_vector("profile"))
 
 
+def _distinct_profiles(profiles: DataFrame) -> int:
+    return profiles.select("profile").distinct().count()
+
+
 def cluster_stations(
     snapshots: DataFrame, centres: WholeTable, groups: int = 5, starts: int = 2
 ) -> DataFrame:
@@ -49,13 +53,14 @@ def cluster_stations(
     Of several random ``starts`` the tightest is kept, as k-means can settle on a poor grouping.
     """
     profiles = _profile_vectors(snapshots)
-    if profiles.isEmpty():
+    # Spark's k-means fails if it starts with fewer centres than it was asked for. So it is asked
+    # for no more than there can be, and given one seeding step for each.
+    groups = min(groups, _distinct_profiles(profiles))
+    if groups < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        fitted = (
-            KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id").fit(profiles)
-            for seed in range(starts)
-        )
+        k_means = KMeans(k=groups, initSteps=groups, maxIter=100, predictionCol="cluster_id")
+        fitted = (k_means.fit(profiles, {k_means.seed: seed}) for seed in range(starts))
         assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
@@ -75,7 +80,7 @@ def pattern_components(snapshots: DataFrame, components: int = 3) -> DataFrame:
     """
     profiles = _profile_vectors(snapshots)
     rows = []
-    if profiles.agg(F.count_distinct("profile")).first()[0] > components:
+    if _distinct_profiles(profiles) > components:
         model = PCA(k=components, inputCol="features").fit(profiles)
         for index, loadings in enumerate(model.pc.toArray().T):
             signed = loadings * np.sign(loadings[np.abs(loadings).round(12).argmax()])
@@ -92,7 +97,8 @@ def station_trends(snapshots: DataFrame, as_of: datetime, min_days: int = 7) ->
     parallel lines, so centring each on its own means leaves a simple regression for the slope.
     """
     day, bikes, weekend = F.col("day"), F.col("mean_bikes"), F.col("weekend")
-    whole, same_type = Window.partitionBy("station_code"), Window.partitionBy("station_code", weekend)
+    whole = Window.partitionBy("station_code")
+    same_type = Window.partitionBy("station_code", weekend)
     x, y, slope = F.col("x"), F.col("y"), F.col("slope")
     weekday_level = F.avg(F.when(~weekend, bikes - slope * day))
     weekend_level = F.avg(F.when(weekend, bikes - slope * day))

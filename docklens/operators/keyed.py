@@ -1,14 +1,11 @@
 """Choosing one row per key, and finding the keys that a large table lacks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions import ColumnOrName, reusable
-from docklens.functions.clock import utc_date
 from docklens.schemas import STATION_FIELDS
 
 # The most rows of a few short columns that are sent to every executor: some tens of megabytes.
@@ -47,44 +44,6 @@ def newest_snapshots(snapshots: DataFrame, *extra: str) -> DataFrame:
     return per_name.groupBy(code).agg(*map(newest, [name, *numbers]))
 
 
-@dataclass(frozen=True)
-class Extent:
-    """How many rows a batch has and where they lie in time. It decides what must be read."""
-
-    rows: int
-    undated_rows: int
-    dates: tuple[date, ...]
-    first_micros: int
-    last_micros: int
-
-    def covers(self, time: str) -> Column:
-        return F.col(time).between(
-            F.timestamp_micros(F.lit(self.first_micros)),
-            F.timestamp_micros(F.lit(self.last_micros)),
-        )
-
-
-def measure_extent(rows: DataFrame, time: ColumnOrName) -> Extent:
-    """Measure ``rows`` in one pass that returns one line per calendar date."""
-    lines = (
-        rows.groupBy(utc_date(time).alias("date"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.unix_micros(F.min(time)).alias("first"),
-            F.unix_micros(F.max(time)).alias("last"),
-        )
-        .collect()
-    )
-    dated = [line for line in lines if line.date is not None]
-    return Extent(
-        rows=sum(line.rows for line in dated),
-        undated_rows=sum(line.rows for line in lines if line.date is None),
-        dates=tuple(sorted(line.date for line in dated)),
-        first_micros=min((line.first for line in dated), default=0),
-        last_micros=max((line.last for line in dated), default=0),
-    )
-
-
 def without_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], at_most: int
 ) -> DataFrame:

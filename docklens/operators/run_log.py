@@ -5,9 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import MINUTE, interval_no, micros
+from docklens.functions.clock import DAY, MINUTE, from_micros, interval_no, micros
 from docklens.operators.frames import expand_range
 from docklens.operators.keyed import broadcast_if_small
+from docklens.operators.scans import scan_before
 from docklens.sources.scratch import store_and_measure
 
 _CELL = 5 * MINUTE
@@ -20,13 +21,14 @@ class RunLog:
     """
 
     def __init__(self, cycle_runs: DataFrame):
-        in_time = Window.partitionBy(F.col("run_at").isNull()).orderBy("run_at")
-        numbered = (
-            cycle_runs.select("run_at")
-            .distinct()
-            .withColumn("run_no", F.row_number().over(in_time))
-            .withColumn("previous_run_at", F.lag("run_at").over(in_time))
-        )
+        numbered = scan_before(
+            cycle_runs.select("run_at").distinct(),
+            [],
+            F.col("run_at"),
+            interval_no("run_at", DAY),
+            run_no=(F.sum, F.lit(1)),
+            previous_run_at=(F.max, "run_at"),
+        ).withColumn("run_no", (F.coalesce("run_no", F.lit(0)) + 1).cast("int"))
         self.runs, found = store_and_measure(
             numbered,
             size=F.count("*"),
@@ -39,11 +41,11 @@ class RunLog:
 
     @property
     def first_run_at(self) -> Column:
-        return F.timestamp_micros(F.lit(self._first_micros))
+        return from_micros(self._first_micros)
 
     @property
     def last_run_at(self) -> Column:
-        return F.timestamp_micros(F.lit(self._last_micros))
+        return from_micros(self._last_micros)
 
     def with_next_run(self, rows: DataFrame, time: Column, name: str) -> DataFrame:
         """Add the number of the first run at or after ``time``; one past the last if none is.

@@ -37,7 +37,7 @@ def scan_before(
     )
     return (
         stack(sliced, carried)
-        .withColumns(over_earlier([*group, "_slice"], "_order"))
+        .withColumns(over_earlier(["_slice", *group], "_order"))
         .where(F.col("_order").isNotNull())
         .drop("_slice", "_order")
     )

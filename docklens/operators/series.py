@@ -5,15 +5,17 @@ operators cut every station's series into time slices, work on each slice separa
 exchange only what is needed at the cuts. Results do not depend on the width of the slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.functions import as_column
-from docklens.functions.clock import MINUTE, interval_no, micros, micros_between, shift
+from docklens.functions.clock import DAY, MINUTE, interval_no, micros, micros_between, shift
+from docklens.operators.frames import stack
 from docklens.operators.scans import Measure, scan_before
+from docklens.sources.scratch import store
 
 # Snapshots further apart than this say nothing about the time between them.
 MAX_GAP = 30 * MINUTE
@@ -42,7 +44,7 @@ def with_previous(
     carried = ["collected_at", *fields]
     own_slice = interval_no("collected_at", width)
     last_slice = interval_no(shift("collected_at", max_gap), width)
-    in_time = Window.partitionBy("station_code", "_slice").orderBy("collected_at")
+    in_time = Window.partitionBy("_slice", "station_code").orderBy("collected_at")
     gap = micros_between(F.lag("collected_at").over(in_time), "collected_at")
     previous = {
         f"previous_{name}": F.when(gap <= micros(max_gap), F.lag(name).over(in_time))
@@ -77,29 +79,72 @@ def runs(
     *,
     group: Sequence[str] = ("station_code",),
     max_gap: timedelta | None = None,
+    wanted: Column | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """One row per maximal run of consecutive snapshots with equal ``values``.
 
     Null equals null, and a gap above ``max_gap`` ends a run. Besides the group, the values and
     the measures, a run has ``first_at``, ``last_at``, its number of ``snapshots``, and
-    ``next_at``, the time of the snapshot that follows it, if any.
+    ``next_at``, the time of the snapshot that follows it, if any. ``wanted`` is a condition on
+    those columns; the runs that fail it are left out as soon as they are complete.
+    """
+    pieces = _one_piece_each(snapshots, [*group, *values], measures)
+    return _join_pieces(pieces, values, group, max_gap, wanted, measures)
+
+
+def steady_runs(snapshots: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The same rows as ``runs``, found faster if the ``values`` of a station seldom change.
 
-    Runs are first formed within each slice. Only a slice's first and last run can continue
-    elsewhere, so only those two meet the rest of their group to be joined up.
+    A day on which they do not change shrinks to one row before the shuffle. Only the snapshots
+    of the other days are put in order.
     """
-    pieces = snapshots.select(
-        *group,
-        *values,
-        interval_no("collected_at", slice_width(snapshots)).alias("_part"),
+    day_key = ["station_code", "_day"]
+    pieces = _one_piece_each(snapshots, ["station_code", *values], {})
+    pieces = pieces.withColumn("_day", interval_no("first_at", DAY))
+    days = store(pieces.groupBy(*day_key, *values).agg(*_span()))
+    mixed_days = store(days.groupBy(*day_key).count().where(F.col("count") > 1))
+    condensed = stack(
+        days.join(mixed_days, day_key, "left_anti"), pieces.join(mixed_days, day_key, "left_semi")
+    )
+    return _join_pieces(condensed, values, ["station_code"], None, None, {})
+
+
+def _one_piece_each(
+    snapshots: DataFrame, columns: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Each snapshot as a piece of a run: a stretch of time in one slice, with equal values."""
+    return snapshots.select(
+        *columns,
         F.col("collected_at").alias("first_at"),
         F.col("collected_at").alias("last_at"),
-        F.lit(None).cast("timestamp").alias("next_at"),
         F.lit(1).alias("snapshots"),
         *[as_column(value).alias(name) for name, (_, value) in measures.items()],
     )
 
-    in_time = Window.partitionBy(*group, "_part").orderBy("first_at")
+
+def _span() -> list[Column]:
+    return [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("snapshots").alias("snapshots"),
+    ]
+
+
+def _join_pieces(
+    pieces: DataFrame,
+    values: Sequence[str],
+    group: Sequence[str],
+    max_gap: timedelta | None,
+    wanted: Column | None,
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    """Join pieces into runs: first within each slice, and then across the cuts.
+
+    Only a slice's first and last run can continue elsewhere, so only those two meet the rest of
+    their group. Their number is bounded by the calendar, however often a station reports.
+    """
+    in_time = Window.partitionBy("_slice", *group).orderBy("first_at")
     previous_end = F.lag("last_at").over(in_time)
     adjacent = F.coalesce(F.lag("next_at").over(in_time), "first_at") == F.col("first_at")
     continues = previous_end.isNotNull() & adjacent
@@ -114,18 +159,21 @@ def runs(
     }
     run_no = F.count_if("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     summary = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
+        *_span(),
         F.max_by("_next_at", "first_at").alias("next_at"),
-        F.sum("snapshots").alias("snapshots"),
         F.max("_leads").alias("_leads"),
         *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()],
     ]
 
     def join_up(parts: DataFrame) -> DataFrame:
         numbered = parts.withColumns(marks).withColumn("_run", run_no)
-        return numbered.groupBy(*group, "_part", "_run", *values).agg(*summary)
-
-    is_inner = ~F.col("_leads") & F.col("next_at").isNotNull()
-    edges_together = join_up(pieces).withColumn("_part", F.when(is_inner, F.col("_part")))
-    return join_up(edges_together).drop("_part", "_run", "_leads")
+        return numbered.groupBy("_slice", *group, "_run", *values).agg(*summary)
+
+    wanted = F.lit(True) if wanted is None else wanted
+    is_complete = ~F.col("_leads") & F.col("next_at").isNotNull()
+    slice_no, unknown = interval_no("first_at", slice_width(pieces)), F.lit(None).cast("timestamp")
+    within_slices = join_up(pieces.withColumns({"_slice": slice_no, "next_at": unknown}))
+    edges_together = within_slices.where(wanted | ~is_complete).withColumn(
+        "_slice", F.when(is_complete, F.col("_slice"))
+    )
+    return join_up(edges_together).where(wanted).drop("_slice", "_run", "_leads")

@@ -12,8 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklens.operators.extent import measure_extent
 from docklens.operators.frames import literal_rows
-from docklens.operators.keyed import measure_extent
 from docklens.sources.files import Folder
 from docklens.sources.tables import DatedTable
 
@@ -39,7 +39,7 @@ def compact(
     if needed:
         aside = _copies(table).new_child(uuid4().hex)
         copy = table.at(aside)
-        copy.append_as_is(table.read(needed))
+        copy.append_as_is(table.read_partitions(needed))
         aside.write_note(_COPIED_NOTE)
         table.rewrite_dates(copy.read(), needed)
         aside.remove()

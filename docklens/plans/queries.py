@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklens.ingest.imports import bootstrap, import_history
+from docklens.ingest.imports import adopt_history, bootstrap, import_latest
 from docklens.ingest.load import load_reading_batch
 from docklens.marts.latest import latest_from_history
 from docklens.marts.statistics import daily_corrections, daily_stats
@@ -27,13 +27,17 @@ from docklens.streaming.publisher import publish_waiting
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    import_history(warehouse, Capture(spark, data_dir).snapshots())
+    adopt_history(warehouse, Capture(spark, data_dir).snapshots_path())
     return warehouse
 
 
 def _complete_warehouse(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
     warehouse = _warehouse_with_history(spark, data_dir)
-    run_together(spark, lambda: refresh.rebuild(warehouse), lambda: refresh.rank(warehouse, as_of))
+    run_together(
+        spark,
+        lambda: refresh.rebuild_derived_tables(warehouse),
+        lambda: refresh.rank(warehouse, as_of),
+    )
     return warehouse
 
 
@@ -60,9 +64,9 @@ def run_refresh_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
     """Run one whole cycle on the captured warehouse; return what it then holds per station."""
-    capture, warehouse = Capture(spark, data_dir), Warehouse.temporary(spark)
-    bootstrap(warehouse, capture.snapshots(), capture.state())
-    run_cycle(spark, warehouse.folder.path, capture.message_stream(), as_of)
+    capture, warehouse = Capture(spark, data_dir), _warehouse_with_history(spark, data_dir)
+    import_latest(warehouse, capture.state())
+    run_cycle(warehouse, capture.message_stream(), as_of)
     return as_doubles(station_inventory(warehouse, as_of))
 
 
@@ -90,7 +94,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild latest state and statistics from the history alone; return the latest state."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    refresh.rebuild(warehouse)
+    refresh.rebuild_derived_tables(warehouse)
     return as_doubles(warehouse.latest.read().select(*SNAPSHOT_FIELDS))
 
 
@@ -99,7 +103,7 @@ def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_history(spark, data_dir)
     refresh.refresh_statistics(warehouse)
     load_reading_batch(warehouse, Capture(spark, data_dir).readings())
-    before = store(warehouse.daily.read(warehouse.stale_dates()))
+    before = store(warehouse.daily.read(warehouse.freshness.stale_dates()))
     refreshed = refresh.refresh_statistics(warehouse)
     return as_doubles(daily_corrections(before, warehouse.daily.read(refreshed)))
 
@@ -109,7 +113,7 @@ def indicator_report(
 ) -> DataFrame:
     """Deliver all eight indicators from the stored tables; return the size of each result."""
     warehouse = _complete_warehouse(spark, data_dir, as_of)
-    delivered = deliver_report(spark, warehouse.folder.path, as_of)
+    delivered = deliver_report(warehouse, as_of)
     sizes = [
         table.read().select(
             F.lit(number).alias("indicator_no"),

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from docklens.functions.clock import as_utc, midnight, now
 from docklens.marts import indicators
@@ -77,10 +77,10 @@ def stored_indicators(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFr
 
 
 def deliver_report(
-    spark: SparkSession, location: str, as_of: datetime | None = None, output: str | None = None
+    warehouse: Warehouse, as_of: datetime | None = None, output: str | None = None
 ) -> dict[str, WholeTable]:
     """Write each indicator to its own folder under ``output``, by default in the warehouse."""
-    warehouse = Warehouse(spark, location)
+    spark = warehouse.spark
     folder = Folder(spark, output) if output else warehouse.folder / "reports"
     results = {
         name: as_doubles(rows)

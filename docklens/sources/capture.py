@@ -21,9 +21,10 @@ from docklens.sources.topics import with_default_position
 # The moment that the ready-made queries take as "now" unless they are given another.
 CAPTURED_AT = datetime(2025, 4, 7, 9, 30, tzinfo=UTC)
 
-# How much of a captured log one task of a replayed batch reads.
+# How much of a captured log one task reads.
 _MIN_TASK_BYTES = 128 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
+_SMALL_LOG_BYTES = 16 * 1024 * 1024
 
 
 class Capture:
@@ -41,6 +42,9 @@ class Capture:
     def snapshots(self) -> DataFrame:
         return self._read("station_snapshots", schemas.CAPTURED_HISTORY)
 
+    def snapshots_path(self) -> str:
+        return self._table("station_snapshots").path
+
     def state(self) -> DataFrame:
         return self._read("station_state", schemas.CAPTURED_STATE)
 
@@ -48,21 +52,22 @@ class Capture:
         return self._read("station_readings", schemas.READINGS)
 
     def messages(self) -> DataFrame:
-        return with_default_position(self._read("station_messages", schemas.MESSAGES))
+        messages = self._read("station_messages", schemas.MESSAGES)
+        return with_default_position(self._for_parsing("station_messages", messages))
 
     def pages(self) -> DataFrame:
-        return self._read("feed_pages", schemas.PAGES)
+        return self._for_parsing("feed_pages", self._read("feed_pages", schemas.PAGES))
 
     def cycle_runs(self) -> DataFrame:
         return self._read("cycle_runs", schemas.CYCLE_RUNS)
 
     def page_stream(self) -> DataFrame:
         """The pages, streamed where they lie: each carries its own place in the order."""
-        return self._stream_in_place("feed_pages", schemas.PAGES)
+        return self._for_parsing("feed_pages", self._stream_in_place("feed_pages", schemas.PAGES))
 
     def message_stream(self) -> DataFrame:
         stream = self._replay("station_messages", schemas.MESSAGES, "msg_offset")
-        return with_default_position(stream)
+        return with_default_position(self._for_parsing("station_messages", stream))
 
     def reading_stream(self) -> DataFrame:
         return self._replay("station_readings", schemas.READINGS, "arrival_no")
@@ -84,6 +89,15 @@ class Capture:
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
+    def _for_parsing(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal a small log of JSON out over the cores. A large one is split enough already.
+
+        JSON compresses so well that a log can be a single row group and still take long to parse.
+        """
+        size = self._table(name).size()
+        tasks = min(self._cores, size // _MIN_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > 1 and size < _SMALL_LOG_BYTES else rows
+
     def _stream_in_place(self, name: str, schema: StructType) -> DataFrame:
         # A stream needs a folder or a pattern, and this pattern matches a single file as well.
         pattern = (self.folder / f"{{{name}.parquet}}").path

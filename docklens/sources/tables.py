@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from docklens.functions.clock import as_utc, since, utc_date
-from docklens.operators.keyed import Extent, measure_extent, without_stored
+from docklens.operators.extent import Extent, measure_extent
+from docklens.operators.keyed import without_stored
 from docklens.session import WRITE_SETTINGS, cached, scoped_settings
 from docklens.sources.files import Folder, OwnFolder
 
@@ -136,24 +137,28 @@ class DatedTable(Table):
         return list(self.partitions())
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some dates. The files of other dates are not even listed."""
-        chosen = None if dates is None else set(dates)
-        return self._read(lambda day: chosen is None or day in chosen)
+        """All rows, or those of some dates."""
+        return self.read_partitions(dates)
 
     def read_since(self, start: datetime) -> DataFrame:
-        first_date = as_utc(start).date()
-        return self._read(lambda day: day >= first_date).where(since(self.time, start))
+        dates = [day for day in self.dates() if day >= as_utc(start).date()]
+        return self.read(dates).where(since(self.time, start))
 
-    def _read(self, wanted: Callable[[date], bool]) -> DataFrame:
+    def read_partitions(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows in the table's own folders. The files of other dates are not even listed."""
         data = self._data()
-        paths = [folder.path for day, folder in self._partitions(data).items() if wanted(day)]
+        folders = self._partitions(data)
+        chosen = folders.keys() if dates is None else folders.keys() & set(dates)
         schema = StructType([*self.schema, StructField(self.partition, DateType())])
-        if not paths:
+        if not chosen:
             return self._no_rows(schema)
-        return self.spark.read.schema(schema).option("basePath", data.path).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", data.path)
+        return reader.parquet(*[folders[day].path for day in sorted(chosen)])
 
     def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """Those of ``rows`` whose key is not stored. Only dates within ``extent`` are read."""
+        if extent.spans.keys().isdisjoint(self.dates()):
+            return rows
         stored = self.read(extent.dates).where(extent.covers(self.time))
         return without_stored(rows, stored, self.key, extent.rows)
 
@@ -174,12 +179,12 @@ class DatedTable(Table):
         ``rows`` has each key once. A caller that has already measured its rows, and can produce
         them again cheaply, passes their ``extent``; otherwise they are cached and measured here.
         """
+        if extent is not None:
+            return self.append(self.unseen(rows, extent)) if extent.rows else 0
         if not self.dates():
             return self.append(rows)
-        if extent is not None:
-            return self.append(self.unseen(rows, extent))
         with cached(rows):
-            return self.append(self.unseen(rows, measure_extent(rows, self.time)))
+            return self.append_new(rows, measure_extent(rows, self.time))
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of every date they have, and leave other dates alone."""

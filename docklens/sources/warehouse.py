@@ -1,33 +1,28 @@
 """The warehouse: the history of snapshots, the tables derived from it, and rejected input."""
 
-import json
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from docklens import schemas
+from docklens.functions.station import CLOSED
 from docklens.sources.files import Folder
+from docklens.sources.freshness import Freshness
+from docklens.sources.history import History
 from docklens.sources.scratch import scratch_folder
 from docklens.sources.tables import DatedTable, DerivedTable, WholeTable
 
-_STALE_DATES_NOTE = "_stale_dates.json"
-
 
 class Warehouse:
-    """The tables under one location. Making this object reads and writes nothing."""
+    """The tables under one location. Making this object reads and writes nothing.
+
+    ``closed_label`` is the status stored for a station that neither rents nor takes returns.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, closed_label: str = CLOSED):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.closed_label = closed_label
         raw, mart = self.folder / "raw", self.folder / "mart"
-        self.history = DatedTable(
-            raw / "station_snapshots",
-            schemas.HISTORY,
-            time="collected_at",
-            partition="collected_date",
-            key=schemas.SNAPSHOT_KEY,
-        )
+        self.history = History(raw / "station_snapshots", closed_label)
         self.latest = WholeTable(mart / "station_latest", schemas.LATEST)
         self.hourly = DerivedTable(
             mart / "hourly_station_stats",
@@ -64,6 +59,7 @@ class Warehouse:
             partition="received_date",
             key=["arrival_no"],
         )
+        self.freshness = Freshness(self.folder, self.history)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -96,26 +92,11 @@ class Warehouse:
         self.register_views()
         return self.spark.sql(statement, args=parameters)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of old table versions, which no new reader will open."""
+        versioned = [self.latest, self.hourly, self.daily]
+        return [path for table in versioned for path in table.versions.superseded()]
+
     def progress_folder(self, consumer: str) -> str:
         """Where a named consumer saves how far it has read."""
         return (self.folder / "progress" / consumer).path
-
-    def stale_dates(self) -> list[date]:
-        """Dates that may have gained snapshots since their statistics were last refreshed.
-
-        If the note of them is missing or cut off, that is every date of the history.
-        """
-        try:
-            noted = json.loads(self.folder.read_note(_STALE_DATES_NOTE) or "")
-        except json.JSONDecodeError:
-            return self.history.dates()
-        return [date.fromisoformat(day) for day in noted]
-
-    def mark_stale(self, dates: Iterable[date]) -> None:
-        self._note_stale({*self.stale_dates(), *dates})
-
-    def mark_refreshed(self) -> None:
-        self._note_stale([])
-
-    def _note_stale(self, dates: Iterable[date]) -> None:
-        self.folder.write_note(_STALE_DATES_NOTE, json.dumps(sorted(map(str, dates))))

@@ -1,6 +1,6 @@
 -- Every delivered message with its decoded fields and its reject_reason, if any.
 WITH texts AS (
-    SELECT msg_offset, msg_value, try(decode(msg_value)) AS body FROM station_messages
+    SELECT *, try(decode(msg_value)) AS body FROM station_messages
 ), documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM texts
 ), typed AS (
@@ -20,7 +20,7 @@ WITH texts AS (
         false) AS is_malformed
     FROM documents
 ), sent AS (
-    SELECT msg_offset, msg_value, is_malformed,
+    SELECT msg_offset, msg_key, msg_value, received_at, is_malformed,
            unnest(from_json(CASE WHEN NOT is_malformed THEN doc END, '{
                "station_code": "VARCHAR", "station_name": "VARCHAR", "bikes_available": "INT",
                "mechanical_bikes": "INT", "electric_bikes": "INT", "docks_available": "INT",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.functions.clock import MINUTE, day_start, hour_start, micros, micros_between
+from docklens.operators.extent import measure_extent
 from docklens.operators.frames import stack, total
-from docklens.operators.keyed import measure_extent
 from docklens.schemas import INSTANT, LONG, SNAPSHOT_KEY, TEXT, schema
 from docklens.streaming.monitor import Monitor, record_first_readings
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from docklens.ingest.load import first_arrivals
 from docklens.ingest.validation import valid_readings
-from docklens.operators.keyed import Extent, measure_extent
+from docklens.operators.extent import Extent, measure_extent
 from docklens.schemas import READINGS, SNAPSHOT_KEY
 from docklens.session import cached
 from docklens.sources.files import Folder

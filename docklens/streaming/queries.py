@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import DAY, midnight
 from docklens.functions.parsing import iso_instant
-from docklens.ingest.imports import import_history, import_latest
+from docklens.ingest.imports import adopt_history, import_latest
 from docklens.ingest.messages import unpack
 from docklens.operators.frames import as_doubles, literal_rows
 from docklens.schemas import SNAPSHOT_FIELDS, STATION_FIELDS
@@ -74,7 +74,7 @@ def load_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic onto the captured history, then again from its start; count both passes."""
     capture, warehouse = Capture(spark, data_dir), Warehouse.temporary(spark)
-    import_history(warehouse, capture.snapshots())
+    adopt_history(warehouse, capture.snapshots_path())
     messages = capture.message_stream()
     passes = []
     for pass_no, consumer in enumerate(["cycle", "replay"], start=1):

@@ -5,15 +5,19 @@ from datetime import timedelta
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def drain(writer: DataStreamWriter, progress: str) -> None:
-    """Process, in bounded batches, all that arrived after the position saved in ``progress``."""
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a query ends, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def drain(writer: DataStreamWriter, progress: str) -> None:
+    """Process, in bounded batches, all that arrived after the position saved in ``progress``."""
+    wait_for(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())
+
+
 def follow(writer: DataStreamWriter, progress: str, every: timedelta) -> StreamingQuery:
     """Continue from the position saved in ``progress``, until the returned query is stopped."""
     interval = f"{every // timedelta(milliseconds=1)} milliseconds"

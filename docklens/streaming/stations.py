@@ -10,6 +10,7 @@ from docklens.functions import station
 from docklens.functions.clock import (
     HOUR,
     MINUTE,
+    from_micros,
     hour_of_day,
     instant,
     interval_no,
@@ -21,8 +22,9 @@ from docklens.functions.clock import (
 from docklens.functions.rounding import exceeds
 from docklens.ingest.load import first_arrivals
 from docklens.ingest.validation import check_readings, is_accepted, valid_readings
+from docklens.operators.extent import measure_extent
 from docklens.operators.frames import stack
-from docklens.operators.keyed import first_per_key, measure_extent
+from docklens.operators.keyed import first_per_key
 from docklens.operators.scans import scan_before
 from docklens.operators.series import MAX_GAP
 from docklens.schemas import DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, TEXT, schema
@@ -194,9 +196,7 @@ class SilenceMonitor(Monitor):
     def process(self, batch: DataFrame) -> None:
         """Here a batch is the whole state: when each station was last heard."""
         with cached(batch):
-            clock = F.timestamp_micros(
-                F.lit(batch.agg(F.unix_micros(F.max("last_heard_at"))).first()[0] or 0)
-            )
+            clock = from_micros(batch.agg(F.unix_micros(F.max("last_heard_at"))).first()[0])
             overdue = micros_between("last_heard_at", clock) > micros(self.patience)
             silent = batch.where(F.col("station_code").isNotNull() & overdue)
             self.silent.replace(
@@ -234,6 +234,9 @@ class UnusualReadingMonitor(Monitor):
     def learn(self, snapshots: DataFrame, before: datetime) -> None:
         self.levels.replace(usual_levels(snapshots, before))
 
+    def has_learned(self) -> bool:
+        return self.levels.versions.current() is not None
+
     def process(self, batch: DataFrame) -> None:
         readings = valid_readings(batch).select("arrival_no", *SNAPSHOT_KEY, "bikes_available")
         extent = measure_extent(readings, "collected_at")

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.functions import station
 from docklens.functions.clock import MINUTE, interval_no, interval_start, start_of_interval_no
 from docklens.marts.quality import warn_if
 from docklens.marts.statistics import hourly_stats
-from docklens.operators.frames import expand_range, total
+from docklens.operators.frames import stack, total
 from docklens.operators.keyed import newest
 from docklens.schemas import COUNTS, HOURLY_STATS, INSTANT, LONG, TEXT, schema
 from docklens.sources.tables import WholeTable
@@ -69,25 +69,15 @@ def sliding_verdicts(counts: DataFrame) -> DataFrame:
     ``counts`` has one row per step, so this grows with the calendar and not with the readings.
     """
     step_no = interval_no("step_start", STEP)
-    heard_in = F.col("heard_in")
-    in_time = Window.partitionBy(heard_in.isNull()).orderBy(heard_in)
-    heard = (
-        counts.withColumn("heard_in", F.explode(F.array(step_no - 1, step_no)))
-        .groupBy("heard_in")
+    heard = counts.withColumn("window_no", F.explode(F.array(step_no - 1, step_no)))
+    first, end = counts.agg(F.min(step_no) - 1, F.max(step_no) + 1).first()
+    every_window = counts.sparkSession.range(first or 0, end or 0).toDF("window_no")
+    return (
+        stack(heard, every_window)
+        .groupBy(start_of_interval_no("window_no", STEP).alias("window_start"))
         .agg(total("readings"), total("incoherent"))
-        .withColumn("silent_until", F.coalesce(F.lead(heard_in).over(in_time) - 1, heard_in))
-    )
-    windows = expand_range(heard, "window_no", heard_in, F.col("silent_until"))
-    readings, incoherent = (
-        F.when(F.col("window_no") == heard_in, F.col(name)).otherwise(0)
-        for name in ["readings", "incoherent"]
-    )
-    return windows.select(
-        start_of_interval_no("window_no", STEP).alias("window_start"),
-        readings.alias("readings"),
-        incoherent.alias("incoherent"),
-        warn_if(incoherent > 0).alias("coherence_status"),
-        warn_if(readings == 0).alias("freshness_status"),
+        .withColumn("coherence_status", warn_if(F.col("incoherent") > 0))
+        .withColumn("freshness_status", warn_if(F.col("readings") == 0))
     )
 
 
