@@ -180,7 +180,8 @@ def _with_repeats(dice: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _state(dice: random.Random, snapshots: list[dict]) -> list[dict]:
-    newest = {row["station_code"]: row for row in sorted(snapshots, key=lambda r: r["collected_at"])}
+    in_time = sorted(snapshots, key=lambda row: row["collected_at"])
+    newest = {row["station_code"]: row for row in in_time}
     drifts = [
         {},
         {"station_name": "Renamed"},

@@ -1,10 +1,10 @@
 """Small rows for tests, with sensible values for everything that a test does not care about."""
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -115,10 +115,20 @@ def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, map(stored, rows), schemas.CAPTURED_HISTORY)
 
 
+def batch(spark: SparkSession, payloads: Iterable, first_offset: int = 0) -> DataFrame:
+    """Messages with these values, in this order."""
+    numbered = enumerate(payloads, first_offset)
+    return frame(spark, [message(offset, value) for offset, value in numbered], schemas.MESSAGES)
+
+
 def land(folder: Path, rows: Iterable[dict], schema: StructType) -> None:
-    """Add one file to a folder that a stream watches."""
+    """Add one file to a folder that a stream watches, a second younger than the one before."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(rows, schema), folder / f"{uuid4().hex}.parquet")
+    number = len(list(folder.glob("*.parquet")))
+    hidden = folder / f".{number}"
+    pq.write_table(arrow(rows, schema), hidden)
+    os.utime(hidden, (MONDAY.timestamp() + number,) * 2)
+    hidden.rename(folder / f"{number}.parquet")
 
 
 def write_capture(folder: Path, **tables: Iterable[dict]) -> str:

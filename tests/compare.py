@@ -6,7 +6,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 
 from docklens.specs import sql_spec
 
@@ -39,8 +40,23 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(result)]
 
 
+def values(result: DataFrame, column: Column | str) -> list:
+    """One column's values, in the order of the rows."""
+    return [value for (value,) in rows(result.select(column))]
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files at any depth below a folder. A rewritten file has a new name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def _sort_key(row: Sequence) -> list:
-    return [(value is not None, round(value, 5) if isinstance(value, float) else value) for value in row]
+    rounded = [round(value, 5) if isinstance(value, float) else value for value in row]
+    return [(value is not None, value) for value in rounded]
 
 
 def _close(found, expected, tolerance: float) -> bool:

@@ -12,9 +12,14 @@ from tests.awkward import write_awkward_capture
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, so that anything relying on the zone fails."""
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
-            "spark.driver.memory": "4g",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[8,2]",
+            "spark.driver.memory": "6g",
+            # Jobs this small are over before the JVM's second compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -32,8 +37,9 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def large_dir() -> str:
+    """Ten times the stations, for events too rare to measure on the sample."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +48,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_capture(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the sample and on the awkward capture."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
