@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from docklens.analytics.patterns import hourly_means
 from docklens.functions import station
 from docklens.functions.clock import day_start, hour_start
-from docklens.operators.series import look_ahead, steps, with_previous
+from docklens.operators.series import look_ahead, steps, with_previous, with_slices
+from docklens.schemas import SNAPSHOT_KEY
+from docklens.sources.scratch import store
 
 # A change of this many bikes in one step is taken for a truck, not for riders.
 TRUCK_JUMP = 10
@@ -27,7 +29,7 @@ def rise(count: str) -> Column:
 def hourly_flows(snapshots: DataFrame) -> DataFrame:
     """Bikes taken and returned per station and hour. A step counts in the hour that it ends in."""
     return (
-        steps(snapshots, ["bikes_available"])
+        steps(with_slices(snapshots), ["bikes_available"])
         .groupBy("station_code", hour_start().alias("hour_bucket"))
         .agg(
             F.count("*").alias("step_count"),
@@ -62,21 +64,22 @@ def bikes_in_circulation(snapshots: DataFrame) -> DataFrame:
 
 def rebalancing_events(snapshots: DataFrame, min_jump: int = TRUCK_JUMP) -> DataFrame:
     """Likely truck visits, and when the shortage that each was meant to prevent came anyway."""
-    flagged = snapshots.withColumn("is_incoherent", station.is_incoherent())
+    flagged = with_slices(snapshots).withColumn("is_incoherent", station.is_incoherent())
     before, after = F.col("previous_bikes_available"), F.col("bikes_available")
     coherent = ~F.col("is_incoherent") & ~F.col("previous_is_incoherent")
     is_visit = (F.abs(after - before) >= min_jump) & coherent
 
-    of_interest = with_previous(
-        flagged, ["bikes_available", "is_incoherent"], keep=["docks_available"]
-    ).where(is_visit | station.is_empty() | station.is_saturated())
+    paired = with_previous(flagged, ["bikes_available", "is_incoherent"])
+    of_interest = paired.where(is_visit | station.is_empty() | station.is_saturated()).select(
+        *SNAPSHOT_KEY, "slice_no", before, after, "docks_available", is_visit.alias("is_visit")
+    )
     ahead = look_ahead(
-        of_interest,
+        store(of_interest),
         next_empty_at=(F.min, F.when(station.is_empty(), F.col("collected_at"))),
         next_saturated_at=(F.min, F.when(station.is_saturated(), F.col("collected_at"))),
     )
     is_delivery = after > before
-    return ahead.where(is_visit).select(
+    return ahead.where("is_visit").select(
         "station_code",
         "collected_at",
         F.when(is_delivery, "delivery").otherwise("removal").alias("kind"),
@@ -93,7 +96,7 @@ def electric_preference(snapshots: DataFrame) -> DataFrame:
 
     Only steps count that began with both types on offer at a station open for rental.
     """
-    offers = snapshots.withColumn("is_open", station.is_open_for_rental())
+    offers = with_slices(snapshots).withColumn("is_open", station.is_open_for_rental())
     mechanical, electric = F.col("previous_mechanical_bikes"), F.col("previous_electric_bikes")
     taken = fall("mechanical_bikes") + fall("electric_bikes")
     return (

@@ -17,7 +17,7 @@ from docklens.functions.clock import (
     to_seconds,
     utc_date,
 )
-from docklens.operators.series import MAX_GAP, look_ahead, runs, steady_runs, with_previous
+from docklens.operators.series import MAX_GAP, runs, steady_runs, steps, with_previous, with_slices
 
 
 def shortage_episodes(snapshots: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
@@ -36,8 +36,8 @@ def shortage_episodes(snapshots: DataFrame, max_gap: timedelta = MAX_GAP) -> Dat
     ]
     # An episode is told by its own snapshots and the one after; all others can go.
     judged = (
-        with_previous(snapshots.withColumns(kinds), list(kinds), max_gap=max_gap)
-        .select("station_code", "collected_at", F.inline(F.array(*verdicts)))
+        with_previous(with_slices(snapshots).withColumns(kinds), list(kinds), max_gap)
+        .select("station_code", "collected_at", "slice_no", F.inline(F.array(*verdicts)))
         .where(F.col("is_short") | F.col("was_short"))
     )
     episodes = runs(
@@ -70,7 +70,7 @@ def outage_reliability(snapshots: DataFrame) -> DataFrame:
         F.count(uptime) - initial.isNotNull().cast("int"),
     )
     return (
-        steady_runs(snapshots, ["is_installed"])
+        steady_runs(with_slices(snapshots), ["is_installed"])
         .groupBy("station_code")
         .agg(
             F.count_if(~is_up).alias("outages"),
@@ -87,21 +87,16 @@ def time_weighted_availability(snapshots: DataFrame, max_hold: timedelta = MAX_G
 
     A snapshot holds until the next one but at most ``max_hold``; the newest holds for no time.
     """
-    held = (
-        look_ahead(
-            snapshots.select(
-                "station_code", "collected_at", "bikes_available", "docks_available", "is_installed"
-            ),
-            next_at=(F.min, "collected_at"),
-        )
-        .where(F.col("next_at").isNotNull())
-        .withColumn("until", F.least("next_at", shift("collected_at", max_hold)))
-    )
-    days = F.sequence(
-        interval_no("collected_at", DAY), interval_no(shift("until", -MICROSECOND), DAY)
+    fields = ["bikes_available", "docks_available", "is_installed"]
+    held = steps(with_slices(snapshots), fields, max_gap=None).select(
+        "station_code",
+        *[F.col(f"previous_{name}").alias(name) for name in fields],
+        F.col("previous_collected_at").alias("start"),
+        F.least("collected_at", shift("previous_collected_at", max_hold)).alias("until"),
     )
+    days = F.sequence(interval_no("start", DAY), interval_no(shift("until", -MICROSECOND), DAY))
     day = start_of_interval_no("day_no", DAY)
-    span = micros_between(F.greatest("collected_at", day), F.least("until", shift(day, DAY)))
+    span = micros_between(F.greatest("start", day), F.least("until", shift(day, DAY)))
     by_day = held.withColumn("day_no", F.explode(days)).withColumn("span", span)
 
     def seconds(condition: Column) -> Column:

@@ -19,7 +19,7 @@ from docklens.operators.frames import expand_range, stack, total
 from docklens.operators.keyed import newest
 from docklens.operators.run_log import RunLog
 from docklens.operators.scans import scan_before
-from docklens.operators.series import MAX_GAP, slice_width, steady_runs
+from docklens.operators.series import MAX_GAP, steady_runs, with_slices
 from docklens.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, schema
 from docklens.sources.scratch import store
 
@@ -99,13 +99,10 @@ def state_at_runs(
 
 def station_versions(snapshots: DataFrame) -> DataFrame:
     """A directory with one numbered version per rename, move or resize of a station."""
-    versions = store(steady_runs(snapshots, ["station_name", "capacity", "latitude", "longitude"]))
+    attributes = ["station_name", "capacity", "latitude", "longitude"]
+    versions = store(steady_runs(with_slices(snapshots), attributes))
     numbered = scan_before(
-        versions,
-        ["station_code"],
-        F.col("first_at"),
-        interval_no("first_at", slice_width(snapshots)),
-        earlier=(F.sum, F.lit(1)),
+        versions, ["station_code"], F.col("first_at"), F.col("slice_no"), earlier=(F.sum, F.lit(1))
     )
     return numbered.withColumns(
         {

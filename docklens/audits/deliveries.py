@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import hour_start
 from docklens.ingest.feed import PAGE_SIZE, record_code, with_results
+from docklens.operators.keyed import BROADCAST_ROWS
 from docklens.schemas import MESSAGE_POSITION, PAYLOAD_FIELDS, SNAPSHOT_KEY
-from docklens.sources.scratch import store
+from docklens.sources.scratch import store, store_and_measure
 
 
 def feed_cycles(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -76,14 +77,8 @@ def conflicting_resends(readings: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | partly_null
 
     keyed = readings.where((F.col("station_code") != "") & F.col("collected_at").isNotNull())
-    # Few snapshots are sent twice, so their keys are found before any payload is shuffled.
-    resent = store(
-        keyed.groupBy(*SNAPSHOT_KEY)
-        .agg((F.min("arrival_no") < F.max("arrival_no")).alias("is_resent"))
-        .where("is_resent")
-    )
     versions = store(
-        keyed.join(resent, SNAPSHOT_KEY, "left_semi")
+        _possible_resends(keyed)
         .groupBy(*SNAPSHOT_KEY, *PAYLOAD_FIELDS)
         .agg(
             F.count_distinct("arrival_no").alias("arrivals"),
@@ -115,3 +110,17 @@ def conflicting_resends(readings: DataFrame) -> DataFrame:
             "differing_fields",
         )
     )
+
+
+def _possible_resends(readings: DataFrame) -> DataFrame:
+    """At least the readings whose key arrived twice. If those are few, the rest is not shuffled."""
+    fingerprint = F.xxhash64(*SNAPSHOT_KEY)
+    resent, measured = store_and_measure(
+        readings.groupBy(fingerprint.alias("fingerprint"))
+        .agg((F.min("arrival_no") < F.max("arrival_no")).alias("is_resent"))
+        .where("is_resent"),
+        keys=F.count("*"),
+    )
+    if measured["keys"] > BROADCAST_ROWS:
+        return readings
+    return readings.join(F.broadcast(resent), fingerprint == F.col("fingerprint"), "left_semi")

@@ -21,7 +21,7 @@ from docklens.functions.clock import (
 from docklens.operators.frames import expand_range, stack, total
 from docklens.operators.keyed import newest_snapshots
 from docklens.operators.scans import value_positions
-from docklens.operators.series import look_ahead, runs
+from docklens.operators.series import look_ahead, runs, with_slices
 from docklens.schemas import PAYLOAD_FIELDS
 
 
@@ -76,7 +76,7 @@ def collection_gaps(
 def frozen_stations(snapshots: DataFrame, min_length: timedelta = 6 * HOUR) -> DataFrame:
     """Stretches in which a station was still collected but kept repeating one old report."""
     repeats = runs(
-        snapshots.where(F.col("last_reported").isNotNull()),
+        with_slices(snapshots).where(F.col("last_reported").isNotNull()),
         ["last_reported"],
         wanted=micros_between("first_at", "last_at") >= micros(min_length),
         least_bikes=(F.min, "bikes_available"),
@@ -155,10 +155,7 @@ def load_lag(snapshots: DataFrame, slow: timedelta = 10 * MINUTE) -> DataFrame:
         return to_seconds(F.min(F.when(reaches, lag)))
 
     overtaken = (
-        look_ahead(
-            snapshots.select("station_code", "collected_at", "inserted_at"),
-            first_later_load=(F.min, "inserted_at"),
-        )
+        look_ahead(with_slices(snapshots), first_later_load=(F.min, "inserted_at"))
         .where(F.col("first_later_load") < F.col("inserted_at"))
         .select(hour_start().alias("hour_bucket"), F.lit(1).alias("out_of_order"))
     )

@@ -19,7 +19,7 @@ from docklens.functions.clock import (
     wall_clock,
 )
 from docklens.operators.keyed import broadcast_if_small
-from docklens.operators.series import steps
+from docklens.operators.series import steps, with_slices
 from docklens.sources.scratch import store
 
 _SLOT = ["kind", "is_weekend", "hour"]
@@ -33,7 +33,7 @@ def exposure(snapshots: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     station was not open for that kind of demand, count as neither.
     """
     working = F.col("is_installed") & (F.col("capacity") > 0)
-    flagged = snapshots.withColumns(
+    flagged = with_slices(snapshots).withColumns(
         {"rents": working & F.col("is_renting"), "takes": working & F.col("is_returning")}
     )
     hours = micros_between("previous_collected_at", "collected_at") / micros(HOUR)

@@ -11,6 +11,9 @@ from docklens.operators.frames import stack
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Measure = tuple[Callable[[str], Column], ColumnOrName]
 
+# About as many rows of one group as a single task should have to put in order.
+SLICE_ROWS = 50_000
+
 
 def scan_before(
     rows: DataFrame, group: Sequence[str], order: Column, slice_no: Column, **measures: Measure
@@ -37,7 +40,7 @@ def scan_before(
     )
     return (
         stack(sliced, carried)
-        .withColumns(over_earlier(["_slice", *group], "_order"))
+        .withColumns(over_earlier([*group, "_slice"], "_order"))
         .where(F.col("_order").isNotNull())
         .drop("_slice", "_order")
     )

@@ -1,10 +1,12 @@
 """Relating each snapshot to its neighbours in time.
 
-A window over a whole station would put a station that floods the history into one task. These
-operators cut every station's series into time slices, work on each slice separately, and
-exchange only what is needed at the cuts. Results do not depend on the width of the slices.
+A window over a whole station would put a station that floods the history into one task. So
+``with_slices`` first cuts every station's series into time slices of bounded size. The other
+operators take its result, work on each slice separately, and exchange only what is needed at the
+cuts. No result depends on where the cuts are.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -12,69 +14,81 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.functions import as_column
-from docklens.functions.clock import DAY, MINUTE, interval_no, micros, micros_between, shift
+from docklens.functions.clock import DAY, MINUTE, interval_no, micros, micros_between
 from docklens.operators.frames import stack
-from docklens.operators.scans import Measure, scan_before
+from docklens.operators.keyed import newest
+from docklens.operators.scans import SLICE_ROWS, Measure, scan_before
 from docklens.sources.scratch import store
 
 # Snapshots further apart than this say nothing about the time between them.
 MAX_GAP = 30 * MINUTE
 
-SLICE_SETTING = "spark.docklens.sliceMinutes"
+# No station beyond the densest thousand can have a day with over a thousandth of the rows.
+_DENSEST = 1_000
 
+_SLICE = ["station_code", "slice_no"]
 
-def slice_width(rows: DataFrame) -> timedelta:
-    """Two hours, unless the session asks for less because one station reports very densely."""
-    return float(rows.sparkSession.conf.get(SLICE_SETTING, "120")) * MINUTE
+
+def with_slices(snapshots: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``slice_no``, which never falls as a station's time goes on.
+
+    A slice is a day. One pass over the keys finds the stations that have more than ``slice_rows``
+    on a day; their slices are as much shorter as the densest day requires.
+    """
+    slice_no = interval_no("collected_at", DAY)
+    dense = (
+        snapshots.groupBy("station_code", slice_no)
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") > slice_rows)
+        .groupBy("station_code")
+        .agg(F.max("rows").alias("rows"))
+        .orderBy(F.desc("rows"))
+        .take(_DENSEST)
+    )
+    if dense:
+        width = DAY / math.ceil(dense[0].rows / slice_rows)
+        is_dense = F.col("station_code").isin([station.station_code for station in dense])
+        slice_no = F.when(is_dense, interval_no("collected_at", width)).otherwise(slice_no)
+    return snapshots.withColumn("slice_no", slice_no)
 
 
 def with_previous(
-    snapshots: DataFrame,
-    fields: Sequence[str],
-    keep: Sequence[str] = (),
-    max_gap: timedelta = MAX_GAP,
+    sliced: DataFrame, fields: Sequence[str], max_gap: timedelta | None = MAX_GAP
 ) -> DataFrame:
-    """The key, ``fields`` and ``keep`` of each snapshot, beside its station's previous one.
+    """Add the time and ``fields`` of the station's previous snapshot, as ``previous_<name>``.
 
-    The previous time and fields are named ``previous_<name>``, and are null unless that snapshot
-    lies within ``max_gap``. Snapshots near the end of a slice are copied into the next one, so
-    one scan and one shuffle are enough.
+    They are null if there is none within ``max_gap``. Each slice is given a copy of the last
+    snapshot before it.
     """
-    width = slice_width(snapshots)
     carried = ["collected_at", *fields]
-    own_slice = interval_no("collected_at", width)
-    last_slice = interval_no(shift("collected_at", max_gap), width)
-    in_time = Window.partitionBy("_slice", "station_code").orderBy("collected_at")
-    gap = micros_between(F.lag("collected_at").over(in_time), "collected_at")
-    previous = {
-        f"previous_{name}": F.when(gap <= micros(max_gap), F.lag(name).over(in_time))
-        for name in carried
-    }
-    return (
-        snapshots.select("station_code", *carried, *keep)
-        .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumns(previous)
-        .where(F.col("_slice") == own_slice)
-        .drop("_slice")
+    next_slice = F.lead("slice_no").over(Window.partitionBy("station_code").orderBy("slice_no"))
+    copies = (
+        sliced.groupBy(*_SLICE)
+        .agg(*map(newest, carried))
+        .withColumns({"slice_no": next_slice, "_is_copy": F.lit(True)})
     )
+    in_time = Window.partitionBy(*_SLICE).orderBy("collected_at")
+    gap = micros_between(F.lag("collected_at").over(in_time), "collected_at")
+    is_near = F.lit(True) if max_gap is None else gap <= micros(max_gap)
+    previous = {f"previous_{name}": F.when(is_near, F.lag(name).over(in_time)) for name in carried}
+    return stack(sliced, copies).withColumns(previous).where(F.isnull("_is_copy")).drop("_is_copy")
 
 
-def steps(snapshots: DataFrame, fields: Sequence[str], max_gap: timedelta = MAX_GAP) -> DataFrame:
+def steps(
+    sliced: DataFrame, fields: Sequence[str], max_gap: timedelta | None = MAX_GAP
+) -> DataFrame:
     """Like ``with_previous``, but only the snapshots that have a previous one."""
-    paired = with_previous(snapshots, fields, max_gap=max_gap)
-    return paired.where(F.col("previous_collected_at").isNotNull())
+    return with_previous(sliced, fields, max_gap).where(F.isnotnull("previous_collected_at"))
 
 
-def look_ahead(snapshots: DataFrame, **measures: Measure) -> DataFrame:
+def look_ahead(sliced: DataFrame, **measures: Measure) -> DataFrame:
     """Add each measure over all later snapshots of the same station, however far ahead."""
-    slice_no = interval_no("collected_at", slice_width(snapshots))
-    return scan_before(
-        snapshots, ["station_code"], -F.unix_micros("collected_at"), -slice_no, **measures
-    )
+    backwards = -F.unix_micros("collected_at")
+    return scan_before(sliced, ["station_code"], backwards, -F.col("slice_no"), **measures)
 
 
 def runs(
-    snapshots: DataFrame,
+    sliced: DataFrame,
     values: Sequence[str],
     *,
     group: Sequence[str] = ("station_code",),
@@ -85,37 +99,34 @@ def runs(
     """One row per maximal run of consecutive snapshots with equal ``values``.
 
     Null equals null, and a gap above ``max_gap`` ends a run. Besides the group, the values and
-    the measures, a run has ``first_at``, ``last_at``, its number of ``snapshots``, and
-    ``next_at``, the time of the snapshot that follows it, if any. ``wanted`` is a condition on
-    those columns; the runs that fail it are left out as soon as they are complete.
+    the measures, a run has ``first_at``, ``last_at``, its number of ``snapshots``, ``next_at``
+    (the time of the snapshot that follows it, if any) and the ``slice_no`` that it starts in.
+    ``wanted`` is a condition on these; runs that fail it are left out as soon as they are whole.
     """
-    pieces = _one_piece_each(snapshots, [*group, *values], measures)
+    pieces = _one_piece_each(sliced, [*group, *values], measures)
     return _join_pieces(pieces, values, group, max_gap, wanted, measures)
 
 
-def steady_runs(snapshots: DataFrame, values: Sequence[str]) -> DataFrame:
+def steady_runs(sliced: DataFrame, values: Sequence[str]) -> DataFrame:
     """The same rows as ``runs``, found faster if the ``values`` of a station seldom change.
 
-    A day on which they do not change shrinks to one row before the shuffle. Only the snapshots
-    of the other days are put in order.
+    A slice in which they do not change shrinks to one row before the shuffle. Only the snapshots
+    of the other slices are put in order.
     """
-    day_key = ["station_code", "_day"]
-    pieces = _one_piece_each(snapshots, ["station_code", *values], {})
-    pieces = pieces.withColumn("_day", interval_no("first_at", DAY))
-    days = store(pieces.groupBy(*day_key, *values).agg(*_span()))
-    mixed_days = store(days.groupBy(*day_key).count().where(F.col("count") > 1))
-    condensed = stack(
-        days.join(mixed_days, day_key, "left_anti"), pieces.join(mixed_days, day_key, "left_semi")
-    )
-    return _join_pieces(condensed, values, ["station_code"], None, None, {})
+    pieces = _one_piece_each(sliced, ["station_code", *values], {})
+    merged = store(pieces.groupBy(*_SLICE, *values).agg(*_span()))
+    mixed = store(merged.groupBy(*_SLICE).count().where(F.col("count") > 1))
+    fewer = stack(merged.join(mixed, _SLICE, "left_anti"), pieces.join(mixed, _SLICE, "left_semi"))
+    return _join_pieces(fewer, values, ["station_code"], None, None, {})
 
 
 def _one_piece_each(
-    snapshots: DataFrame, columns: Sequence[str], measures: Mapping[str, Measure]
+    sliced: DataFrame, columns: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Each snapshot as a piece of a run: a stretch of time in one slice, with equal values."""
-    return snapshots.select(
+    return sliced.select(
         *columns,
+        "slice_no",
         F.col("collected_at").alias("first_at"),
         F.col("collected_at").alias("last_at"),
         F.lit(1).alias("snapshots"),
@@ -142,9 +153,9 @@ def _join_pieces(
     """Join pieces into runs: first within each slice, and then across the cuts.
 
     Only a slice's first and last run can continue elsewhere, so only those two meet the rest of
-    their group. Their number is bounded by the calendar, however often a station reports.
+    their group. A station thus sends two rows per slice to one task, however often it reports.
     """
-    in_time = Window.partitionBy("_slice", *group).orderBy("first_at")
+    in_time = Window.partitionBy(*group, "_part").orderBy("first_at")
     previous_end = F.lag("last_at").over(in_time)
     adjacent = F.coalesce(F.lag("next_at").over(in_time), "first_at") == F.col("first_at")
     continues = previous_end.isNotNull() & adjacent
@@ -161,19 +172,19 @@ def _join_pieces(
     summary = [
         *_span(),
         F.max_by("_next_at", "first_at").alias("next_at"),
+        F.min("slice_no").alias("slice_no"),
         F.max("_leads").alias("_leads"),
         *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()],
     ]
 
     def join_up(parts: DataFrame) -> DataFrame:
         numbered = parts.withColumns(marks).withColumn("_run", run_no)
-        return numbered.groupBy("_slice", *group, "_run", *values).agg(*summary)
+        return numbered.groupBy(*group, "_part", "_run", *values).agg(*summary)
 
     wanted = F.lit(True) if wanted is None else wanted
-    is_complete = ~F.col("_leads") & F.col("next_at").isNotNull()
-    slice_no, unknown = interval_no("first_at", slice_width(pieces)), F.lit(None).cast("timestamp")
-    within_slices = join_up(pieces.withColumns({"_slice": slice_no, "next_at": unknown}))
-    edges_together = within_slices.where(wanted | ~is_complete).withColumn(
-        "_slice", F.when(is_complete, F.col("_slice"))
-    )
-    return join_up(edges_together).where(wanted).drop("_slice", "_run", "_leads")
+    is_whole = ~F.col("_leads") & F.col("next_at").isNotNull()
+    own_slice, unknown = F.col("slice_no"), F.lit(None).cast("timestamp")
+    within_slices = join_up(pieces.withColumns({"_part": own_slice, "next_at": unknown}))
+    kept = within_slices.where(wanted | ~is_whole)
+    joined = join_up(kept.withColumn("_part", F.when(is_whole, own_slice)))
+    return joined.where(wanted).drop("_part", "_run", "_leads")

@@ -63,6 +63,5 @@ def record_first_readings(ledger: DatedTable, batch: DataFrame) -> Extent:
     """Add a batch's valid, not yet recorded readings to a ledger; return what the batch touched."""
     with cached(valid_readings(batch).select(*ledger.schema.names)) as readings:
         extent = measure_extent(readings, "collected_at")
-        if extent.rows:
-            ledger.append(first_arrivals(ledger.unseen(readings, extent)))
+        ledger.append_new(first_arrivals(readings), extent)
     return extent

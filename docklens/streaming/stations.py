@@ -25,7 +25,7 @@ from docklens.ingest.validation import check_readings, is_accepted, valid_readin
 from docklens.operators.extent import measure_extent
 from docklens.operators.frames import stack
 from docklens.operators.keyed import first_per_key
-from docklens.operators.scans import scan_before
+from docklens.operators.scans import SLICE_ROWS, scan_before
 from docklens.operators.series import MAX_GAP
 from docklens.schemas import DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, TEXT, schema
 from docklens.session import cached
@@ -60,14 +60,17 @@ UNUSUAL_READINGS = schema(
 )
 
 
-def status_changes(statuses: DataFrame, slice_bits: int = 20) -> DataFrame:
+def status_changes(statuses: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Changes of status among the readings that moved their station forward in time.
 
     What a reading found on arrival is a running maximum over the arrivals before it: the newest
-    of them, or the first of the newest. That is scanned in slices of ``2 ** slice_bits`` arrival
-    numbers, so a station that floods the stream does not go through one task.
+    of them, or the first of the newest. That is scanned in slices of about ``slice_rows``
+    arrivals, so a station that floods the stream does not go through one task.
     """
     arrival = F.col("arrival_no")
+    arrived = statuses.where(arrival > _BEFORE_ANY_ARRIVAL)
+    first, last, count = arrived.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+    slice_bits = min(((last - first) * slice_rows // count).bit_length(), 63) if count else 0
     standing = F.struct("collected_at", F.bitwise_not(arrival).alias("earliness"), "status")
     scanned = scan_before(
         statuses,
@@ -242,7 +245,7 @@ class UnusualReadingMonitor(Monitor):
         extent = measure_extent(readings, "collected_at")
         if not extent.rows:
             return
-        with cached(first_arrivals(self.ledger.unseen(readings, extent))) as fresh:
+        with cached(self.ledger.unseen(first_arrivals(readings), extent)) as fresh:
             # Alerts come first: once the ledger has a reading, a retry no longer scores it.
             self.alerts.append_new(self._unusual(fresh), extent)
             self.ledger.append(fresh)

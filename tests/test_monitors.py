@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docklens.functions.clock import DAY, midnight
+from docklens.functions.station import station_status
+from docklens.ingest.validation import valid_readings
 from docklens.operators.frames import as_doubles
 from docklens.schemas import READINGS
 from docklens.sources.capture import CAPTURED_AT, Capture
@@ -89,6 +91,14 @@ def test_either_side_of_a_confirmation_may_come_first(spark, awkward_dir, tmp_pa
     assert_is_stated_result("stream_load_confirmation", start().drain(stream), awkward_dir)
 
 
+def test_status_changes_do_not_depend_on_the_slices(spark, awkward_dir):
+    statuses = valid_readings(Capture(spark, awkward_dir).readings()).select(
+        "arrival_no", "station_code", "collected_at", station_status().alias("status")
+    )
+    changes = stations.status_changes(statuses.distinct(), slice_rows=10)
+    assert_is_stated_result("stream_status_changes", changes, awkward_dir)
+
+
 def test_a_late_reading_joins_two_alerts_across_midnight(spark, tmp_path):
     def empty_at(*minutes):
         readings = [reading(100 + minute, snapshot("1", at(minute), 0)) for minute in minutes]

@@ -15,19 +15,17 @@ from docklens.operators.frames import expand_range
 from docklens.operators.proximity import pairs_within
 from docklens.operators.run_log import RunLog
 from docklens.operators.scans import with_rank
-from docklens.schemas import CYCLE_RUNS, DOUBLE, INSTANT, INT, LONG, schema
+from docklens.schemas import CYCLE_RUNS, DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, schema
 from docklens.sources.capture import Capture
 from tests.builders import at, frame
 from tests.compare import assert_rows, table_rows, values
 from tests.plain import by_station, metres
 
 
-@pytest.fixture(params=[7, 120, 10**6], ids="{} minutes".format)
+@pytest.fixture(scope="module", params=[2, 100, 10**6], ids="{} rows".format)
 def sliced(request, spark, awkward_dir):
-    """The awkward history, in a session with slices of the given width."""
-    session = spark.newSession()
-    session.conf.set(series.SLICE_SETTING, request.param)
-    return Capture(session, awkward_dir).snapshots()
+    """The awkward history, cut finely everywhere, only in its densest station, or just by day."""
+    return series.with_slices(Capture(spark, awkward_dir).snapshots(), request.param)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +33,18 @@ def stations(awkward_dir) -> dict[str, list[dict]]:
     return by_station(table_rows(awkward_dir, "station_snapshots"))
 
 
+@pytest.mark.parametrize("size", [30_000, 300_000])
+def test_slices_do_not_grow_with_a_station_that_has_a_third_of_the_rows(spark, size):
+    number = F.col("id")
+    snapshots = spark.range(size).select(
+        F.when(number % 3 == 0, 0).otherwise(number % 1_000).cast("string").alias("station_code"),
+        F.timestamp_seconds(number * 86_400 / size).alias("collected_at"),
+    )
+    slices = series.with_slices(snapshots, 500).groupBy("station_code", "slice_no").count()
+    assert max(values(slices, "count")) <= 510
+    assert slices.where("station_code <> '0'").count() == 999
+
+
 def test_steps(sliced, stations):
     expected = [
         (code, row["collected_at"], row["capacity"], before["collected_at"], before["capacity"])
@@ -42,7 +52,8 @@ def test_steps(sliced, stations):
         for before, row in itertools.pairwise(rows)
         if row["collected_at"] - before["collected_at"] <= 30 * MINUTE
     ]
-    assert_rows(series.steps(sliced, ["capacity"]), expected)
+    columns = [*SNAPSHOT_KEY, "capacity", "previous_collected_at", "previous_capacity"]
+    assert_rows(series.steps(sliced, ["capacity"]).select(*columns), expected)
 
 
 def test_look_ahead(sliced):
@@ -60,7 +71,7 @@ def test_runs(sliced, stations, find_runs):
         runs = [(name, [row["collected_at"] for row in run]) for name, run in groups]
         for (name, times), (_, later) in itertools.pairwise([*runs, (None, [None])]):
             expected.append((code, name, times[0], times[-1], len(times), later[0]))
-    assert_rows(find_runs(sliced, ["station_name"]), expected)
+    assert_rows(find_runs(sliced, ["station_name"]).drop("slice_no"), expected)
 
 
 @pytest.mark.parametrize("step", [0.01, 3, 1e9])
