@@ -15,7 +15,7 @@ from docklens.functions import clamp, station
 from docklens.functions.clock import day_start, micros_between, seconds_between
 from docklens.models.fitting import as_vector, weighted_sum
 from docklens.operators.frames import with_column_once
-from docklens.operators.scans import with_rank
+from docklens.operators.scans import with_ranks
 from docklens.sources.scratch import store, store_and_measure
 
 # Added to each variance, as a share of that over all days. A signal that never varies on normal
@@ -85,8 +85,8 @@ def fault_scores(snapshots: DataFrame, normal_share: float = 0.9) -> DataFrame:
         normal = store(scored.where(F.col("fault_score") <= limit))
         scored = _score(days, names, *_moments(normal, names), scale)
 
-    scores = store(scored.select("station_code", "day_bucket", "fault_score", "main_signal"))
-    return with_rank(scores, "fault_rank", [], -F.col("fault_score"), step=0.01)
+    scores = scored.select("station_code", "day_bucket", "fault_score", "main_signal")
+    return with_ranks(scores, [], fault_rank=(-F.col("fault_score"), 0.01))
 
 
 def _moments(days: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -22,11 +22,15 @@ _MAX_SPANS = 16
 
 @dataclass
 class Extent:
-    """A number of rows, and the span that they cover on each of their UTC dates."""
+    """How many rows a batch has on each of its UTC dates, and the span that they cover there."""
 
-    rows: int = 0
+    counts: dict[date, int] = field(default_factory=dict)
     spans: dict[date, Span] = field(default_factory=dict)
 
+    @property
+    def rows(self) -> int:
+        return sum(self.counts.values())
+
     @property
     def dates(self) -> list[date]:
         return sorted(self.spans)
@@ -49,7 +53,7 @@ def measure_extents(rows: DataFrame, time: ColumnOrName, split: Column) -> Mappi
     )
     extents = defaultdict(Extent)
     for side, day, count, first, last in lines.collect():
-        extents[side].rows += count
+        extents[side].counts[day] = count
         extents[side].spans[day] = (first, last)
     return extents
 

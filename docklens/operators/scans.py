@@ -1,12 +1,15 @@
 """Running totals, running extremes and ranks over groups too large for one task."""
 
+import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklens.functions import ColumnOrName, as_column
 from docklens.operators.frames import stack
+from docklens.sources.scratch import store_and_measure
 
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Measure = tuple[Callable[[str], Column], ColumnOrName]
@@ -14,6 +17,32 @@ Measure = tuple[Callable[[str], Column], ColumnOrName]
 # About as many rows of one group as a single task should have to put in order.
 SLICE_ROWS = 50_000
 
+# With more rows than fit in this many slices, the slices grow. That bounds the numbers drawn.
+_MAX_SLICES = 50_000
+_DRAWS_PER_SLICE = 20
+
+
+def with_sampled_slices(
+    rows: DataFrame, name: str, order: Column, among: DataFrame, size: int, slice_rows: int
+) -> DataFrame:
+    """Add a slice number that rises with a numeric ``order`` and cuts ``among`` into even parts.
+
+    ``among`` has ``size`` rows. The cuts come from a random draw of its values, so they crowd
+    together wherever its rows do. The parts vary a little, so they aim at half of ``slice_rows``.
+    """
+    value, drawn = order.cast("double"), []
+    if size > slice_rows:
+        slices = min(2 * size / slice_rows, _MAX_SLICES)
+        draw = among.select(value).sample(min(slices * _DRAWS_PER_SLICE / size, 1.0), seed=0)
+        drawn = sorted(number for (number,) in draw.collect())
+        drawn = drawn[:: max(1, int(len(drawn) / slices))]
+    if not drawn:
+        return rows.withColumn(name, F.lit(0).cast("long"))
+    cuts = [-math.inf, *sorted(set(drawn)), math.inf]
+    numbering = Bucketizer(splits=cuts, inputCol="_value", outputCol=name)
+    numbered = numbering.transform(rows.withColumn("_value", value))
+    return numbered.withColumn(name, F.floor(name)).drop("_value")
+
 
 def scan_before(
     rows: DataFrame, group: Sequence[str], order: Column, slice_no: Column, **measures: Measure
@@ -57,21 +86,25 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str, step: flo
     return positions.withColumn("below", F.coalesce("below", F.lit(0)))
 
 
-def with_rank(
+def with_ranks(
     rows: DataFrame,
-    name: str,
     group: Sequence[str],
-    value: Column,
-    step: float,
-    among: DataFrame | None = None,
+    slice_rows: int = SLICE_ROWS,
+    **orders: tuple[Column, float],
 ) -> DataFrame:
-    """Add the rank of a non-null ``value``, lowest first. Ties share a rank and leave a gap.
+    """Add a rank within the group for each order: a non-null value, and the width of its slices.
 
-    The same as ``rank()`` over the group, without sorting the group in one task. The values are
-    counted in a separate pass, over ``among`` if that is a cheaper source of the same rows.
+    The lowest value comes first; ties share a rank and leave a gap. The rows are counted, and a
+    group is only sorted in one task if all of them together are no more than ``slice_rows``.
     """
-    counted = (rows if among is None else among).withColumn("_value", value)
-    ranks = value_positions(counted, group, "_value", step).select(
-        *group, "_value", (F.col("below") + 1).alias(name)
-    )
-    return rows.withColumn("_value", value).join(ranks, [*group, "_value"]).drop("_value")
+    rows, measured = store_and_measure(rows, size=F.count("*"))
+    ranked = rows
+    for name, (value, step) in orders.items():
+        if measured["size"] <= slice_rows:
+            in_order = Window.partitionBy(*group).orderBy(value)
+            ranked = ranked.withColumn(name, F.rank().over(in_order).cast("long"))
+        else:
+            positions = value_positions(rows.withColumn("_value", value), group, "_value", step)
+            ranks = positions.select(*group, "_value", (F.col("below") + 1).alias(name))
+            ranked = ranked.withColumn("_value", value).join(ranks, [*group, "_value"])
+    return ranked.select(*rows.columns, *orders)

@@ -6,7 +6,6 @@ operators take its result, work on each slice separately, and exchange only what
 cuts. No result depends on where the cuts are.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -17,7 +16,7 @@ from docklens.functions import as_column
 from docklens.functions.clock import DAY, MINUTE, interval_no, micros, micros_between
 from docklens.operators.frames import stack
 from docklens.operators.keyed import newest
-from docklens.operators.scans import SLICE_ROWS, Measure, scan_before
+from docklens.operators.scans import SLICE_ROWS, Measure, scan_before, with_sampled_slices
 from docklens.sources.scratch import store
 
 # Snapshots further apart than this say nothing about the time between them.
@@ -33,23 +32,30 @@ def with_slices(snapshots: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame
     """Add ``slice_no``, which never falls as a station's time goes on.
 
     A slice is a day. One pass over the keys finds the stations that have more than ``slice_rows``
-    on a day; their slices are as much shorter as the densest day requires.
+    on some day; those are cut by number of rows instead, so even a sudden burst is spread out.
     """
-    slice_no = interval_no("collected_at", DAY)
+    day_no, rows = interval_no("collected_at", DAY), F.col("count")
     dense = (
-        snapshots.groupBy("station_code", slice_no)
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > slice_rows)
+        snapshots.groupBy("station_code", day_no)
+        .count()
         .groupBy("station_code")
-        .agg(F.max("rows").alias("rows"))
-        .orderBy(F.desc("rows"))
+        .agg(F.max(rows).alias("busiest_day"), F.sum(rows).alias("rows"))
+        .where(F.col("busiest_day") > slice_rows)
+        .orderBy(F.desc("busiest_day"))
         .take(_DENSEST)
     )
-    if dense:
-        width = DAY / math.ceil(dense[0].rows / slice_rows)
-        is_dense = F.col("station_code").isin([station.station_code for station in dense])
-        slice_no = F.when(is_dense, interval_no("collected_at", width)).otherwise(slice_no)
-    return snapshots.withColumn("slice_no", slice_no)
+    if not dense:
+        return snapshots.withColumn("slice_no", day_no)
+    is_dense = F.col("station_code").isin([station.station_code for station in dense])
+    sliced = with_sampled_slices(
+        snapshots,
+        "slice_no",
+        F.unix_micros("collected_at"),
+        among=snapshots.where(is_dense),
+        size=sum(station.rows for station in dense),
+        slice_rows=slice_rows,
+    )
+    return sliced.withColumn("slice_no", F.when(is_dense, F.col("slice_no")).otherwise(day_no))
 
 
 def with_previous(

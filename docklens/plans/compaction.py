@@ -1,7 +1,7 @@
 """Merging the many small files that five-minute appends leave in a dated table.
 
 Swapping a date's files is not atomic, so its rows are first copied aside. The copy is removed
-once the swap is through; if it is not, the next compaction puts back whatever is missing.
+once the swap is through; if it is not, the next compaction or cycle puts back what is missing.
 """
 
 import math

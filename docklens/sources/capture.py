@@ -67,7 +67,9 @@ class Capture:
 
     def message_stream(self) -> DataFrame:
         stream = self._replay("station_messages", schemas.MESSAGES, "msg_offset")
-        return with_default_position(self._for_parsing("station_messages", stream))
+        if self.min_batches == 1:
+            stream = self._for_parsing("station_messages", stream)
+        return with_default_position(stream)
 
     def reading_stream(self) -> DataFrame:
         return self._replay("station_readings", schemas.READINGS, "arrival_no")

@@ -4,10 +4,10 @@ Each table has one writer at a time. A table that was never written reads as emp
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -21,6 +21,9 @@ _SCHEMA_NOTE = "_schema"
 _COMPLETE_NOTE = "_complete"
 _VERSION_NAME = re.compile(r"v\d{9}")
 
+_ROWS_PER_WRITER = 50_000
+_WRITERS = 16
+
 
 class Versions:
     """Numbered subfolders, of which readers see the highest that was written to its end."""
@@ -162,10 +165,10 @@ class DatedTable(Table):
         stored = self.read(extent.dates).where(extent.covers(self.time))
         return without_stored(rows, stored, self.key, extent.rows)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, extent: Extent | None = None) -> int:
         """Add ``rows`` unconditionally, and return how many they were."""
         written = Observation()
-        laid_out = self._lay_out(rows).observe(written, F.count("*").alias("rows"))
+        laid_out = self._lay_out(rows, extent).observe(written, F.count("*").alias("rows"))
         self._write(laid_out, self._data(), "append")
         return written.get["rows"]
 
@@ -180,7 +183,7 @@ class DatedTable(Table):
         them again cheaply, passes their ``extent``; otherwise they are cached and measured here.
         """
         if extent is not None:
-            return self.append(self.unseen(rows, extent)) if extent.rows else 0
+            return self.append(self.unseen(rows, extent), extent) if extent.rows else 0
         if not self.dates():
             return self.append(rows)
         with cached(rows):
@@ -190,20 +193,33 @@ class DatedTable(Table):
         """Make ``rows`` the content of every date they have, and leave other dates alone."""
         self._write(self._lay_out(rows), self._data(), "overwrite")
 
-    def rewrite_dates(self, rows: DataFrame, files: dict[date, int]) -> None:
+    def rewrite_dates(self, rows: DataFrame, files: Mapping[date, int]) -> None:
         """Like ``replace_dates``, writing at most the given number of files for each date."""
-        dated = self._dated(rows)
-        limits = F.create_map(*[F.lit(item) for entry in files.items() for item in entry])
-        file_no = F.pmod(F.xxhash64(*self.key), limits[F.col(self.partition)])
-        dealt = dated.repartition(sum(files.values()), self.partition, file_no)
+        dealt = self._dated(rows).repartition(
+            sum(files.values()), self.partition, self._file_no(files)
+        )
         self._write(dealt, self._data(), "overwrite")
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows).withColumn(self.partition, utc_date(self.time))
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        return self._dated(rows).hint("rebalance", self.partition)
+    def _file_no(self, files: Mapping[date, int]) -> Column:
+        """Deals each date's rows evenly into its number of files, which is one if not given."""
+        cases = [
+            F.when(F.col(self.partition) == day, count) for day, count in files.items() if count > 1
+        ]
+        return F.pmod(F.xxhash64(*self.key), F.coalesce(*cases, F.lit(1)))
+
+    def _lay_out(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
+        """Gather a small date into one file, and let several tasks write a large one.
+
+        Rebalancing splits any date that is too big for a task. One that is known to be large is
+        dealt out sooner than that, so that a batch does not wait for a single writer.
+        """
+        counts = extent.counts if extent else {}
+        writers = {day: min(count // _ROWS_PER_WRITER, _WRITERS) for day, count in counts.items()}
+        dealt = self._dated(rows).withColumn("_file", self._file_no(writers))
+        return dealt.hint("rebalance", self.partition, "_file").drop("_file")
 
     def _write(self, laid_out: DataFrame, target: Folder, mode: str) -> None:
         ordered = laid_out.sortWithinPartitions(self.partition, *self.key)

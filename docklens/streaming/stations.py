@@ -25,7 +25,7 @@ from docklens.ingest.validation import check_readings, is_accepted, valid_readin
 from docklens.operators.extent import measure_extent
 from docklens.operators.frames import stack
 from docklens.operators.keyed import first_per_key
-from docklens.operators.scans import SLICE_ROWS, scan_before
+from docklens.operators.scans import SLICE_ROWS, scan_before, with_sampled_slices
 from docklens.operators.series import MAX_GAP
 from docklens.schemas import DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, TEXT, schema
 from docklens.session import cached
@@ -68,16 +68,12 @@ def status_changes(statuses: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFra
     arrivals, so a station that floods the stream does not go through one task.
     """
     arrival = F.col("arrival_no")
-    arrived = statuses.where(arrival > _BEFORE_ANY_ARRIVAL)
-    first, last, count = arrived.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
-    slice_bits = min(((last - first) * slice_rows // count).bit_length(), 63) if count else 0
+    sliced = with_sampled_slices(
+        statuses, "slice_no", arrival, among=statuses, size=statuses.count(), slice_rows=slice_rows
+    )
     standing = F.struct("collected_at", F.bitwise_not(arrival).alias("earliness"), "status")
     scanned = scan_before(
-        statuses,
-        ["station_code"],
-        arrival,
-        F.shiftright(arrival, slice_bits),
-        found=(F.max, standing),
+        sliced, ["station_code"], arrival, F.col("slice_no"), found=(F.max, standing)
     )
     found = F.col("found")
     return scanned.where(

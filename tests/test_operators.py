@@ -14,7 +14,7 @@ from docklens.operators.components import connected_components
 from docklens.operators.frames import expand_range
 from docklens.operators.proximity import pairs_within
 from docklens.operators.run_log import RunLog
-from docklens.operators.scans import with_rank
+from docklens.operators.scans import with_ranks
 from docklens.schemas import CYCLE_RUNS, DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, schema
 from docklens.sources.capture import Capture
 from tests.builders import at, frame
@@ -33,12 +33,12 @@ def stations(awkward_dir) -> dict[str, list[dict]]:
     return by_station(table_rows(awkward_dir, "station_snapshots"))
 
 
-@pytest.mark.parametrize("size", [30_000, 300_000])
-def test_slices_do_not_grow_with_a_station_that_has_a_third_of_the_rows(spark, size):
+@pytest.mark.parametrize(("size", "micros"), [(30_000, 10**6), (300_000, 10**5), (300_000, 1)])
+def test_slices_stay_small_if_a_station_has_a_third_of_the_rows(spark, size, micros):
     number = F.col("id")
     snapshots = spark.range(size).select(
         F.when(number % 3 == 0, 0).otherwise(number % 1_000).cast("string").alias("station_code"),
-        F.timestamp_seconds(number * 86_400 / size).alias("collected_at"),
+        F.timestamp_micros(number * micros).alias("collected_at"),
     )
     slices = series.with_slices(snapshots, 500).groupBy("station_code", "slice_no").count()
     assert max(values(slices, "count")) <= 510
@@ -74,13 +74,17 @@ def test_runs(sliced, stations, find_runs):
     assert_rows(find_runs(sliced, ["station_name"]).drop("slice_no"), expected)
 
 
-@pytest.mark.parametrize("step", [0.01, 3, 1e9])
-def test_rank(spark, step):
+@pytest.mark.parametrize(("slice_rows", "step"), [(0, 0.01), (0, 3), (0, 1e9), (900, 3)])
+def test_ranks(spark, slice_rows, step):
     value = F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.hash("id") % 50 / 4)
-    numbers = spark.range(900).withColumns({"group": F.col("id") % 2, "value": value})
-    expected = F.rank().over(Window.partitionBy("group").orderBy("value"))
-    found = with_rank(numbers, "rank", ["group"], F.col("value"), step)
-    assert_rows(found.select("id", "rank"), numbers.select("id", expected))
+    numbers = spark.range(900).withColumn("group", F.col("id") % 2)
+    orders = {"rising": value, "falling": -value}
+    expected = {
+        name: F.rank().over(Window.partitionBy("group").orderBy(order))
+        for name, order in orders.items()
+    }
+    found = with_ranks(numbers, ["group"], slice_rows, rising=(value, step), falling=(-value, step))
+    assert_rows(found, numbers.withColumns(expected))
 
 
 def test_expand_range(spark):
