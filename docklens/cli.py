@@ -23,9 +23,10 @@ from docklens.plans.refresh import rebuild_derived_tables
 from docklens.plans.report import deliver_report
 from docklens.session import build_session
 from docklens.sources.database import Database
+from docklens.sources.history import History
 from docklens.sources.topics import FolderTopic, KafkaTopic, Topic
 from docklens.sources.warehouse import Warehouse
-from docklens.streaming import publisher, runner, stations, windows
+from docklens.streaming import confirmation, publisher, runner, stations, windows
 from docklens.streaming.loader import Loader
 
 MONITORS = {
@@ -36,6 +37,7 @@ MONITORS = {
     "empty-stations": stations.EmptyStationMonitor,
     "silent-stations": stations.SilenceMonitor,
     "unusual-readings": stations.UnusualReadingMonitor,
+    "load-confirmation": confirmation.LoadConfirmationMonitor,
 }
 
 
@@ -128,20 +130,30 @@ def monitor(args: Namespace) -> None:
     """Keep one of the live monitors' tables current from the topic."""
     spark = _session(args)
     watcher = MONITORS[args.kind](spark, args.location)
+    stream = as_readings(_topic(args).stream(spark))
+
+    def history() -> History:
+        if not args.warehouse:
+            raise SystemExit(f"The {args.kind} monitor needs --warehouse")
+        return Warehouse(spark, args.warehouse).history
+
     if isinstance(watcher, stations.UnusualReadingMonitor) and not watcher.has_learned():
-        if not args.learn_from:
-            raise SystemExit("The first run of this monitor needs --learn-from")
-        watcher.learn(Warehouse(spark, args.learn_from).history.read(), before=midnight(now()))
-    readings = as_readings(_topic(args).stream(spark))
+        watcher.learn(history().read(), before=midnight(now()))
+    if isinstance(watcher, confirmation.LoadConfirmationMonitor):
+        stream = confirmation.both_streams(stream, history().stream())
     if args.follow:
-        runner.wait_for(watcher.follow(readings))
+        runner.wait_for(watcher.follow(stream))
     else:
-        _deliver(watcher.drain(readings), args)
+        _deliver(watcher.drain(stream), args)
 
 
 def query(args: Namespace) -> None:
-    """Run a ready-made query over a capture."""
-    _deliver(catalog.all_queries()[args.name](_session(args), args.capture), args)
+    """Run a ready-made query over a capture, or an analysis over a warehouse's history."""
+    run = catalog.all_queries()[args.name]
+    times = {name: time for name in ["as_of", "cutoff"] if (time := getattr(args, name))}
+    if unknown := times.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(run(_session(args), args.capture, **times), args)
 
 
 def queries(_args: Namespace) -> None:
@@ -197,11 +209,13 @@ def build_parser() -> ArgumentParser:
     options = command(monitor, _topic_options, _follow_option, _result_options)
     options.add_argument("kind", choices=MONITORS)
     options.add_argument("location", help="where the monitor keeps its tables and progress")
-    options.add_argument("--learn-from", metavar="WAREHOUSE", help="what is usual, if it must know")
+    options.add_argument("--warehouse", help="for the monitors that compare with its history")
 
     options = command(query, _result_options)
     options.add_argument("name", choices=catalog.all_queries(), metavar="name")
-    options.add_argument("capture", help="a folder of exported tables")
+    options.add_argument("capture", help="a folder of exported tables, or a warehouse")
+    options.add_argument("--as-of", type=_time, metavar="TIME", help="the query's present moment")
+    options.add_argument("--cutoff", type=_time, metavar="TIME", help="where training data ends")
 
     command(queries)
     return parser
@@ -235,7 +249,7 @@ def _follow_option(options: ArgumentParser) -> None:
 def _as_of_option(options: ArgumentParser) -> None:
     options.add_argument(
         "--as-of",
-        type=lambda text: as_utc(datetime.fromisoformat(text)),
+        type=_time,
         metavar="TIME",
         help="the run's logical time in ISO-8601; by default, now",
     )
@@ -246,6 +260,10 @@ def _result_options(options: ArgumentParser) -> None:
     options.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
 
+def _time(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
 def _session(args: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.local)
 

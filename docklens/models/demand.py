@@ -38,37 +38,30 @@ def exposure(snapshots: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     )
     hours = micros_between("previous_collected_at", "collected_at") / micros(HOUR)
 
-    def demand(kind: str, trips: Column, stock: str, is_open: str) -> Column:
-        ends_short = sum((F.col(name) == 0).cast("int") for name in [stock, f"previous_{stock}"])
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            (F.col(is_open) & F.col(f"previous_{is_open}")).alias("is_open"),
-            trips.alias("trips"),
-            (ends_short / 2).alias("blocked_share"),
-        )
+    def totals(kind: str, trips: Column, stock: str, is_open: str) -> Column:
+        stayed_open = F.col(is_open) & F.col(f"previous_{is_open}")
+        blocked = sum((F.col(name) == 0).cast("int") for name in [stock, f"previous_{stock}"]) / 2
+        parts = {"trips": trips, "served": hours * (1 - blocked), "blocked": hours * blocked}
+        sums = [F.sum(F.when(stayed_open, part)).alias(name) for name, part in parts.items()]
+        return F.struct(F.lit(kind).alias("kind"), *sums)
 
     taken, returned = fall("bikes_available"), rise("bikes_available")
     kinds = F.array(
-        demand("rentals", taken, "bikes_available", "rents"),
-        demand("returns", returned, "docks_available", "takes"),
+        totals("rentals", taken, "bikes_available", "rents"),
+        totals("returns", returned, "docks_available", "takes"),
     )
     return (
         steps(flagged, ["bikes_available", "docks_available", "rents", "takes"])
         .where(taken + returned < TRUCK_JUMP)
-        .withColumns({"hours": hours, "local_time": wall_clock("previous_collected_at", zone)})
-        .select("station_code", "hours", "local_time", F.inline(kinds))
-        .where("is_open")
+        .withColumn("local_time", wall_clock("previous_collected_at", zone))
         .groupBy(
             "station_code",
-            "kind",
             is_weekend("local_time").alias("is_weekend"),
             hour_of_day("local_time").alias("hour"),
         )
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum(F.col("hours") * (1 - F.col("blocked_share"))).alias("served"),
-            F.sum(F.col("hours") * F.col("blocked_share")).alias("blocked"),
-        )
+        .agg(kinds.alias("kinds"))
+        .select("station_code", "is_weekend", "hour", F.inline("kinds"))
+        .where(F.col("trips").isNotNull())
     )
 
 

@@ -1,7 +1,8 @@
 """A capture: a folder of Parquet tables exported from a running system.
 
 The ready-made queries of every package take such a folder. Its logs can be read as tables, or
-replayed as streams to backfill or rehearse the streaming jobs.
+replayed as streams to backfill or rehearse the streaming jobs. A warehouse's folder can stand in
+for a capture that has only a history and a latest state.
 """
 
 import math
@@ -17,6 +18,7 @@ from docklens.session import WRITE_SETTINGS, scoped_settings
 from docklens.sources.files import Folder
 from docklens.sources.scratch import scratch_folder
 from docklens.sources.topics import with_default_position
+from docklens.sources.warehouse import Warehouse
 
 # The moment that the ready-made queries take as "now" unless they are given another.
 CAPTURED_AT = datetime(2025, 4, 7, 9, 30, tzinfo=UTC)
@@ -40,12 +42,16 @@ class Capture:
         self.min_batches = min_batches
 
     def snapshots(self) -> DataFrame:
+        if warehouse := self._as_warehouse():
+            return warehouse.history.read().select(*schemas.CAPTURED_HISTORY.names)
         return self._read("station_snapshots", schemas.CAPTURED_HISTORY)
 
     def snapshots_path(self) -> str:
         return self._table("station_snapshots").path
 
     def state(self) -> DataFrame:
+        if warehouse := self._as_warehouse():
+            return warehouse.latest.read().select(*schemas.CAPTURED_STATE.names)
         return self._read("station_state", schemas.CAPTURED_STATE)
 
     def readings(self) -> DataFrame:
@@ -81,6 +87,10 @@ class Capture:
         )
         return self._replay("station_snapshots", columns, "inserted_at")
 
+    def _as_warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder.path)
+        return warehouse if warehouse.history.folder.exists() else None
+
     def _table(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"
 

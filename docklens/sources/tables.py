@@ -114,6 +114,7 @@ class DatedTable(Table):
         self.time = time
         self.partition = partition
         self.key = list(key)
+        self._dated_schema = StructType([*schema, StructField(partition, DateType())])
 
     def at(self, folder: Folder) -> "DatedTable":
         """A table of the same shape in another folder."""
@@ -152,12 +153,16 @@ class DatedTable(Table):
         data = self._data()
         folders = self._partitions(data)
         chosen = folders.keys() if dates is None else folders.keys() & set(dates)
-        schema = StructType([*self.schema, StructField(self.partition, DateType())])
         if not chosen:
-            return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", data.path)
+            return self._no_rows(self._dated_schema)
+        reader = self.spark.read.schema(self._dated_schema).option("basePath", data.path)
         return reader.parquet(*[folders[day].path for day in sorted(chosen)])
 
+    def stream(self) -> DataFrame:
+        """The rows in the table's own folders, as they are added. Rewritten ones come again."""
+        reader = self.spark.readStream.schema(self._dated_schema)
+        return reader.option("ignoreMissingFiles", True).parquet(self._data().path)
+
     def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """Those of ``rows`` whose key is not stored. Only dates within ``extent`` are read."""
         if extent.spans.keys().isdisjoint(self.dates()):

@@ -51,10 +51,17 @@ def test_from_pages_to_reports(spark, run, tmp_path):
     run("monitor", "status-changes", tmp_path / "monitor", *topic, "--output", tmp_path / "events")
     events = spark.read.parquet(str(tmp_path / "events")).select("station_code", "new_status")
     assert_rows(events, [("1", "fermée")])
+    confirm = ["monitor", "load-confirmation", tmp_path / "confirmation", "--warehouse", warehouse]
+    run(*confirm, *topic, "--output", tmp_path / "confirmed")
+    confirmed = spark.read.parquet(str(tmp_path / "confirmed"))
+    assert_rows(confirmed.select("readings", "not_stored"), [(2, 0)])
+
+    run("query", "quality_report", warehouse, *as_of, "--output", tmp_path / "checks")
+    assert values(spark.read.parquet(str(tmp_path / "checks")), "row_count") == [0, 3]
 
 
 def test_a_monitor_that_needs_a_baseline_says_so(run, tmp_path):
-    with pytest.raises(SystemExit, match="--learn-from"):
+    with pytest.raises(SystemExit, match="--warehouse"):
         run("monitor", "unusual-readings", tmp_path / "monitor", "--topic", tmp_path / "topic")
 
 
@@ -62,3 +69,5 @@ def test_queries_are_listed_and_run_by_name(run, awkward_dir):
     listing = run("queries")
     assert all(f"  {name}: " in listing for name in all_queries())
     assert "recent_data_exists" in run("query", "quality_report", awkward_dir)
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        run("query", "quality_report", awkward_dir, "--cutoff", "2025-04-01")
