@@ -42,7 +42,9 @@ def _profile_vectors(snapshots: DataFrame) -> DataFrame:
 
 
 def _distinct_profiles(profiles: DataFrame) -> int:
-    return profiles.select("profile").distinct().count()
+    """How many profiles differ by more than the order of summing can explain."""
+    rounded = F.transform("profile", lambda fill: F.round(fill, 12))
+    return profiles.select(rounded).distinct().count()
 
 
 def cluster_stations(

@@ -35,6 +35,15 @@ class Extent:
     def dates(self) -> list[date]:
         return sorted(self.spans)
 
+    def split(self, rows: int) -> tuple["Extent", "Extent"]:
+        """The smallest dates, as many as have at most ``rows`` together, and the other dates."""
+        small, large = Extent(), Extent()
+        for day in sorted(self.counts, key=self.counts.get):
+            rows -= self.counts[day]
+            part = small if rows >= 0 else large
+            part.counts[day], part.spans[day] = self.counts[day], self.spans[day]
+        return small, large
+
     def covers(self, time: str) -> Column:
         """True for at least all times of the measured rows. Parquet can push it down."""
         spans = sorted(self.spans.values())

@@ -147,7 +147,8 @@ def export_to_database(
         lambda: warehouse.daily.replace(daily_stats(snapshots)),
     )
     export_marts(warehouse, database)
-    return as_doubles(database.read(spark, DAILY_TABLE, split_by="day_bucket")).select(
+    delivered = database.read_dated(spark, DAILY_TABLE, "day_bucket", warehouse.daily.dates())
+    return as_doubles(delivered).select(
         "day_bucket",
         "station_code",
         "station_name",

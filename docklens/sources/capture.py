@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from docklens import schemas
 from docklens.session import WRITE_SETTINGS, scoped_settings
-from docklens.sources.files import Folder
+from docklens.sources.files import DataFile, Folder
 from docklens.sources.scratch import scratch_folder
 from docklens.sources.topics import with_default_position
 from docklens.sources.warehouse import Warehouse
@@ -26,14 +26,16 @@ CAPTURED_AT = datetime(2025, 4, 7, 9, 30, tzinfo=UTC)
 # How much of a captured log one task reads.
 _MIN_TASK_BYTES = 128 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
+
 _SMALL_LOG_BYTES = 16 * 1024 * 1024
+_MAX_BATCHES = 16
 
 
 class Capture:
     """The tables of a capture, each a file or folder ``<name>.parquet``.
 
-    A replayed log arrives in batches of a size that the cluster handles in one wave of tasks,
-    and in at least ``min_batches``.
+    A replayed log arrives in at least ``min_batches``, of a size that the cluster handles in one
+    wave of tasks. Those of a very long log are larger, as each batch rereads the dates it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_batches: int = 1):
@@ -123,10 +125,12 @@ class Capture:
         cut into ranges.
         """
         size = self._table(name).size()
-        batches = max(self.min_batches, math.ceil(size / (self._cores * _MAX_TASK_BYTES)))
+        waves = math.ceil(size / (self._cores * _MAX_TASK_BYTES))
+        batches = max(self.min_batches, min(waves, _MAX_BATCHES))
         if batches == 1:
             return self._stream_in_place(name, schema)
-        files_per_batch = max(1, min(self._cores, size // (batches * _MIN_TASK_BYTES)))
+        task_bytes = min(max(size / batches / self._cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+        files_per_batch = max(1, round(size / batches / task_bytes))
 
         # Rows that tie in the order are spread by where they were read, in case they are many.
         origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
@@ -141,18 +145,22 @@ class Capture:
             ranges.write.parquet(segments.path)
 
         reader = self.spark.readStream.schema(schema)
-        if _age_in_name_order(segments):
+        if _age_in_order(segments):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(segments.path)
 
 
-def _age_in_name_order(folder: Folder) -> bool:
-    """Make each file younger than the one named before it, as a file stream goes by age.
+def _age_in_order(folder: Folder) -> bool:
+    """Make each file younger than the one numbered before it, as a file stream goes by age.
 
     False where the storage keeps its own times. Then only a single batch keeps the order.
     """
-    files = folder.data_files()
+
+    def in_order() -> list[DataFile]:
+        return sorted(folder.data_files(), key=lambda file: (len(file.name), file.name))
+
+    files = in_order()
     newest_ms = max((file.modified_ms for file in files), default=0)
     for age, file in enumerate(reversed(files)):
         folder.set_modified(file.name, newest_ms - 1000 * age)
-    return all(a.modified_ms < b.modified_ms for a, b in pairwise(folder.data_files()))
+    return all(a.modified_ms < b.modified_ms for a, b in pairwise(in_order()))

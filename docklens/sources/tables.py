@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from docklens.functions.clock import as_utc, since, utc_date
+from docklens.operators import keyed
 from docklens.operators.extent import Extent, measure_extent
-from docklens.operators.keyed import without_stored
 from docklens.session import WRITE_SETTINGS, cached, scoped_settings
 from docklens.sources.files import Folder, OwnFolder
 
@@ -164,11 +164,23 @@ class DatedTable(Table):
         return reader.option("ignoreMissingFiles", True).parquet(self._data().path)
 
     def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
-        """Those of ``rows`` whose key is not stored. Only dates within ``extent`` are read."""
+        """Those of ``rows`` whose key is not stored. Only dates within ``extent`` are read.
+
+        The sparse dates of a large batch are looked up by themselves. Otherwise each late row
+        would cause all stored keys of its date to be shuffled.
+        """
+        sparse, dense = extent.split(keyed.BROADCAST_ROWS)
+        if not (sparse.rows and dense.rows and self.dates()):
+            return self._unseen(rows, extent)
+        is_sparse = utc_date(self.time).isin(sparse.dates)
+        late = self._unseen(rows.where(is_sparse), sparse)
+        return late.unionByName(self._unseen(rows.where(~is_sparse), dense))
+
+    def _unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
         if extent.spans.keys().isdisjoint(self.dates()):
             return rows
         stored = self.read(extent.dates).where(extent.covers(self.time))
-        return without_stored(rows, stored, self.key, extent.rows)
+        return keyed.without_stored(rows, stored, self.key, extent.rows)
 
     def append(self, rows: DataFrame, extent: Extent | None = None) -> int:
         """Add ``rows`` unconditionally, and return how many they were."""

@@ -51,7 +51,7 @@ def topic(tmp_path) -> FolderTopic:
     return land_batch(tmp_path / "topic", SECOND, 10)
 
 
-@pytest.mark.parametrize("broadcast_rows", [keyed.BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_rows", [keyed.BROADCAST_ROWS, 1, 0])
 def test_each_run_continues_where_the_last_stopped(
     spark, warehouse, tmp_path, monkeypatch, broadcast_rows
 ):
@@ -179,6 +179,14 @@ def test_a_captured_log_is_replayed_in_order(spark, awkward_dir, tmp_path):
     assert sum(batches, []) == sorted(offsets)
 
 
+@pytest.mark.parametrize("min_batches", [1, 2])
+def test_a_captured_log_may_be_a_folder_of_unordered_files(spark, warehouse, tmp_path, min_batches):
+    land_batch(tmp_path / "station_messages.parquet", SECOND, 10)
+    land_batch(tmp_path / "station_messages.parquet", FIRST)
+    Loader(warehouse).drain(Capture(spark, str(tmp_path), min_batches).message_stream())
+    assert_holds_both_batches(warehouse)
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker:9092", "stations", 5_000, {"kafka.security.protocol": "SSL"})
     both = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docklens.functions.clock import DAY
 from docklens.ingest.imports import adopt_history, import_history
 from docklens.ingest.load import load_message_batch
+from docklens.operators import keyed
 from docklens.operators.extent import measure_extent
 from docklens.schemas import CAPTURED_HISTORY, LONG, TEXT, schema
 from docklens.sources.files import Folder
@@ -71,6 +72,17 @@ def test_an_extent_covers_its_rows_and_nothing_beyond_them(spark, dates):
     assert probes.where(extent.covers("collected_at")).count() == dates
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 5, 100])
+def test_unseen_rows_do_not_depend_on_the_join(spark, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", broadcast_rows)
+    known = EVERY_OTHER_DAY[:4]
+    new = [row | {"station_code": "2"} for row in EVERY_OTHER_DAY[:5]]
+    import_history(warehouse, history(spark, known))
+    incoming = history(spark, known + new)
+    unseen = warehouse.history.unseen(incoming, measure_extent(incoming, "collected_at"))
+    assert_rows(unseen.select(incoming.columns), history(spark, new))
+
+
 def test_an_adopted_archive_behaves_like_an_imported_one(spark, warehouse, tmp_path):
     archive = tmp_path / "archive"
     rows = [snapshot("1", time) for time in [at(days=-3), at(microseconds=-1), at(0)]]
