@@ -1,10 +1,9 @@
-"""What a station's neighbours offer, and how they move with it."""
+"""What a station's neighbours offer, and when they run empty with it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklens.analytics.patterns import hourly_means
-from docklens.functions import clamp, station
+from docklens.functions import station
 from docklens.functions.clock import HOUR, interval_no, start_of_interval_no
 from docklens.functions.geo import map_index
 from docklens.operators.components import connected_components
@@ -67,36 +66,6 @@ def nearest_available(
     )
 
 
-def neighbour_correlation(
-    snapshots: DataFrame, radius_m: float = WALKING_M, min_hours: int = 24
-) -> DataFrame:
-    """How the hourly mean bikes of each two nearby stations correlate, over the hours both have."""
-    stations = placed_stations(snapshots)
-    pairs = (
-        pairs_within(
-            stations.toDF("station_a", "site"),
-            stations.toDF("station_b", "other"),
-            ("site", "other"),
-            radius_m,
-        )
-        .where(F.col("station_a") < F.col("station_b"))
-        .select("station_a", "station_b", "distance_m")
-    )
-    series = hourly_means(snapshots)
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    return (
-        pairs.join(series.toDF("station_a", "hour_bucket", "a"), "station_a")
-        .join(series.toDF("station_b", "hour_bucket", "b"), ["station_b", "hour_bucket"])
-        .groupBy(*pairs.columns)
-        .agg(
-            F.count("*").alias("shared_hours"),
-            F.when(both_vary, clamp(pearson, -1.0, 1.0)).alias("correlation"),
-        )
-        .where(F.col("shared_hours") >= min_hours)
-    )
-
-
 def shortage_zones(snapshots: DataFrame, radius_m: float = WALKING_M) -> DataFrame:
     """The stations that ran empty in each hour, grouped into chains of near neighbours.
 

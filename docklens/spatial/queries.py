@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docklens.sources.capture import CAPTURED_AT, Capture
-from docklens.spatial import neighbours, overflow, places, restocking, transfers
+from docklens.spatial import correlation, neighbours, overflow, places, restocking, transfers
 
 
 def nearest_available_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def map_cell_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which nearby stations fill and empty together, and which move oppositely."""
-    return neighbours.neighbour_correlation(Capture(spark, data_dir).snapshots())
+    return correlation.neighbour_correlation(Capture(spark, data_dir).snapshots())
 
 
 def shortage_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,8 @@ def test_each_time_finds_the_first_run_at_or_after_it(spark):
     assert_rows(log.with_next_run(probes, F.col("time"), "run_no"), expected)
 
 
-def test_pairs_within_a_radius_also_at_a_pole_and_the_date_line(spark):
+@pytest.mark.parametrize("part_rows", [3, 1_000])
+def test_pairs_within_a_radius_also_at_a_pole_and_the_date_line(spark, part_rows):
     dice = random.Random(1)
     points = [
         {
@@ -114,7 +115,8 @@ def test_pairs_within_a_radius_also_at_a_pole_and_the_date_line(spark):
     numbered = [point | {"id": number} for number, point in enumerate(points)]
     places = frame(spark, numbered, schema(id=INT, latitude=DOUBLE, longitude=DOUBLE))
     left = places.select("id", geo.position()).toDF("a", "here")
-    found = pairs_within(left, left.toDF("b", "there"), ("here", "there"), 500)
+    right = left.toDF("b", "there")
+    found = pairs_within(left, right, ("here", "there"), 500, part_rows=part_rows)
     everything = [(a["id"], b["id"], metres(a, b)) for a in numbered for b in numbered]
     expected = [pair for pair in everything if pair[2] <= 500]
     assert_rows(found.select("a", "b", "distance_m"), expected, tolerance=1e-6)
