@@ -18,7 +18,9 @@ STRICT_JSON = {
 # A member name that no text can know, and so none can imitate.
 _END = f"end_{uuid4().hex}"
 
-_DATE_AND_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
+# Rules out times that lie, or by their zone could lie, outside the years 1 to 9999 in UTC.
+_IN_CALENDAR = r"^(?!0000|0001-01-01.*\+(?!00:?00)|9999-12-31.*-)"
+_DATE_AND_TIME = _IN_CALENDAR + r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 

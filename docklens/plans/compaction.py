@@ -52,7 +52,7 @@ def compact_and_describe(table: DatedTable, dates: Iterable[date] | None = None)
     compact(table, dates)
     files = literal_rows(
         table.spark,
-        [(day, before.get(day, 0), after) for day, after in file_counts(table).items()],
+        [(str(day), before.get(day, 0), after) for day, after in file_counts(table).items()],
         f"{table.partition} date, files_before int, files_after int",
     )
     content = (

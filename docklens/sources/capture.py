@@ -27,7 +27,6 @@ CAPTURED_AT = datetime(2025, 4, 7, 9, 30, tzinfo=UTC)
 _MIN_TASK_BYTES = 128 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
 
-_SMALL_LOG_BYTES = 16 * 1024 * 1024
 _MAX_BATCHES = 16
 
 
@@ -110,7 +109,8 @@ class Capture:
         """
         size = self._table(name).size()
         tasks = min(self._cores, size // _MIN_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < _SMALL_LOG_BYTES else rows
+        is_small = size <= self._cores * _MAX_TASK_BYTES
+        return rows.repartition(tasks) if is_small and tasks > 1 else rows
 
     def _stream_in_place(self, name: str, schema: StructType) -> DataFrame:
         # A stream needs a folder or a pattern, and this pattern matches a single file as well.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from docklens.functions.clock import as_utc, since, utc_date
+from docklens.functions.clock import DAY, EPOCH, as_utc, interval_no, since, utc_date
 from docklens.operators import keyed
 from docklens.operators.extent import Extent, measure_extent
 from docklens.session import WRITE_SETTINGS, cached, scoped_settings
@@ -172,7 +172,7 @@ class DatedTable(Table):
         sparse, dense = extent.split(keyed.BROADCAST_ROWS)
         if not (sparse.rows and dense.rows and self.dates()):
             return self._unseen(rows, extent)
-        is_sparse = utc_date(self.time).isin(sparse.dates)
+        is_sparse = interval_no(self.time, DAY).isin([(day - EPOCH).days for day in sparse.dates])
         late = self._unseen(rows.where(is_sparse), sparse)
         return late.unionByName(self._unseen(rows.where(~is_sparse), dense))
 
@@ -222,9 +222,8 @@ class DatedTable(Table):
 
     def _file_no(self, files: Mapping[date, int]) -> Column:
         """Deals each date's rows evenly into its number of files, which is one if not given."""
-        cases = [
-            F.when(F.col(self.partition) == day, count) for day, count in files.items() if count > 1
-        ]
+        own_date = F.col(self.partition)
+        cases = [F.when(own_date == str(day), count) for day, count in files.items() if count > 1]
         return F.pmod(F.xxhash64(*self.key), F.coalesce(*cases, F.lit(1)))
 
     def _lay_out(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:

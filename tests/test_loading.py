@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docklens.ingest.imports import import_latest
 from docklens.ingest.load import LoadCounts, load_message_batch, load_reading_batch
 from docklens.operators import keyed
+from docklens.plans.refresh import refresh_statistics
 from docklens.schemas import CAPTURED_STATE, MESSAGES, PAGES, READINGS
 from docklens.sources.capture import Capture
 from docklens.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
@@ -146,6 +147,16 @@ def test_only_a_strictly_newer_reading_moves_the_update_time(spark, warehouse):
     assert len(set(values(warehouse.history.read(), "snapshot_id"))) == 3
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_fail_a_load(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 2)
+    inside = ["0001-01-01T00:00:00+00:00", "9999-12-31T23:59:59Z", at(0), at(1), at(2)]
+    outside = ["0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59-02:00", "0000-01-01T00:00:00Z"]
+    messages = batch(spark, [snapshot("1", time) for time in inside + outside])
+    assert load_message_batch(warehouse, messages) == LoadCounts(5, 3, appended=5)
+    assert load_message_batch(warehouse, messages) == LoadCounts(5, 3, appended=0)
+    assert len(refresh_statistics(warehouse)) == warehouse.daily.read().count() == 3
+
+
 def test_a_warehouse_can_spell_the_closed_status_differently(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), closed_label="fermee")
     closed = snapshot("1", at(0), is_renting=False, is_returning=False)
