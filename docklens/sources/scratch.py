@@ -1,6 +1,8 @@
 """Working files, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -30,20 +32,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def store(rows: DataFrame) -> DataFrame:
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
+    """A folder for working tables that nothing reads once the block is over."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def store(rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
     """Write ``rows`` as a working table and read it back.
 
     This cuts the lineage, computes a shared input only once, and tells the planner its real size.
+    The table lasts as long as the workspace that it is ``within``, or else the application.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
+    path = ((within or scratch_folder(spark, "step")) / f"rows-{uuid4().hex}").path
     with scoped_settings(spark, WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def store_and_measure(
+    rows: DataFrame, within: OwnFolder | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``store``, and also return aggregates over all rows, taken during the write."""
     observation = Observation()
     named = [value.alias(name) for name, value in aggregates.items()]
-    return store(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named), within), observation.get
