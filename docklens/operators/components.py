@@ -12,6 +12,9 @@ from docklens.sources.scratch import store, store_and_measure
 
 ship_with_tasks(__name__)
 
+# A large graph is dealt to tasks in stretches of node numbers of this many bits.
+_STRETCH_BITS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(graph, a, b)`` of integers, each ``node`` with the least of its ``component``.
@@ -20,7 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked by a new edge, and that far smaller graph is solved in the same way. It shrinks fastest
     if nodes that are close in the graph have close numbers.
     """
-    batches = edges.select("graph", "a", "b").hint("rebalance", "graph")
+    stretch = F.shiftright(F.least("a", "b"), _STRETCH_BITS).alias("stretch")
+    batches = (
+        edges.select("graph", "a", "b", stretch).hint("rebalance", "graph", "stretch").drop("stretch")
+    )
     found = store(
         batches.sortWithinPartitions("graph", F.least("a", "b")).mapInArrow(
             _solve_batches, "graph long, node long, component long"
@@ -51,14 +57,17 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         graph, a, b = (column.to_numpy() for column in batch.columns)
         ends = np.column_stack([np.tile(graph, 2), np.concatenate([a, b])])
         nodes, index = np.unique(ends, axis=0, return_inverse=True)
-        root = _least_reachable(len(nodes), *index.reshape(2, -1))
+        root = least_reachable(len(nodes), *index.reshape(2, -1))
         yield pa.record_batch(
             {"graph": nodes[:, 0], "node": nodes[:, 1], "component": nodes[root, 1]}
         )
 
 
-def _least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hook the higher root of every edge to the lower, flatten the trees, and repeat."""
+def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes from 0 to below ``size``, the least that the edges connect each one to.
+
+    Hooks the higher root of every edge to the lower, flattens the trees, and repeats.
+    """
     root = np.arange(size)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
