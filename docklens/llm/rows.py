@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from docklens.sources.files import OwnFolder
 from docklens.sources.scratch import workspace
 
 DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, variant: long>"
+ARROW_DOCUMENT_KEY = pa.struct({"unnumbered": "bool", "doc_id": "int64", "variant": "int64"})
 
 # At most this many keys are broadcast, so no shuffled key has more than 1/2000 of the rows.
 HEAVY_KEYS = 2_000
@@ -31,13 +33,16 @@ def document_key(*content: str) -> Column:
     ).alias("doc")
 
 
+def whole_row(rows: DataFrame, without: str | None = None) -> Column:
+    """All columns as one struct ``row``, where their names cannot clash with working columns."""
+    quoted = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name != without]
+    return F.struct(*quoted).alias("row")
+
+
 def pick_documents(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
     """For every ``doc`` in ``wanted``, one row of ``docs`` with that key, in all its columns."""
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
-    others = [column for name, column in zip(docs.columns, columns) if name != "text"]
-    keyed = docs.select(
-        key, F.struct(*columns).alias("row"), F.to_json(F.struct(*others)).alias("tie_break")
-    )
+    tie_break = F.to_json(whole_row(docs, without="text"))
+    keyed = docs.select(key, whole_row(docs), tie_break.alias("tie_break"))
     turn = F.row_number().over(Window.partitionBy("doc").orderBy("tie_break"))
     distinct = keyed.withColumn("turn", turn).where(F.col("turn") == 1)
     return distinct.join(wanted.select("doc"), "doc").select("row.*")
@@ -72,15 +77,15 @@ def lookup(
     )
 
 
-def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
-    """One ``(doc_id, label)`` per document whose labels of 0 or 1 all agree."""
+def with_label(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The rows whose ``doc_id`` has labels of 0 or 1 that all agree, with that ``label``."""
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
         F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)
     )
     ranges = usable.groupBy("doc_id").agg(
         F.min("label").alias("label"), F.max("label").alias("highest")
     )
-    return ranges.where(F.col("label") == F.col("highest")).drop("highest")
+    return rows.join(ranges.where(F.col("label") == F.col("highest")).drop("highest"), "doc_id")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

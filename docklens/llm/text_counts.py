@@ -41,6 +41,17 @@ COUNTS = [
     "n_repeat_words",
     "n_echo_words",
 ]
+# The shares of a text that mark it as poor when they are large: a count, and what it is part of.
+SHARES = {
+    "capitals": ("n_capitals", "word_chars"),
+    "digits": ("n_digits", "word_chars"),
+    "symbols": ("n_symbols", "word_chars"),
+    "exclamations": ("n_exclamations", "word_chars"),
+    "punctuation": ("n_other_chars", "word_chars"),
+    "duplicate_lines": ("n_dup_lines", "n_lines"),
+    "repeated_runs": ("n_repeat_words", "n_words"),
+    "echoes": ("n_echo_words", "n_words"),
+}
 _BATCH_BYTES = 256 << 10
 
 
@@ -58,6 +69,12 @@ def text_counts(text: Column) -> Column:
     return counting(text.cast("string"))
 
 
+def share(counts: Column, name: str) -> Column:
+    """One of the ``SHARES``, from 0 to 1. It is 0 for a text without words."""
+    part, whole = SHARES[name]
+    return counts[part] / F.greatest(counts[whole], F.lit(1))
+
+
 def _count_texts(texts: pa.Array) -> pa.Array:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     parts = [_count(Words(texts[low:high])) for low, high in portions(sizes, _BATCH_BYTES)]
