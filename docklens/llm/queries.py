@@ -4,20 +4,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.llm.exact_dedup import exact_duplicates
+from docklens.llm.jaccard_join import near_duplicates
+from docklens.llm.mixing import mix_sources
+from docklens.llm.packing import pack_pieces
+from docklens.llm.quality_classifier import classify_quality
+from docklens.llm.quality_rules import apply_quality_rules
+from docklens.llm.shingles import Similarity
 from docklens.llm.substring_dedup import remove_repeated_passages
+from docklens.llm.token_attribution import attribute_tokens, lead_and_paragraphs
+from docklens.llm.tokens import token_pieces, tokenizer_path
+from docklens.llm.url_filter import ALLOW, BLOCK, declared_links, judge_urls
+from docklens.llm.warc import read_archives, resolve_revisits, write_archives
+from docklens.operators.frames import literal_rows
+from docklens.sources.scratch import workspace
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
+# The crawl's policy: host, start of the path, and verdict.
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    return literal_rows(spark, URL_RULES, "host: string, path: string, verdict: string")
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and list what the archives hold when they are read back."""
+    with workspace(spark, "warc") as work:
+        path = (work / "archives").path
+        write_archives(read_table(spark, folder, "pages"), path)
+        return resolve_revisits(read_archives(spark, path)).drop("archive", "offset")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page, by the policy and by the aliases that the pages declare."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages, url_rules(spark), declared_links(pages))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share nine tenths of their runs of three words."""
+    return near_duplicates(read_table(spark, folder, "documents"), Similarity(3, 90))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its equal texts."""
     return exact_duplicates(read_table(spark, folder, "documents")).drop("identity", "doc")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be labelled as good."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return classify_quality(docs, labels)
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeats of 35 words, and a digest of what is left."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), min_words=35)
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of these documents lies in the training sequences, with its checksum."""
+    vocabulary = tokenizer_path("word_bpe_49k.json")
+    pieces = token_pieces(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``packing_layout`` of all documents."""
+    return packing_layout(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The draws of a mixture as large as the corpus, in which the sources are nearly even."""
+    return mix_sources(read_table(spark, folder, "documents")).drop("doc")
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and its verdict by rules that are calibrated for its language."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return apply_quality_rules(docs, labels).select(
+        "doc_id", *counts, "base_failed", "kept", broken, "stratum", "leniency", "risk_bound"
+    )
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of each document's first sentence, and of each of its paragraphs."""
+    docs = read_table(spark, folder, "documents")
+    return attribute_tokens(docs, lead_and_paragraphs, tokenizer_path("byte_bpe_50k.tiktoken"))
