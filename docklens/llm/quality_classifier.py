@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklens.llm.rows import whole_row, with_label
-from docklens.llm.text_counts import SHARES, share, text_counts
+from docklens.llm.text_counts import SHARES, text_counts
 from docklens.sources.scratch import store
 
 THRESHOLD = 0.3
@@ -22,16 +22,16 @@ FOLDS = 5
 
 # Keeps a covariance invertible where a class has one member, or a statistic never varies.
 _LEAST_VARIANCE = 1e-4
+# A text counts as if this much plain prose followed, so a few words cannot give extreme shares.
+_PLAIN_PADDING = {"n_words": 25, "word_chars": 125, "n_lines": 5}
+_WIDTH = 2 + len(SHARES)
 
 
 def statistics(counts: Column) -> Column:
     """Logarithms of sizes and square roots of shares, which are nearer to Gaussian than counts."""
-    word_length = counts["word_chars"] / F.greatest(counts["n_words"], F.lit(1))
-    shares = [F.sqrt(share(counts, name)) for name in SHARES]
-    return F.array(F.log1p(counts["n_words"]), F.log1p(word_length), *shares)
-
-
-_WIDTH = 2 + len(SHARES)
+    sizes = {name: counts[name] + padding for name, padding in _PLAIN_PADDING.items()}
+    shares = [F.sqrt(counts[part] / sizes[whole]) for part, whole in SHARES.values()]
+    return F.array(F.log(sizes["n_words"]), F.log(sizes["word_chars"] / sizes["n_words"]), *shares)
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class Discriminant:
 
 
 def fit_discriminant(
-    examples: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1
+    examples: DataFrame, pooling: float = 0.8, shrinkage: float = 0.1
 ) -> Discriminant:
     """Fit to rows of ``statistics`` and ``label``.
 
