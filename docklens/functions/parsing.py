@@ -15,13 +15,14 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-# A member name that no text can know, and so none can imitate.
-_END = f"end_{uuid4().hex}"
+# Member names that no text can know, and so none can imitate.
+_VALUES, _END = (f"member_{uuid4().hex}" for _ in range(2))
 
 # Rules out times that lie, or by their zone could lie, outside the years 1 to 9999 in UTC.
 _IN_CALENDAR = r"^(?!0000|0001-01-01.*\+(?!00:?00)|9999-12-31.*-)"
 _DATE_AND_TIME = _IN_CALENDAR + r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_BASIC_FORMAT = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})"
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -29,17 +30,18 @@ def parse_document(text: Column, members: StructType) -> Column:
     """Parse text that should be exactly one JSON object. Unpack it with ``sole_object``.
 
     Spark's parser stops after the first value and ignores what follows it. So the text is parsed
-    inside an array, and only counts if the parser also gets to a member that comes after that.
+    inside an array, and only counts if a closing element follows it there. A text that ends the
+    array early cannot open it again, as it does not know its name.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
-    wrapper = schema(values=ArrayType(members), fault=TEXT, **{_END: FLAG})
-    return F.from_json(wrapped, wrapper, STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    elements = ArrayType(StructType([*members, *schema(**{_END: FLAG})]))
+    return F.from_json(wrapped, schema(**{_VALUES: elements}, fault=TEXT), STRICT_JSON)
 
 
 def sole_object(document: Column) -> Column:
     """The object of a parsed document. Null if it was anything else, or a member is mistyped."""
-    values = document["values"]
-    is_sound = document[_END] & document["fault"].isNull() & (F.size(values) == 1)
+    values = document[_VALUES]
+    is_sound = (F.size(values) == 2) & F.get(values, 1)[_END] & document["fault"].isNull()
     return F.when(is_sound, F.get(values, 0))
 
 
@@ -49,12 +51,14 @@ def iso_instant(name: str) -> Column:
 
     A plain cast would also take ``2025``, and would read ``10:00:00`` as today.
     """
-    text = F.col(name)
-    return (
-        F.when(text.rlike(_DATE_AND_TIME + _ZONE + r"\z"), text)
-        .when(text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z")))
-        .try_cast("timestamp")
-    )
+
+    def with_zone(text: Column) -> Column:
+        return F.when(text.rlike(_DATE_AND_TIME + _ZONE + r"\z"), text).when(
+            text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z"))
+        )
+
+    extended = F.regexp_replace(F.translate(name, ",", "."), _BASIC_FORMAT, "$1-$2-$3T$4:$5:$6")
+    return F.coalesce(with_zone(F.col(name)), with_zone(extended)).try_cast("timestamp")
 
 
 def lenient_count(text: Column) -> Column:

@@ -19,6 +19,8 @@ FEED_COUNTS = {
 FEED_YES = "OUI"
 PAGE_SIZE = 100
 
+_QUOTED_OBJECT = r'[\[,]\s*" *[{\\]'
+
 # Counts and flags are read as text, because the feed does not keep to one type for them.
 _RECORD = schema(
     **dict.fromkeys(["stationcode", "name", "duedate", *FEED_COUNTS.values(), *FLAGS], TEXT),
@@ -27,12 +29,19 @@ _RECORD = schema(
 
 
 def with_results(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``results``, its records as JSON texts; null for an unreadable page."""
+    """Replace ``body`` by ``results``, its records as JSON texts; null for an unreadable page.
+
+    A JSON string that spells a record would look like one, so it is made null. Only a page that
+    may hold such a string is parsed a second time, to learn which elements are strings.
+    """
     document = parse_document(F.col("body"), schema(results=TEXTS))
+    texts = sole_object(F.col("document"))["results"]
+    # Of all JSON values, only a string can be cast to bytes.
+    strings = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<binary>")
+    unquoted = F.zip_with(texts, strings, lambda text, string: F.when(string.isNull(), text))
+    results = F.coalesce(F.when(F.col("body").rlike(_QUOTED_OBJECT), unquoted), texts)
     parsed = with_column_once(pages, "document", document)
-    return parsed.withColumn("results", sole_object(F.col("document"))["results"]).drop(
-        "body", "document"
-    )
+    return parsed.withColumn("results", results).drop("body", "document")
 
 
 def record_code(record: Column) -> Column:

@@ -20,8 +20,9 @@ MAX_CODE_LENGTH = 10
 MAX_NAME_LENGTH = 200
 OCCUPANCY_LIMIT = 10
 
-# Far more than the records of one page, which share an offset.
-_MESSAGES_PER_OFFSET = 100_000
+# Room in an arrival number for the records of one page, which share an offset, and for partitions.
+_MESSAGES_PER_OFFSET = 4_096
+_PARTITIONS = 4_096
 
 
 def _reject_reason(is_malformed: Column, lacks_time: Column, has_bad_time: Column) -> Column:
@@ -83,7 +84,8 @@ def as_readings(messages: DataFrame) -> DataFrame:
 
     A message that a load would reject loses its code, so that every monitor rejects it too.
     """
-    arrival_no = F.col("msg_offset") * _MESSAGES_PER_OFFSET + F.col("msg_index")
+    in_partition = F.col("msg_offset") * _MESSAGES_PER_OFFSET + F.col("msg_index")
+    arrival_no = in_partition * _PARTITIONS + F.col("msg_partition")
     code = F.when(is_accepted(), F.col("station_code"))
     return (
         check_messages(messages)

@@ -1,5 +1,8 @@
 """From API pages to station fields. The damaged pages and records are made up for the tests."""
 
+import json
+
+from docklens.audits.deliveries import feed_cycles
 from docklens.ingest import feed
 from docklens.schemas import PAGES
 from tests.builders import at, frame, page, record
@@ -74,9 +77,19 @@ def test_records_without_a_code_are_skipped_and_codes_are_not_trimmed(spark):
     assert values(found, "station_code") == [" ", "1", "1"]
 
 
+def test_a_string_that_spells_a_record_is_no_record(spark):
+    spelt = json.dumps(record("quoted"))
+    for text in [spelt, f" {spelt}", f"\n{spelt}"]:
+        records = [record("1", 8.7), text, None, record("2", name=spelt)]
+        assert values(normalized(spark, *records), "station_code") == ["1", "2"]
+    audit = feed_cycles(frame(spark, [page(1, records)], PAGES))
+    assert rows(audit.select("records", "keyless_records", "stations")) == [(4, 2, 2)]
+
+
 def test_unreadable_pages_give_no_records(spark):
     good = page(0, [record("1")])["body"]
     bodies = [None, "", "<html></html>", "{}", '{"results": 3}', good[:-2], good + "x", f"[{good}]"]
+    bodies += [good + '],"x":[1', '{}],"values":[' + good]
     pages = frame(spark, [page(number, body) for number, body in enumerate(bodies)], PAGES)
     assert values(feed.with_results(pages), "results") == [None] * len(bodies)
     assert feed.page_messages(pages).isEmpty()

@@ -79,6 +79,10 @@ def test_only_a_full_date_and_time_is_an_instant(spark):
         "2025-04-06T20:40:00-0330": at(10),
         "2025-04-07T00:10:00": at(10),
         "2025-04-07T00:10:00.000001+00:00": at(10, microseconds=1),
+        "20250407T001000Z": at(10),
+        "20250407T021000,25+0200": at(10, seconds=0.25),
+        "2025-04-07T00:10:00,5Z": at(10, seconds=0.5),
+        **dict.fromkeys(["20250407", "20250407T0010Z", "2025-04-07T00:10:00,Z"]),
         **dict.fromkeys([None, "", "2025", "10:00:00", "2025-04-07", "now", "not a date"]),
         **dict.fromkeys(["2025-02-30T10:00:00Z", "2025-04-07T25:00:00Z", "2025-04-07T00:10:00Z\n"]),
     }

@@ -5,9 +5,9 @@ from datetime import datetime
 
 from docklens.ingest import messages, queries
 from docklens.ingest.validation import as_readings, check_messages, valid_readings
-from docklens.schemas import STATION_FIELDS
+from docklens.schemas import MESSAGES, STATION_FIELDS
 from docklens.sources.capture import Capture
-from tests.builders import at, batch, encode, snapshot
+from tests.builders import at, batch, encode, frame, message, snapshot
 from tests.compare import assert_rows, dicts, rows, table_rows, values
 
 GOOD = snapshot("1", at(0))
@@ -21,6 +21,9 @@ REASONS = [
     (encode(GOOD) + b" {}", "malformed"),
     (encode(GOOD) + b",null]}", "malformed"),
     (encode(GOOD) + b"]}", "malformed"),
+    (encode(GOOD) + b'],"x":[1', "malformed"),
+    (encode(GOOD) + b',{}],"x":[1', "malformed"),
+    (b'{"a":1}],"values":[' + encode(GOOD), "malformed"),
     (encode(GOOD).replace(b'"', b"'"), "malformed"),
     (encode(GOOD).replace(b"Station", b"\xe9"), "malformed"),
     (GOOD | {"station_code": 1}, "malformed"),
@@ -63,6 +66,12 @@ def test_monitors_accept_the_same_messages_as_the_load(spark):
     assert values(readings, "arrival_no") == sorted(set(values(readings, "arrival_no")))
 
 
+def test_equal_offsets_of_different_partitions_are_different_arrivals(spark):
+    sent = [message(offset, GOOD, msg_partition=part) for offset in (7, 8) for part in (0, 1, 999)]
+    arrivals = values(as_readings(frame(spark, sent, MESSAGES)), "arrival_no")
+    assert arrivals == sorted(set(arrivals))
+
+
 def test_a_malformed_message_keeps_none_of_its_fields(spark):
     payloads = [value for value, reason in REASONS if reason == "malformed"]
     decoded = messages.decode(batch(spark, payloads)).select("is_malformed", *STATION_FIELDS)
