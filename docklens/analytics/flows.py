@@ -43,22 +43,23 @@ def hourly_flows(snapshots: DataFrame) -> DataFrame:
 def bikes_in_circulation(snapshots: DataFrame) -> DataFrame:
     """Per hour, the bikes in docks, and how many more are on the road than in the day's calmest.
 
-    Each station counts by how far it is from its own mean of that day, so one that falls silent
-    does not seem to have lost all of its bikes to riders.
+    Only observed changes count: each station's from one hour with data to its next of that day. A
+    silent station thus keeps its bikes until it is heard again, and a new one brings none.
     """
-    day = day_start("hour_bucket")
-    bikes, surplus = F.col("mean_bikes"), F.col("surplus")
+    day, bikes, level = day_start("hour_bucket"), F.col("mean_bikes"), F.col("level")
+    before = F.lag(bikes).over(Window.partitionBy("station_code", day).orderBy("hour_bucket"))
     return (
         hourly_means(snapshots)
-        .withColumn("surplus", bikes - F.avg(bikes).over(Window.partitionBy("station_code", day)))
+        .withColumn("change", bikes - F.coalesce(before, bikes))
         .groupBy("hour_bucket")
         .agg(
             F.count("*").alias("stations"),
             F.sum(bikes).alias("docked_bikes"),
-            F.sum(surplus).alias("surplus"),
+            F.sum("change").alias("change"),
         )
-        .withColumn("bikes_in_use", F.max(surplus).over(Window.partitionBy(day)) - surplus)
-        .drop("surplus")
+        .withColumn("level", F.sum("change").over(Window.partitionBy(day).orderBy("hour_bucket")))
+        .withColumn("bikes_in_use", F.max(level).over(Window.partitionBy(day)) - level)
+        .drop("change", "level")
     )
 
 

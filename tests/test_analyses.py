@@ -64,6 +64,16 @@ def test_a_silent_station_does_not_put_its_bikes_on_the_road(spark):
     )
 
 
+def test_a_silent_hour_between_equal_counts_puts_no_bike_on_the_road(spark):
+    gapped = series("gapped", {0: 20, 120: 20, 180: 0})
+    constant = series("constant", dict.fromkeys([0, 60, 120, 180], 5))
+    found = flows.bikes_in_circulation(history(spark, gapped + constant))
+    assert_rows(
+        found.select("hour_bucket", "bikes_in_use"),
+        [(at(0), 0.0), (at(60), 0.0), (at(120), 0.0), (at(180), 20.0)],
+    )
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_only_a_resend_with_other_content_is_a_conflict(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(deliveries, "BROADCAST_ROWS", broadcast_rows)
