@@ -9,7 +9,6 @@ from docklens.functions import station
 from docklens.functions.clock import (
     HOUR,
     MINUTE,
-    SECOND,
     day_start,
     hour_start,
     interval_no,
@@ -145,10 +144,8 @@ def load_lag(snapshots: DataFrame, slow: timedelta = 10 * MINUTE) -> DataFrame:
     delay = micros_between("collected_at", "inserted_at")
     delays = snapshots.select(hour_start().alias("hour_bucket"), delay.alias("lag"))
     lag, rows = F.col("lag"), F.col("equal")
-    sizes = delays.groupBy("hour_bucket").agg(F.count("*").alias("size"))
-    positions = value_positions(delays, ["hour_bucket"], "lag", micros(SECOND)).join(
-        sizes, "hour_bucket"
-    )
+    positions = value_positions(delays, ["hour_bucket"], "lag")
+    sizes = positions.groupBy("hour_bucket").agg(F.sum(rows).alias("size"))
 
     def percentile(percent: int) -> Column:
         reaches = (F.col("below") + rows) * 100 >= F.col("size") * percent
@@ -160,7 +157,7 @@ def load_lag(snapshots: DataFrame, slow: timedelta = 10 * MINUTE) -> DataFrame:
         .select(hour_start().alias("hour_bucket"), F.lit(1).alias("out_of_order"))
     )
     return (
-        stack(positions, overtaken)
+        stack(positions.join(sizes, "hour_bucket"), overtaken)
         .groupBy("hour_bucket")
         .agg(
             F.sum(rows).alias("snapshots"),

@@ -86,7 +86,7 @@ def fault_scores(snapshots: DataFrame, normal_share: float = 0.9) -> DataFrame:
         scored = _score(days, names, *_moments(normal, names), scale)
 
     scores = scored.select("station_code", "day_bucket", "fault_score", "main_signal")
-    return with_ranks(scores, [], fault_rank=(-F.col("fault_score"), 0.01))
+    return with_ranks(scores, [], fault_rank=-F.col("fault_score"))
 
 
 def _moments(days: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:

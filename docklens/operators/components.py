@@ -24,9 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if nodes that are close in the graph have close numbers.
     """
     stretch = F.shiftright(F.least("a", "b"), _STRETCH_BITS).alias("stretch")
-    batches = (
-        edges.select("graph", "a", "b", stretch).hint("rebalance", "graph", "stretch").drop("stretch")
-    )
+    dealt = edges.select("graph", "a", "b", stretch).hint("rebalance", "graph", "stretch")
+    batches = dealt.drop("stretch")
     found = store(
         batches.sortWithinPartitions("graph", F.least("a", "b")).mapInArrow(
             _solve_batches, "graph long, node long, component long"

@@ -17,9 +17,10 @@ Measure = tuple[Callable[[str], Column], ColumnOrName]
 # About as many rows of one group as a single task should have to put in order.
 SLICE_ROWS = 50_000
 
-# With more rows than fit in this many slices, the slices grow. That bounds the numbers drawn.
+# With more rows than fit in this many slices, the slices grow.
 _MAX_SLICES = 50_000
-_DRAWS_PER_SLICE = 20
+_DRAWS_PER_SLICE = 100
+_MAX_DRAWS = 1_000_000
 
 
 def with_sampled_slices(
@@ -30,18 +31,36 @@ def with_sampled_slices(
     ``among`` has ``size`` rows. The cuts come from a random draw of its values, so they crowd
     together wherever its rows do. The parts vary a little, so they aim at half of ``slice_rows``.
     """
-    value, drawn = order.cast("double"), []
-    if size > slice_rows:
-        slices = min(2 * size / slice_rows, _MAX_SLICES)
-        draw = among.select(value).sample(min(slices * _DRAWS_PER_SLICE / size, 1.0), seed=0)
-        drawn = sorted(number for (number,) in draw.collect())
-        drawn = drawn[:: max(1, int(len(drawn) / slices))]
-    if not drawn:
+    value = order.cast("double")
+    cuts = _drawn_cuts(among.select(value), size, slice_rows)
+    if not cuts:
         return rows.withColumn(name, F.lit(0).cast("long"))
-    cuts = [-math.inf, *sorted(set(drawn)), math.inf]
-    numbering = Bucketizer(splits=cuts, inputCol="_value", outputCol=name)
-    numbered = numbering.transform(rows.withColumn("_value", value))
-    return numbered.withColumn(name, F.floor(name)).drop("_value")
+    numbering = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_cut_by", outputCol=name)
+    numbered = numbering.transform(rows.withColumn("_cut_by", value))
+    return numbered.withColumn(name, F.floor(name)).drop("_cut_by")
+
+
+def sampled_text_slice(text: str, among: DataFrame, size: int, slice_rows: int) -> Column:
+    """The slice number of ``with_sampled_slices`` for a text column, found by binary search."""
+    cuts = _drawn_cuts(among.select(text), size, slice_rows)
+    if not cuts:
+        return F.lit(0)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get(F.lit(cuts), passed + stride - 1) <= F.col(text)
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _drawn_cuts(values: DataFrame, size: int, slice_rows: int) -> list:
+    if size <= slice_rows:
+        return []
+    slices = min(2 * size / max(slice_rows, 1), _MAX_SLICES)
+    draw = values.sample(min(slices * _DRAWS_PER_SLICE, _MAX_DRAWS, size) / size, seed=0)
+    drawn = sorted(value for (value,) in draw.collect())
+    return sorted(set(drawn[:: max(1, int(len(drawn) / slices))]))
 
 
 def scan_before(
@@ -75,36 +94,40 @@ def scan_before(
     )
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: str, step: float) -> DataFrame:
+def value_positions(
+    rows: DataFrame, group: Sequence[str], value: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Each distinct ``value`` of a group, with the number of rows ``equal`` to it and ``below``.
 
-    Ties are counted before the shuffle, and values are sorted in slices that are ``step`` wide.
+    Ties are counted before the shuffle. The values are sorted in slices whose cuts are drawn from
+    them, so it does not matter how closely they crowd together.
     """
-    tally = rows.groupBy(*group, value).agg(F.count("*").alias("equal"))
-    slice_no = F.floor(F.col(value) / step)
-    positions = scan_before(tally, group, F.col(value), slice_no, below=(F.sum, "equal"))
-    return positions.withColumn("below", F.coalesce("below", F.lit(0)))
+    tally, measured = store_and_measure(
+        rows.groupBy(*group, value).agg(F.count("*").alias("equal")), size=F.count("*")
+    )
+    order = F.col(value)
+    sliced = with_sampled_slices(tally, "_part", order, tally, measured["size"], slice_rows)
+    positions = scan_before(sliced, group, order, F.col("_part"), below=(F.sum, "equal"))
+    return positions.withColumn("below", F.coalesce("below", F.lit(0))).drop("_part")
 
 
 def with_ranks(
-    rows: DataFrame,
-    group: Sequence[str],
-    slice_rows: int = SLICE_ROWS,
-    **orders: tuple[Column, float],
+    rows: DataFrame, group: Sequence[str], slice_rows: int = SLICE_ROWS, **orders: Column
 ) -> DataFrame:
-    """Add a rank within the group for each order: a non-null value, and the width of its slices.
+    """Add a rank within the group for each order, a number that is never null.
 
     The lowest value comes first; ties share a rank and leave a gap. The rows are counted, and a
     group is only sorted in one task if all of them together are no more than ``slice_rows``.
     """
     rows, measured = store_and_measure(rows, size=F.count("*"))
     ranked = rows
-    for name, (value, step) in orders.items():
+    for name, value in orders.items():
         if measured["size"] <= slice_rows:
             in_order = Window.partitionBy(*group).orderBy(value)
             ranked = ranked.withColumn(name, F.rank().over(in_order).cast("long"))
         else:
-            positions = value_positions(rows.withColumn("_value", value), group, "_value", step)
+            valued = rows.withColumn("_value", value)
+            positions = value_positions(valued, group, "_value", slice_rows)
             ranks = positions.select(*group, "_value", (F.col("below") + 1).alias(name))
             ranked = ranked.withColumn("_value", value).join(ranks, [*group, "_value"])
     return ranked.select(*rows.columns, *orders)

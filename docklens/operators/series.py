@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from docklens.functions import as_column
 from docklens.functions.clock import DAY, MINUTE, interval_no, micros, micros_between
 from docklens.operators.frames import stack
-from docklens.operators.keyed import newest
+from docklens.operators.keyed import broadcast_if_small, newest
 from docklens.operators.scans import SLICE_ROWS, Measure, scan_before, with_sampled_slices
 from docklens.sources.scratch import store
 
 # Snapshots further apart than this say nothing about the time between them.
 MAX_GAP = 30 * MINUTE
 
-# No station beyond the densest thousand can have a day with over a thousandth of the rows.
-_DENSEST = 1_000
-
 _SLICE = ["station_code", "slice_no"]
 
 
@@ -41,21 +38,16 @@ def with_slices(snapshots: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame
         .groupBy("station_code")
         .agg(F.max(rows).alias("busiest_day"), F.sum(rows).alias("rows"))
         .where(F.col("busiest_day") > slice_rows)
-        .orderBy(F.desc("busiest_day"))
-        .take(_DENSEST)
     )
-    if not dense:
+    stations, size = dense.agg(F.count("*"), F.sum("rows")).first()
+    if not stations:
         return snapshots.withColumn("slice_no", day_no)
-    is_dense = F.col("station_code").isin([station.station_code for station in dense])
-    sliced = with_sampled_slices(
-        snapshots,
-        "slice_no",
-        F.unix_micros("collected_at"),
-        among=snapshots.where(is_dense),
-        size=sum(station.rows for station in dense),
-        slice_rows=slice_rows,
-    )
-    return sliced.withColumn("slice_no", F.when(is_dense, F.col("slice_no")).otherwise(day_no))
+    codes = store(dense.select("station_code", F.lit(True).alias("_is_dense")))
+    marked = snapshots.join(broadcast_if_small(codes, stations), "station_code", "left")
+    time, is_dense = F.unix_micros("collected_at"), F.col("_is_dense")
+    sliced = with_sampled_slices(marked, "slice_no", time, marked.where(is_dense), size, slice_rows)
+    slice_no = F.when(is_dense, F.col("slice_no")).otherwise(day_no)
+    return sliced.select(*snapshots.columns, slice_no.alias("slice_no"))
 
 
 def with_previous(

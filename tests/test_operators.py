@@ -14,7 +14,7 @@ from docklens.operators.components import connected_components
 from docklens.operators.frames import expand_range
 from docklens.operators.proximity import pairs_within
 from docklens.operators.run_log import RunLog
-from docklens.operators.scans import with_ranks
+from docklens.operators.scans import sampled_text_slice, with_ranks
 from docklens.schemas import CYCLE_RUNS, DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, schema
 from docklens.sources.capture import Capture
 from tests.builders import at, frame
@@ -45,6 +45,15 @@ def test_slices_stay_small_if_a_station_has_a_third_of_the_rows(spark, size, mic
     assert slices.where("station_code <> '0'").count() == 999
 
 
+def test_every_one_of_many_dense_stations_is_split(spark):
+    snapshots = spark.range(1_200 * 60).select(
+        (F.col("id") % 1_200).cast("string").alias("station_code"),
+        F.timestamp_micros("id").alias("collected_at"),
+    )
+    slices = series.with_slices(snapshots, 50).groupBy("station_code", "slice_no").count()
+    assert max(values(slices, "count")) <= 50
+
+
 def test_steps(sliced, stations):
     expected = [
         (code, row["collected_at"], row["capacity"], before["collected_at"], before["capacity"])
@@ -74,8 +83,15 @@ def test_runs(sliced, stations, find_runs):
     assert_rows(find_runs(sliced, ["station_name"]).drop("slice_no"), expected)
 
 
-@pytest.mark.parametrize(("slice_rows", "step"), [(0, 0.01), (0, 3), (0, 1e9), (900, 3)])
-def test_ranks(spark, slice_rows, step):
+def test_texts_with_a_common_prefix_are_sliced_evenly_and_in_order(spark):
+    codes = spark.range(5_000).select(F.concat(F.lit("station-é"), "id").alias("code"))
+    slice_nos = values(codes.orderBy("code"), sampled_text_slice("code", codes, 5_000, 200))
+    assert slice_nos == sorted(slice_nos)
+    assert max(map(slice_nos.count, set(slice_nos))) <= 200
+
+
+@pytest.mark.parametrize("slice_rows", [0, 20, 500, 900])
+def test_ranks(spark, slice_rows):
     value = F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.hash("id") % 50 / 4)
     numbers = spark.range(900).withColumn("group", F.col("id") % 2)
     orders = {"rising": value, "falling": -value}
@@ -83,7 +99,7 @@ def test_ranks(spark, slice_rows, step):
         name: F.rank().over(Window.partitionBy("group").orderBy(order))
         for name, order in orders.items()
     }
-    found = with_ranks(numbers, ["group"], slice_rows, rising=(value, step), falling=(-value, step))
+    found = with_ranks(numbers, ["group"], slice_rows, **orders)
     assert_rows(found, numbers.withColumns(expected))
 
 
