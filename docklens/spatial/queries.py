@@ -1,10 +1,8 @@
 """The map analyses, each over the history of a capture."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from docklens.sources.capture import CAPTURED_AT, Capture
+from docklens.sources.capture import Capture
 from docklens.spatial import correlation, neighbours, overflow, places, restocking, transfers
 
 
@@ -38,8 +36,6 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.rebalancing_pairs(Capture(spark, data_dir).snapshots())
 
 
-def restocking_routes(
-    spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
-) -> DataFrame:
+def restocking_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truck routes from chronically full to chronically empty stations, ahead of each peak."""
-    return restocking.restocking_routes(Capture(spark, data_dir).snapshots(), as_of)
+    return restocking.restocking_routes(Capture(spark, data_dir).snapshots())

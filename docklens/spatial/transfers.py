@@ -1,54 +1,77 @@
 """Pairing nearly full stations with nearly empty ones, closest pairs first."""
 
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklens.functions.rounding import whole_quotient
+from docklens.operators.components import connected_components
 from docklens.operators.frames import expand_range, stack
 from docklens.operators.proximity import pairs_within
-from docklens.operators.scans import scan_before
+from docklens.operators.scans import SLICE_ROWS, sampled_text_slice, scan_before
+from docklens.session import ship_with_tasks
 from docklens.sources.scratch import store, store_and_measure
 from docklens.spatial.places import DETOUR_M, placed_stations
 
+ship_with_tasks(__name__)
+
 ROLES = ["donor", "receiver"]
 
+# The most routes and stations together that one task matches by itself.
+SWEEP_ROWS = 500_000
+
+_MATCH = ["distance_m", "donor_queue", "receiver_queue", "donor_place", "receiver_place", "pairs"]
+
 
 def rebalancing_pairs(
-    snapshots: DataFrame, radius_m: float = DETOUR_M, full_pct: int = 80, empty_pct: int = 20
+    snapshots: DataFrame,
+    radius_m: float = DETOUR_M,
+    full_pct: int = 80,
+    empty_pct: int = 20,
+    sweep_rows: int = SWEEP_ROWS,
 ) -> DataFrame:
     """The greedy matching by whole metres, donor code and receiver code, with the bikes to move.
 
     A transfer takes neither station past half its capacity. The donors of one site, and its
     receivers, form a queue in order of code, and it is the queues that are matched.
     """
-    queued = store(_queues(snapshots, full_pct, empty_pct))
+    lined_up = _queues(snapshots, full_pct, empty_pct, min(sweep_rows, SLICE_ROWS))
+    heads = store(
+        lined_up.where(F.col("place") == 0)
+        .orderBy("line.site")
+        .select("line", F.monotonically_increasing_id().alias("queue"))
+    )
+    queued = store(lined_up.join(heads, "line").select("queue", "place", "station_code", "bikes"))
 
     def sites(role: str) -> DataFrame:
-        heads = queued.where((F.col("queue.role") == role) & (F.col("place") == 0))
-        return heads.select(F.col("queue").alias(f"{role}_queue"), F.col("queue.site").alias(role))
+        own = heads.where(F.col("line.role") == role)
+        return own.select(F.col("queue").alias(f"{role}_queue"), F.col("line.site").alias(role))
 
     routes = pairs_within(*map(sites, ROLES), ("donor", "receiver"), radius_m).select(
-        "donor_queue", "receiver_queue", F.round("distance_m").cast("int").alias("distance_m")
+        "donor_queue", "receiver_queue", F.round("distance_m").cast("long").alias("distance_m")
     )
-    matches = _match_queues(queued, store(routes))
+    matches = stack(*_match_queues(queued.drop("bikes"), store(routes), sweep_rows))
 
     pairs = expand_range(matches, "step", F.lit(0), F.col("pairs") - 1)
     for role in ROLES:
         key = [f"{role}_queue", f"{role}_place"]
-        members = queued.select("queue", "place", "station_code", "bikes")
         pairs = pairs.withColumn(key[1], F.col(key[1]) + F.col("step")).join(
-            members.toDF(*key, f"{role}_code", f"{role}_bikes"), key
+            queued.toDF(*key, f"{role}_code", f"{role}_bikes"), key
         )
     return pairs.select(
         "donor_code",
         "receiver_code",
-        "distance_m",
+        F.col("distance_m").cast("int"),
         F.least("donor_bikes", "receiver_bikes").cast("int").alias("bikes_to_move"),
     )
 
 
-def _queues(snapshots: DataFrame, full_pct: int, empty_pct: int) -> DataFrame:
-    """Donors and receivers, with their ``place`` in their ``queue`` and the ``bikes`` to target."""
+def _queues(snapshots: DataFrame, full_pct: int, empty_pct: int, slice_rows: int) -> DataFrame:
+    """Donors and receivers, with their ``place`` in their ``line`` and the ``bikes`` to target."""
     bikes, capacity, code = F.col("bikes_available"), F.col("capacity"), F.col("station_code")
     role = F.when(bikes * 100 >= capacity * full_pct, "donor").when(
         bikes * 100 <= capacity * empty_pct, "receiver"
@@ -58,36 +81,70 @@ def _queues(snapshots: DataFrame, full_pct: int, empty_pct: int) -> DataFrame:
         .where(F.col("is_installed") & (capacity > 0) & role.isNotNull())
         .select(
             "station_code",
-            F.struct(role.alias("role"), "site").alias("queue"),
+            F.struct(role.alias("role"), "site").alias("line"),
             F.abs(bikes - whole_quotient(capacity, F.lit(2))).alias("bikes"),
         )
     )
-    numbered = scan_before(candidates, ["queue"], code, code.substr(1, 4), place=(F.sum, F.lit(1)))
+    slice_no = sampled_text_slice("station_code", candidates, candidates.count(), slice_rows)
+    numbered = scan_before(candidates, ["line"], code, slice_no, place=(F.sum, F.lit(1)))
     return numbered.fillna(0, "place")
 
 
-def _match_queues(queued: DataFrame, routes: DataFrame) -> DataFrame:
+def _match_queues(waiting: DataFrame, routes: DataFrame, sweep_rows: int) -> Iterator[DataFrame]:
     """Which routes the greedy order uses, from which places, and for how many ``pairs``.
 
-    A route that is the best one left for both of its queues is chosen whatever happens elsewhere,
-    so each pass takes all such routes at once.
+    Queues that no open routes connect cannot affect each other, so each component that fits a task
+    is finished there in one sweep. In a larger one, a route that is the best for both of its queues
+    is chosen whatever happens elsewhere. A pass takes all such routes, which breaks it up.
     """
-    waiting = queued.select("queue", "place", "station_code")
-    passes = []
     while True:
-        chosen, measured = store_and_measure(_mutual_best(waiting, routes), routes=F.count("*"))
-        passes.append(chosen)
-        if not measured["routes"]:
-            return stack(*passes)
-        served = (
-            stack(*passes)
-            .select(F.explode(F.array("donor_queue", "receiver_queue")).alias("queue"), "pairs")
-            .groupBy("queue")
-            .agg(F.sum("pairs").alias("served"))
+        ends = [F.col("donor_queue").alias("a"), F.col("receiver_queue").alias("b")]
+        labels = connected_components(routes.select(F.lit(0).cast("long").alias("graph"), *ends))
+        both = stack(routes.withColumn("queue", F.col("donor_queue")), waiting).join(
+            labels.select(F.col("node").alias("queue"), "component"), "queue"
+        )
+        sizes = both.groupBy("component").agg((F.count("*") <= sweep_rows).alias("fits"))
+        both, measured = store_and_measure(
+            both.join(sizes, "component"), left=F.count_if(~F.col("fits"))
         )
-        waiting = queued.join(served, "queue", "left").where(
-            F.col("place") >= F.coalesce("served", F.lit(0))
+        columns = ", ".join(f"{name} long" for name in _MATCH)
+        yield both.where("fits").groupBy("component").applyInArrow(_sweep, columns)
+        if not measured["left"]:
+            return
+
+        large = both.where(~F.col("fits"))
+        waiting, routes = (large.select(rows.columns).dropna() for rows in (waiting, routes))
+        chosen = store(_mutual_best(waiting, routes))
+        yield chosen
+        places = F.create_map("donor_queue", "donor_place", "receiver_queue", "receiver_place")
+        served = chosen.select(F.explode(places).alias("queue", "first"), "pairs").select(
+            "queue", (F.col("first") + F.col("pairs")).alias("served")
         )
+        still_waits = F.col("place") >= F.coalesce("served", F.lit(0))
+        waiting = store(waiting.join(served, "queue", "left").where(still_waits).drop("served"))
+        for end in ["donor_queue", "receiver_queue"]:
+            routes = routes.join(waiting.select(F.col("queue").alias(end)), end, "left_semi")
+        routes = store(routes)
+
+
+def _sweep(component: pa.Table) -> pa.Table:
+    """Match one component greedily. A route's rank only ever worsens, so it is renewed lazily."""
+    stations = component.select(["queue", "station_code", "place"]).drop_null()
+    queues = defaultdict(list)
+    for queue, *station in zip(*stations.sort_by([("place", "descending")]).to_pydict().values()):
+        queues[queue].append(station)
+    routes = component.select(_MATCH[:3]).drop_null().to_pydict().values()
+    heap = sorted((distance, (), donors, receivers) for distance, donors, receivers in zip(*routes))
+    matches = []
+    while heap:
+        distance, ranked_as, *ends = heapq.heappop(heap)
+        if all(queues[end] for end in ends):
+            codes = tuple(queues[end][-1][0] for end in ends)
+            if codes == ranked_as:
+                places = [queues[end].pop()[1] for end in ends]
+                matches.append(dict(zip(_MATCH, [distance, *ends, *places, 1])))
+            heapq.heappush(heap, (distance, codes, *ends))
+    return pa.Table.from_pylist(matches, pa.schema(dict.fromkeys(_MATCH, pa.int64())))
 
 
 def _mutual_best(waiting: DataFrame, routes: DataFrame) -> DataFrame:

@@ -54,6 +54,18 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def counting_inputs(monkeypatch, module, name: str) -> list[int]:
+    """A list that gains the number of rows passed to a function, each time that it is called."""
+    sizes, function = [], getattr(module, name)
+
+    def counted(given: DataFrame, *others):
+        sizes.append(given.count())
+        return function(given, *others)
+
+    monkeypatch.setattr(module, name, counted)
+    return sizes
+
+
 def _sort_key(row: Sequence) -> list:
     rounded = [round(value, 5) if isinstance(value, float) else value for value in row]
     return [(value is not None, value) for value in rounded]

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from docklens.sources.capture import CAPTURED_AT, Capture
+from docklens.sources.capture import Capture
 from docklens.spatial import neighbours, overflow, restocking, transfers
 from tests.builders import at, history, snapshot, stored, write_capture
-from tests.compare import assert_matches_spec, assert_rows, dicts, rows, table_rows
+from tests.compare import assert_matches_spec, assert_rows, counting_inputs, dicts, rows, table_rows
 from tests.plain import by_station, grouped, metres, placed
 
 
@@ -47,8 +47,8 @@ def test_overflow_pressure_solves_its_equations(spark, map_dir):
     assert_rows(found, zip(places, degree, share, pressure, strict=True), tolerance=1e-4)
 
 
-def test_rebalancing_pairs_are_the_greedy_matching(spark, map_dir):
-    places = placed(table_rows(map_dir, "station_snapshots"))
+def greedy_matching(snapshots: list[dict]) -> list[tuple]:
+    places = placed(snapshots)
     working = [row for row in places.values() if row["is_installed"] and row["capacity"]]
     donors = [row for row in working if row["bikes_available"] * 5 >= row["capacity"] * 4]
     receivers = [row for row in working if row["bikes_available"] * 5 <= row["capacity"]]
@@ -66,11 +66,30 @@ def test_rebalancing_pairs_are_the_greedy_matching(spark, map_dir):
         if taken.isdisjoint(pair):
             taken.update(pair)
             expected.append((*pair, distance, min(off_target[code] for code in pair)))
-
     assert expected
+    return expected
+
+
+def test_rebalancing_pairs_are_the_greedy_matching(spark, map_dir):
+    expected = greedy_matching(table_rows(map_dir, "station_snapshots"))
     assert_rows(transfers.rebalancing_pairs(Capture(spark, map_dir).snapshots()), expected)
 
 
+def test_a_component_too_large_for_a_task_gets_the_same_pairs(spark, crowded_dir, monkeypatch):
+    passes = counting_inputs(monkeypatch, transfers, "_mutual_best")
+    found = transfers.rebalancing_pairs(Capture(spark, crowded_dir).snapshots(), sweep_rows=100)
+    assert_rows(found, greedy_matching(table_rows(crowded_dir, "station_snapshots")))
+    assert passes
+
+
+def test_a_long_chain_of_ever_wider_gaps_takes_a_single_pass(spark, monkeypatch):
+    passes = counting_inputs(monkeypatch, transfers, "connected_components")
+    north = np.cumsum(np.linspace(0.001, 0.008, 2_000))
+    chain = [snapshot(f"{n:04}", at(0), n % 2 * 20, latitude=north[n]) for n in range(2_000)]
+    assert_rows(transfers.rebalancing_pairs(history(spark, chain)), greedy_matching(chain))
+    assert len(passes) == 1
+
+
 def test_stations_that_share_a_spot_are_neighbours_like_any_others(spark, crowded_dir):
     snapshots = Capture(spark, crowded_dir).snapshots()
     nearest = neighbours.nearest_available(snapshots)
@@ -85,7 +104,7 @@ def test_a_truck_goes_from_the_full_station_to_the_empty_one(spark):
         for code, (bikes, latitude) in stations.items()
         for day in range(3)
     ]
-    routes = restocking.restocking_routes(history(spark, snapshots), at(days=3))
+    routes = restocking.restocking_routes(history(spark, snapshots))
     assert_rows(
         routes.select("peak", "station_code", "stop_no", "action", "bikes_moved", "load_after"),
         [
@@ -96,10 +115,45 @@ def test_a_truck_goes_from_the_full_station_to_the_empty_one(spark):
     )
 
 
+def mornings(spark, stations: dict[str, tuple[int, float, float]]):
+    """Three weekday mornings long ago, with each station's bikes, latitude and longitude."""
+    snapshots = [
+        snapshot(code, at(days=day - 70, hours=7), bikes, latitude=latitude, longitude=longitude)
+        for code, (bikes, latitude, longitude) in stations.items()
+        for day in range(3)
+    ]
+    return history(spark, snapshots)
+
+
+def test_stations_on_both_sides_of_a_border_serve_each_other(spark):
+    near = {"full": (20, 44.0499, 1.01), "empty": (0, 44.0501, 1.01)}
+    further = {"left over": (20, 44.04, 3.01), "waiting": (0, 44.06, 3.01)}
+    routes = restocking.restocking_routes(mornings(spark, near | further))
+    assert_rows(
+        routes.selectExpr("station_code", "bikes_moved", "round(leg_m)"),
+        [("full", 10, 0.0), ("empty", 10, 22.0), ("left over", 10, 0.0), ("waiting", 10, 2224.0)],
+    )
+
+
+@pytest.mark.parametrize("size", [396, 416])
+def test_a_crowded_cell_is_divided_without_parting_neighbours(spark, size):
+    dice = random.Random(1)
+    stations = {
+        str(n): (0, dice.uniform(44, 44.05), dice.uniform(1, 1.05)) for n in range(size - 6)
+    }
+    for n, place in enumerate([(44.01, 1.01), (44.02495, 1.04), (44.04, 1.02)]):
+        stations |= {f"full {n}": (20, *place), f"next {n}": (0, place[0] + 0.0001, place[1])}
+    routes = restocking.restocking_routes(mornings(spark, stations))
+    deliveries = routes.where("action = 'drop_off'").selectExpr("station_code", "round(leg_m)")
+    assert_rows(deliveries, [(f"next {n}", 11.0) for n in range(3)])
+    assert routes.count() == size
+    assert max(count for _, count in rows(routes.groupBy("district").count())) <= 400
+
+
 def test_every_route_can_be_driven(spark, sample_dir):
     truck = restocking.Truck(capacity=12, stops_per_route=3)
     snapshots = Capture(spark, sample_dir).snapshots()
-    plan = restocking.restocking_routes(snapshots, CAPTURED_AT, truck=truck)
+    plan = restocking.restocking_routes(snapshots, truck)
     stops = dicts(plan.where("route_no IS NOT NULL").orderBy("stop_no"))
     assert stops
     for route in grouped(stops, lambda s: (s["peak"], s["district"], s["route_no"])).values():
