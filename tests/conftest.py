@@ -30,16 +30,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_capture(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A capture of fifty stations over a month."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_capture("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Ten times the stations, for events too rare to measure on the sample."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_capture("sf0.1")
 
 
 @pytest.fixture(scope="session")
