@@ -117,7 +117,9 @@ def _joined(
     texts = store(
         described.where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.min("doc").alias("first"), F.count("*").alias("copies")),
+        .agg(
+            F.min("node").alias("node"), F.min("doc").alias("first"), F.count("*").alias("copies")
+        ),
         work,
     )
     carriers = described.where(F.col("load").isNotNull())

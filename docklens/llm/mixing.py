@@ -149,7 +149,7 @@ def _budgets(sources: DataFrame, total: int, recipe: Recipe) -> tuple[float, Dat
 def _bisect(sources: DataFrame, total: int, budget: int, recipe: Recipe) -> tuple[float, float]:
     """The least exponent that exceeds neither entropy nor repetition, and its weights' divisor."""
     if budget > recipe.max_epochs * total:
-        raise ValueError(f"{budget} tokens cannot be drawn in {recipe.max_epochs} epochs of {total}")
+        raise ValueError(f"{budget} tokens cannot be drawn in {recipe.max_epochs} epochs")
     low, high, points = 0.0, 1.0, 1 << _HALVINGS_PER_PASS
     target = recipe.entropy_bits
     for _ in range(_PASSES):

@@ -23,7 +23,7 @@ from docklens.operators.scans import SLICE_ROWS, scan_before
 from docklens.sources.scratch import store
 
 _BROADCAST_SLOTS = 500_000
-_SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "abreast", "first_sequence", "first_offset"]
+_SLOT = ["slot_length", "first_rank", "end_rank", "abreast", "first_sequence", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -50,8 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         counts[size] = count
 
     spark = pieces.sparkSession
-    places = np.array(list(_slots(plan_sequences(counts))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
-    slots = spark.createDataFrame(pa.table(list(places.T), _SLOT_COLUMNS))
+    places = np.array(list(_slots(plan_sequences(counts))), np.int64).reshape(-1, len(_SLOT))
+    slots = spark.createDataFrame(pa.table(list(places.T), _SLOT))
     if len(places) <= _BROADCAST_SLOTS:
         slots = F.broadcast(slots)
 
@@ -60,9 +60,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slices = max(shuffle_partitions(spark), int(counts.max()) // SLICE_ROWS)
     ranked = scan_before(keyed, ["size"], turn, F.pmod(turn, F.lit(slices)), rank=(F.sum, F.lit(1)))
     rank, size = F.coalesce("rank", F.lit(0)), F.col("size")
-    fills = (size == F.col("slot_length")) & rank.between(F.col("first_rank"), F.col("end_rank") - 1)
+    is_due = rank.between(F.col("first_rank"), F.col("end_rank") - 1)
     return (
-        ranked.join(slots, fills, "left")
+        ranked.join(slots, (size == F.col("slot_length")) & is_due, "left")
         .withColumn("place", rank - F.col("first_rank"))
         .select(
             "row.*",
@@ -73,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence with its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence with its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.where(F.col("sequence_id").isNotNull())

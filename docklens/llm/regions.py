@@ -106,7 +106,7 @@ class RegionJoin:
             )
             balls = judged.where(~F.col("divides"))
             leaves.append(self._tiles(balls))
-            edges.append(balls.select(F.col("centre").alias("a"), F.col("node").alias("b")).dropna())
+            edges.append(balls.select("centre", "node").dropna().toDF("a", "b"))
             if not measured["divided"]:
                 break
             members = (
@@ -123,8 +123,9 @@ class RegionJoin:
     def _placed(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Place large regions part by part, each part with a copy of its region's pivots."""
         draw, parts = F.xxhash64("node", "region"), self._parts(F.col("total"))
+        turn = F.row_number().over(Window.partitionBy("region").orderBy(draw))
         pivots = (
-            members.withColumn("turn", F.row_number().over(Window.partitionBy("region").orderBy(draw)))
+            members.withColumn("turn", turn)
             .where(F.col("turn") <= PIVOTS)
             .select("region", "node", "load", F.sequence(F.lit(0), parts - 1).alias("parts"))
         )
@@ -144,13 +145,14 @@ class RegionJoin:
         is_member = part["is_member"].to_numpy()
         sets = ShingleSets(part["text"], self.similarity)
         found = place(sets, np.flatnonzero(is_member), np.flatnonzero(~is_member))
+        cells = found.cells.nonzero()[1].astype(np.int32)
         bounds = offsets_of(found.cells.sum(axis=1)).astype(np.int32)
         centre = np.full(len(found.cells), part["node"][found.centre].as_py())
         members = part.select(["region", "node", "load"]).filter(is_member)
         return pa.table(
             {
                 **dict(zip(members.column_names, members.columns)),
-                "cells": pa.ListArray.from_arrays(bounds, found.cells.nonzero()[1].astype(np.int32)),
+                "cells": pa.ListArray.from_arrays(bounds, cells),
                 "centre": pa.array(centre, mask=~found.in_core | self.every_link),
                 "in_window": found.in_window,
             }
@@ -180,8 +182,8 @@ class RegionJoin:
 
     def _tiles(self, balls: DataFrame) -> DataFrame:
         """A region for each two blocks that must meet. Those of the rest are numbered first."""
-        rest, core, in_core = F.col("rest_blocks"), F.col("core_blocks"), F.col("centre").isNotNull()
-        draw = F.xxhash64("node")
+        rest, core = F.col("rest_blocks"), F.col("core_blocks")
+        in_core, draw = F.col("centre").isNotNull(), F.xxhash64("node")
         block = F.when(in_core, rest + F.pmod(draw, core)).otherwise(F.pmod(draw, rest))
         partners = F.when(~in_core & F.col("in_window"), rest + core).otherwise(rest)
         tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))

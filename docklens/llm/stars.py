@@ -28,7 +28,8 @@ def star_components(edges: DataFrame) -> DataFrame:
                 return store(nodes.select("node", F.col("least").alias("component")))
 
             # Large star: every node hands its higher neighbours to its least one.
-            handed = lookup(edges, nodes.withColumnRenamed("node", "low"), ["low"], "degree", "high")
+            least = nodes.withColumnRenamed("node", "low")
+            handed = lookup(edges, least, ["low"], "degree", "high")
             edges = store(handed.select("high", F.col("least").alias("low")), work)
             # Small star: every node hands its lower neighbours, and itself, to its least one.
             least = _least_neighbours(edges, "high")

@@ -167,7 +167,11 @@ def _attribute(
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join sections to the tokens that they overlap: how many each gets, and how many it shares."""
     first = np.searchsorted(token_ends, starts, "right")

@@ -53,7 +53,7 @@ def judge_urls(
     with stepwise(pages.sparkSession, "urls"):
         url = F.col("url").cast("string")
         ruled = store(rulebook.apply(pages.select("page_id", address(url).alias("address"))))
-        ends = links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b"))
+        ends = links.select(address(F.col("source")), address(F.col("target"))).toDF("a", "b")
         aliases = store(rulebook.apply(star_components(ends).withColumnRenamed("node", "address")))
 
         is_blocked = F.col("verdict") == BLOCK

@@ -37,7 +37,9 @@ ARCHIVE_BYTES = 16 << 20
 MAX_RECORD_BYTES = 1 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
     {

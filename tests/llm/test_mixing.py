@@ -28,7 +28,7 @@ def test_weights_reach_the_entropy_and_blocks_spend_the_budgets(docs):
     for source, supply in SUPPLY.items():
         own = [row for row in found if row.source == source]
         assert len(own) == round(weights[source] * 10_000) // 10
-        assert [round(row.progress * row.budget) for row in own] == list(range(0, 10 * len(own), 10))
+        assert [round(row.progress * row.budget) / 10 for row in own] == list(range(len(own)))
         assert [row.epoch for row in own] == [10 * turn // supply for turn in range(len(own))]
         assert len({(row.epoch, row.doc_id) for row in own}) == len(own)
 

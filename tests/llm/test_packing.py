@@ -11,7 +11,11 @@ from docklens.llm.packing import assemble_sequences, pack_pieces, plan_sequences
 from docklens.llm.tokens import Encoder, read_vocabulary, token_pieces, tokenizer_path
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-AWKWARD_TEXTS = ["<|endoftext|> a<|endoftext|>b", "\x01 a\x01 \x01\x01", "e \u0301 e\u0301 ΟΔΟΣ İ\x85x"]
+AWKWARD_TEXTS = [
+    "<|endoftext|> a<|endoftext|>b",
+    "\x01 a\x01 \x01\x01",
+    "e \u0301 e\u0301 ΟΔΟΣ İ\x85x",
+]
 
 
 def planned(lengths, capacity: int):
@@ -48,7 +52,11 @@ def test_a_plan_places_every_piece_once_within_the_capacity(capacity, draws):
 
 @pytest.mark.parametrize(
     "lengths, capacity, least",
-    [([3, 3, 2, 2, 2, 2], 7, 2), ([51, 27, 27, 26, 23, 23, 23] * 6, 100, 12), ([1] * 1000, 100, 10)],
+    [
+        ([3, 3, 2, 2, 2, 2], 7, 2),
+        ([51, 27, 27, 26, 23, 23, 23] * 6, 100, 12),
+        ([1] * 1000, 100, 10),
+    ],
 )
 def test_complements_reach_the_optimum_where_best_fit_alone_may_not(lengths, capacity, least):
     assert sum(pattern.sequences for pattern in planned(lengths, capacity)) == least

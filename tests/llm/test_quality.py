@@ -116,8 +116,8 @@ def test_each_stratum_gets_the_leniency_that_its_good_documents_need(spark):
 @pytest.mark.parametrize("events, trials", [(0, 59), (3, 100), (40, 900)])
 def test_the_bound_leaves_exactly_the_allowed_binomial_tail(events, trials):
     rate = binomial_upper_bound(events, trials, 0.01)
-    tail = sum(math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(events + 1))
-    assert tail == pytest.approx(0.01)
+    tail = [math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(events + 1)]
+    assert sum(tail) == pytest.approx(0.01)
 
 
 def test_an_empty_table_gives_no_verdicts(spark):

@@ -29,7 +29,8 @@ def token_by_token(rows, rule: str) -> Counter:
             claims = []
             for number, (_, low, high) in enumerate(sections or []):
                 if None not in (low, high) and (low := max(low, start)) < (high := min(high, end)):
-                    claims.append(({"majority": low - high, "first": low, "last": -high}[rule], number))
+                    weakness = {"majority": low - high, "first": low, "last": -high}
+                    claims.append((weakness[rule], number))
             won[min(claims)[1] if claims else None] += 1
             shared.update(number for _, number in claims if len(claims) > 1)
         for number in [*range(len(sections or [])), *[None] * bool(won[None] or not sections)]:
@@ -42,8 +43,8 @@ def test_overlapping_reversed_and_missing_sections_agree_with_brute_force(spark,
     draw = random.Random(rule)
     bounds = [None, -5, 900, *range(70)]
     rows = [
-        (n, f"😀字 {prose(n, 9)} <|endoftext|>", [("a", *draw.sample(bounds, 2)) for _ in range(n % 9)])
-        for n in range(90)
+        (n, text, [("a", *draw.sample(bounds, 2)) for _ in range(n % 9)])
+        for n, text in enumerate(f"😀字 {prose(seed, 9)} <|endoftext|>" for seed in range(90))
     ] + [(None, None, None), (1, "text", None), (2, None, [("a", 0, 4)])]
     found = counted(documents(spark, rows, WITH_SECTIONS), F.col("parts"), rule)
     assert bag(found, *COLUMNS) == token_by_token(rows, rule)
@@ -61,7 +62,8 @@ def test_lead_and_paragraphs_cover_every_token_of_odd_rows(spark):
 
 
 def test_a_word_across_two_fields_is_counted_once(spark):
-    rows = documents(spark, [(1, "under", None, "standing")], "doc_id long, a string, b string, c string")
+    columns = "doc_id long, a string, b string, c string"
+    rows = documents(spark, [(1, "under", None, "standing")], columns)
     found = counted(join_fields(rows, ["a", "b", "c"], ""), F.col("sections"))
     assert bag(found, "name", "start", "end") == Counter([("a", 0, 5), ("b", 5, 5), ("c", 5, 13)])
     assert found.agg(F.sum("n_tokens") == F.max("doc_tokens")).first()[0]

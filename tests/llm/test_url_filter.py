@@ -21,6 +21,7 @@ def judged(spark, pages, links=(), rules=URL_RULES, **options):
 
 @pytest.mark.parametrize("broadcast_rule_bytes", [1 << 20, 0])
 def test_the_longest_fitting_rule_decides_odd_urls(spark, broadcast_rule_bytes):
+    allowed = ("www.example.com/en/", "allow")
     cases = {
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -33,7 +34,7 @@ def test_the_longest_fitting_rule_decides_odd_urls(spark, broadcast_rule_bytes):
         "HTTP://É.Example.COM/en/A?b#c": ("É.example.com", "/en/A", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
-        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", *allowed),
         "http://example.com:80/en/": ("example.com:80", "/en/", None, "allow"),
         "x\n://a.net/fr/\n://b.com/": ("a.net", "/fr/\n://b.com/", "net/fr/", "block"),
         "http://a.net/es/" + "x" * 50_000: ("a.net", "/es/" + "x" * 50_000, "net/es/", "block"),
@@ -41,7 +42,8 @@ def test_the_longest_fitting_rule_decides_odd_urls(spark, broadcast_rule_bytes):
     }
     odd_rules = [("TIE.org", None, "block"), ("tie.org", "", "allow"), (None, "/", "block")]
     pages = [(page, url) for url in cases for page in (None, 1, 1)]
-    found = judged(spark, pages, (), URL_RULES + odd_rules, broadcast_rule_bytes=broadcast_rule_bytes)
+    rules = URL_RULES + odd_rules
+    found = judged(spark, pages, (), rules, broadcast_rule_bytes=broadcast_rule_bytes)
     expected = Counter((page, *cases[url]) for page, url in pages)
     assert bag(found, "page_id", "host", "path", "rule", "verdict") == expected
 
@@ -76,12 +78,14 @@ def test_a_block_spreads_to_all_aliases_but_those_allowed_explicitly(spark):
 
 def test_declared_links_are_resolved_like_a_browser_would(spark):
     base = "https://a.test/x/y/z?q=1"
-    references = ["http://b.test/", "//c.test/p", "/top", "next?a=1", "../up", "./", "../../..", "?b"]
+    references = ["http://b.test/", "//c.test/p", "/top", "next?a=1"]
+    references += ["../up", "./", "../../..", "?b"]
     pages = [(base, f'<LINK href="{each}" rel=canonical>') for each in references]
     pages += [
         (base, """<meta http-equiv="Refresh" content="0; URL='/moved?a=1&amp;b=2'">"""),
         (base, '<!-- <link rel="canonical" href="/a"> --><link rel="icon" href="/canonical">'),
-        (base, '<script>"<link rel=canonical href=/a>"</script><meta http-equiv=refresh content=5>'),
+        (base, '<script>"<link rel=canonical href=/a>"</script>'),
+        (base, "<meta http-equiv=refresh content=5>"),
         (base, '<link rel="canonical" href="mailto:someone"><link rel="canonical" href="#top">'),
         (None, '<link rel="canonical" href="http://b.test/">'),
         (base, None),

@@ -72,7 +72,8 @@ def test_an_uncompressed_dictionary_is_loaded_and_other_skippable_frames_are_pas
     records = [record(prose(n, 50).encode()) for n in range(100)]
     dictionary = zstandard.train_dictionary(2048, records, k=50, d=8)
     frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(records[0])
-    head, other = skippable_frame(0x184D2A5D, dictionary.as_bytes()), skippable_frame(0x184D2A51, b"x")
+    head = skippable_frame(0x184D2A5D, dictionary.as_bytes())
+    other = skippable_frame(0x184D2A51, b"x")
     assert outcomes(head + frame + other + frame) == [prose(0, 50).encode()] * 2
     assert "ictionary" in outcomes(frame)[0]
 
@@ -95,7 +96,8 @@ def test_an_uncompressed_dictionary_is_loaded_and_other_skippable_frames_are_pas
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_bad_record_is_reported_and_the_next_is_read(content, error):
-    assert outcomes(zstandard.compress(content) + zstandard.compress(record())) == [error, b"made up"]
+    archive = zstandard.compress(content) + zstandard.compress(record())
+    assert outcomes(archive) == [error, b"made up"]
 
 
 def test_damage_anywhere_in_a_frame_spares_its_neighbours():
