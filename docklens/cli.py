@@ -18,12 +18,14 @@ from docklens.ingest import imports
 from docklens.ingest.validation import as_readings
 from docklens.plans import compaction
 from docklens.plans.cycle import run_cycle
-from docklens.plans.export import export_marts
+from docklens.plans.export import DEFAULT_TABLES, export_marts
 from docklens.plans.refresh import rebuild_derived_tables
 from docklens.plans.report import deliver_report
 from docklens.session import build_session
+from docklens.sources.capture import Capture
 from docklens.sources.database import Database
 from docklens.sources.history import History
+from docklens.sources.logs import Batching
 from docklens.sources.topics import FolderTopic, KafkaTopic, Topic
 from docklens.sources.warehouse import Warehouse
 from docklens.streaming import confirmation, publisher, runner, stations, windows
@@ -64,7 +66,7 @@ def init(args: Namespace) -> None:
 
 def publish(args: Namespace) -> None:
     """Publish one message per station record of the landed API pages."""
-    pages = publisher.landed_pages(_session(args), args.pages)
+    pages = publisher.landed_pages(_session(args), args.pages, _batching(args))
     if args.follow:
         runner.wait_for(publisher.start_publisher(pages, _topic(args), args.progress))
     else:
@@ -110,8 +112,8 @@ def sql(args: Namespace) -> None:
 
 
 def export(args: Namespace) -> None:
-    """Deliver the latest state and the daily statistics to a SQL database."""
-    _print_json(export_marts(_warehouse(args), Database(args.url, args.options)))
+    """Deliver tables, by default latest state and daily statistics, to a SQL database."""
+    _print_json(export_marts(_warehouse(args), Database(args.url, args.options), args.tables))
 
 
 def compact(args: Namespace) -> None:
@@ -122,7 +124,7 @@ def compact(args: Namespace) -> None:
 
 
 def superseded(args: Namespace) -> None:
-    """Print the folders of old table versions, which a retention job may remove."""
+    """Print the folders that no reader needs any more, which a retention job may remove."""
     _print_json(_warehouse(args).superseded_folders())
 
 
@@ -130,7 +132,7 @@ def monitor(args: Namespace) -> None:
     """Keep one of the live monitors' tables current from the topic."""
     spark = _session(args)
     watcher = MONITORS[args.kind](spark, args.location)
-    stream = as_readings(_topic(args).stream(spark))
+    stream = _topic(args).stream(spark).transform(as_readings)
 
     def history() -> History:
         if not args.warehouse:
@@ -140,7 +142,7 @@ def monitor(args: Namespace) -> None:
     if isinstance(watcher, stations.UnusualReadingMonitor) and not watcher.has_learned():
         watcher.learn(history().read(), before=midnight(now()))
     if isinstance(watcher, confirmation.LoadConfirmationMonitor):
-        stream = confirmation.both_streams(stream, history().stream())
+        stream = confirmation.both_streams(stream, history().stored_rows(_batching(args)))
     if args.follow:
         runner.wait_for(watcher.follow(stream))
     else:
@@ -151,8 +153,11 @@ def query(args: Namespace) -> None:
     """Run a ready-made query over a capture, or an analysis over a warehouse's history."""
     run = catalog.all_queries()[args.name]
     times = {name: time for name in ["as_of", "cutoff"] if (time := getattr(args, name))}
-    if unknown := times.keys() - inspect.signature(run).parameters.keys():
+    parameters = inspect.signature(run).parameters.keys()
+    if unknown := times.keys() - parameters:
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    if "as_of" in parameters and Capture(_session(args), args.capture).as_warehouse():
+        times.setdefault("as_of", now())
     _deliver(run(_session(args), args.capture, **times), args)
 
 
@@ -200,6 +205,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(export, _warehouse_options, _connection_option)
     options.add_argument("url", help="the database's JDBC address")
+    options.add_argument("--tables", nargs="+", default=DEFAULT_TABLES, metavar="NAME")
 
     options = command(compact, _warehouse_options)
     options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="by default, all")
@@ -229,6 +235,20 @@ def _warehouse_options(options: ArgumentParser) -> None:
 def _topic_options(options: ArgumentParser) -> None:
     options.add_argument("--topic", required=True, help="a folder, or with --kafka a topic's name")
     options.add_argument("--kafka", metavar="SERVERS", help="the brokers, as host:port,host:port")
+    options.add_argument(
+        "--batch-messages",
+        type=int,
+        default=Batching.rows,
+        metavar="N",
+        help="how many messages to read at a time; all that wait are still read",
+    )
+    options.add_argument(
+        "--batch-mb",
+        type=int,
+        default=Batching.stored_bytes >> 20,
+        metavar="N",
+        help="how many megabytes of pages, or of a folder topic, to read at a time",
+    )
     _connection_option(options)
 
 
@@ -272,10 +292,14 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse, args.closed_label)
 
 
+def _batching(args: Namespace) -> Batching:
+    return Batching(args.batch_messages, args.batch_mb << 20)
+
+
 def _topic(args: Namespace) -> Topic:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, options=args.options)
-    return FolderTopic(args.topic)
+        return KafkaTopic(args.kafka, args.topic, args.batch_messages, args.options)
+    return FolderTopic(args.topic, _batching(args))
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

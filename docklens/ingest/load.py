@@ -16,7 +16,7 @@ from docklens.ingest.validation import check_messages, check_readings, is_accept
 from docklens.marts.latest import upsert_latest
 from docklens.operators.extent import Extent, measure_extent, measure_extents
 from docklens.operators.frames import stack, total
-from docklens.operators.keyed import first_per_key, without_stored
+from docklens.operators.keyed import first_per_key, newest_snapshots, without_stored
 from docklens.schemas import MESSAGE_POSITION, SNAPSHOT_KEY, STATION_FIELDS
 from docklens.session import cached, run_together
 from docklens.sources.tables import DatedTable
@@ -53,12 +53,12 @@ def set_aside(table: DatedTable, checked: DataFrame, extent: Extent | None = Non
 def append_snapshots(
     warehouse: Warehouse, readings: DataFrame, extent: Extent, loaded_at: datetime
 ) -> int:
-    """Add valid readings to the history. For each key the first write wins, however late."""
-    snapshots = enrich(first_arrivals(readings), warehouse.closed_label).withColumns(
+    """Add the ``first_arrivals`` of valid readings. A stored key wins, however late."""
+    snapshots = enrich(readings, warehouse.closed_label).withColumns(
         {"snapshot_id": F.xxhash64(*SNAPSHOT_KEY), "inserted_at": instant(loaded_at)}
     )
     appended = warehouse.history.append_new(snapshots, extent)
-    warehouse.freshness.note_load(extent.dates)
+    warehouse.freshness.note_load(extent.dates, readings)
     return appended
 
 
@@ -91,9 +91,11 @@ def _load(
         if not extent.rows:
             return 0
         readings = checked.where(is_accepted()).select("arrival_no", *STATION_FIELDS)
-        appended = append_snapshots(warehouse, readings, extent, loaded_at)
-        # The whole batch, not only what was appended: in a retry, nothing is.
-        upsert_latest(warehouse, readings, loaded_at)
+        with cached(first_arrivals(readings)) as firsts:
+            appended = append_snapshots(warehouse, firsts, extent, loaded_at)
+            # The whole batch, not only what was appended: in a retry, nothing is.
+            newest = newest_snapshots(firsts).withColumn("arrival_no", F.lit(0))
+            upsert_latest(warehouse, newest, loaded_at)
         return appended
 
     filed_under = F.when(is_accepted(), F.col("collected_at")).otherwise(F.col(rejects.time))

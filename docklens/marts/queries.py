@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklens.functions.clock import midnight, since
+from docklens.functions.clock import DAY, midnight
 from docklens.marts import indicators, quality, ranking, statistics
 from docklens.marts.latest import latest_from_history
 from docklens.operators.frames import as_doubles
@@ -13,7 +13,7 @@ from docklens.sources.warehouse import Warehouse
 
 
 def _snapshots_since(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:
-    return Capture(spark, data_dir).snapshots().where(since("collected_at", start))
+    return Capture(spark, data_dir).snapshots(start)
 
 
 def _stored_runs(spark: SparkSession, runs: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_stations(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
     """Rank all stations over the last 24 hours, append the run, and return it as stored."""
-    return _stored_runs(spark, ranking.station_ranking(Capture(spark, data_dir).snapshots(), as_of))
+    last_day = _snapshots_since(spark, data_dir, as_of - DAY)
+    return _stored_runs(spark, ranking.station_ranking(last_day, as_of))
 
 
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def ranking_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
     """Check the last ten minutes for incoherent counts and for freshness, and log the verdicts."""
-    checks = quality.quality_checks(Capture(spark, data_dir).snapshots(), as_of)
+    recent = _snapshots_since(spark, data_dir, as_of - quality.QUALITY_WINDOW)
+    checks = quality.quality_checks(recent, as_of)
     quality.log_verdicts(checks)
     return checks
 
@@ -72,7 +74,7 @@ def top_saturated_stations(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
     """The ten stations with the highest mean occupancy over the last 24 hours."""
-    run = ranking.station_ranking(Capture(spark, data_dir).snapshots(), as_of)
+    run = ranking.station_ranking(_snapshots_since(spark, data_dir, as_of - DAY), as_of)
     return as_doubles(indicators.top_saturated(run))
 
 
@@ -80,7 +82,7 @@ def top_empty_stations(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
     """The ten stations with the fewest bikes on average over the last 24 hours."""
-    run = ranking.station_ranking(Capture(spark, data_dir).snapshots(), as_of)
+    run = ranking.station_ranking(_snapshots_since(spark, data_dir, as_of - DAY), as_of)
     return as_doubles(indicators.top_empty(run))
 
 
@@ -96,14 +98,16 @@ def fleet_mix_hourly(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
     """Mechanical against electric bikes, hour by hour over the last 24 hours."""
-    return as_doubles(indicators.fleet_mix(Capture(spark, data_dir).snapshots(), as_of))
+    recent = _snapshots_since(spark, data_dir, as_of - indicators.FLEET_WINDOW)
+    return as_doubles(indicators.fleet_mix(recent, as_of))
 
 
 def problem_stations(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
     """The twenty stations most often out of service in the last seven days."""
-    return as_doubles(indicators.problem_stations(Capture(spark, data_dir).snapshots(), as_of))
+    recent = _snapshots_since(spark, data_dir, as_of - indicators.PROBLEM_WINDOW)
+    return as_doubles(indicators.problem_stations(recent, as_of))
 
 
 def daily_network_trend(

@@ -12,7 +12,16 @@ from docklens.functions import reusable, station
 from docklens.functions.clock import day_start, hour_start
 from docklens.functions.rounding import rounded_ratio
 from docklens.operators.frames import stack, total
-from docklens.schemas import BIKE_COUNTS, DAILY_STATS, HOURLY_STATS, MEAN, RATE
+from docklens.schemas import (
+    BIKE_COUNTS,
+    DAILY_STATS,
+    HOURLY_STATS,
+    HOURLY_TOTALS,
+    INT,
+    LONG,
+    MEAN,
+    RATE,
+)
 
 STATION = ["station_code", "station_name"]
 
@@ -20,12 +29,13 @@ _AVERAGED = [*BIKE_COUNTS, "docks_available"]
 
 
 def hourly_totals(snapshots: DataFrame) -> DataFrame:
-    return _totals(snapshots, hour_start().alias("hour_bucket"))
+    """The ``hourly_stats`` together with the exact sums behind their means."""
+    return _with_means(_totals(snapshots, hour_start().alias("hour_bucket")), HOURLY_TOTALS)
 
 
 def hourly_stats(snapshots: DataFrame) -> DataFrame:
     """One row per UTC hour, code and name that has snapshots. A rename gives a second row."""
-    return hourly_stats_from(hourly_totals(snapshots))
+    return hourly_totals(snapshots).select(*HOURLY_STATS.names)
 
 
 def daily_stats(snapshots: DataFrame) -> DataFrame:
@@ -33,14 +43,10 @@ def daily_stats(snapshots: DataFrame) -> DataFrame:
     return _with_means(_totals(snapshots, day_start().alias("day_bucket")), DAILY_STATS)
 
 
-def hourly_stats_from(totals: DataFrame) -> DataFrame:
-    return _with_means(totals, HOURLY_STATS)
-
-
 def daily_stats_from(totals: DataFrame) -> DataFrame:
     """The same rows as ``daily_stats``, added up from ``hourly_totals``."""
     extremes = {"min_bikes_available": F.min, "max_bikes_available": F.max, "capacity": F.max}
-    measures = [name for name in totals.columns if name not in ["hour_bucket", *STATION]]
+    measures = [field.name for field in HOURLY_TOTALS if field.dataType in (INT, LONG)]
     days = totals.groupBy(day_start("hour_bucket").alias("day_bucket"), *STATION).agg(
         *[extremes.get(name, F.sum)(name).alias(name) for name in measures]
     )

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
@@ -35,6 +35,20 @@ class Extent:
     def dates(self) -> list[date]:
         return sorted(self.spans)
 
+    def on(self, dates: Iterable[date]) -> "Extent":
+        """The part that lies on some dates."""
+        days = self.spans.keys() & set(dates)
+        return Extent(*({day: part[day] for day in days} for part in (self.counts, self.spans)))
+
+    def widened(self, width: timedelta) -> "Extent":
+        """With each span drawn out to whole clock intervals."""
+        step = micros(width)
+        spans = {
+            day: (first - first % step, last - last % step + step - 1)
+            for day, (first, last) in self.spans.items()
+        }
+        return Extent(self.counts, spans)
+
     def split(self, rows: int) -> tuple["Extent", "Extent"]:
         """The smallest dates, as many as have at most ``rows`` together, and the other dates."""
         small, large = Extent(), Extent()

@@ -1,7 +1,8 @@
 """Merging the many small files that five-minute appends leave in a dated table.
 
-Swapping a date's files is not atomic, so its rows are first copied aside. The copy is removed
-once the swap is through; if it is not, the next compaction or cycle puts back what is missing.
+The merged files are written once, beside the table, and swapped in date by date. A swap that is cut
+short is finished by the next job that opens the table, so none ever misses a row. The replaced
+files are kept beside the table for the storage's retention rule.
 """
 
 import math
@@ -12,16 +13,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklens.operators.extent import measure_extent
 from docklens.operators.frames import literal_rows
-from docklens.sources.files import Folder
-from docklens.sources.tables import DatedTable
+from docklens.sources.tables import COMPLETE_NOTE, DatedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_COPIED_NOTE = "_copied"
-_RESTORED_NOTE = "_restored"
-
 
 def file_counts(table: DatedTable) -> dict[date, int]:
     return {day: len(folder.data_files()) for day, folder in table.partitions().items()}
@@ -34,15 +30,14 @@ def compact(
 
     No row changes. Like any writer it must have the table to itself. Returns the dates rewritten.
     """
-    restore_interrupted(table)
     needed = _files_needed(table, dates, file_bytes)
     if needed:
-        aside = _copies(table).new_child(uuid4().hex)
-        copy = table.at(aside)
-        copy.append_as_is(table.read_partitions(needed))
-        aside.write_note(_COPIED_NOTE)
-        table.rewrite_dates(copy.read(), needed)
-        aside.remove()
+        aside = table.compactions.new_child(uuid4().hex)
+        merged = table.at(aside)
+        merged.append_in_files(table.read_partitions(needed), needed)
+        for day, folder in merged.partitions().items():
+            table.swap_in(day, folder, retired=aside)
+        aside.write_note(COMPLETE_NOTE)
     return list(needed)
 
 
@@ -69,22 +64,6 @@ def compact_and_describe(table: DatedTable, dates: Iterable[date] | None = None)
     return content.join(files, table.partition)
 
 
-def restore_interrupted(table: DatedTable) -> int:
-    """Put back the rows that an interrupted compaction left only in its copy; return how many."""
-    restored = 0
-    for name in _copies(table).names():
-        aside = _copies(table) / name
-        if (aside / _COPIED_NOTE).exists() and not (aside / _RESTORED_NOTE).exists():
-            rows = table.at(aside).read()
-            restored += table.append_new(rows, measure_extent(rows, table.time))
-            aside.write_note(_RESTORED_NOTE)
-    return restored
-
-
-def _copies(table: DatedTable) -> Folder:
-    return Folder(table.spark, f"{table.folder.path}.compacting")
-
-
 def _files_needed(
     table: DatedTable, dates: Iterable[date] | None, file_bytes: int
 ) -> dict[date, int]:

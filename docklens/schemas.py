@@ -66,6 +66,7 @@ PAGES = schema(page_id=LONG, collected_at=INSTANT, page_offset=INT, body=TEXT)
 READINGS = schema(arrival_no=LONG, **STATION_TYPES, received_at=INSTANT)
 CAPTURED_HISTORY = schema(snapshot_id=LONG, **STATION_TYPES, inserted_at=INSTANT)
 CAPTURED_STATE = schema(**STATION_TYPES, updated_at=INSTANT)
+STORED_ROWS = schema(station_code=TEXT, collected_at=INSTANT, inserted_at=INSTANT)
 CYCLE_RUNS = schema(run_id=LONG, run_at=INSTANT, attempt_no=INT)
 
 # A message's place in its topic, most significant first. Messages published from one page share
@@ -109,6 +110,11 @@ def _statistics(bucket: str, averaged: list[str]) -> StructType:
 
 BIKE_COUNTS = ["bikes_available", "mechanical_bikes", "electric_bikes"]
 HOURLY_STATS = _statistics("hour_bucket", [*BIKE_COUNTS, "docks_available"])
+# What the hourly table's files hold: also the exact sums, from which days can be added up.
+HOURLY_TOTALS = schema(
+    **{field.name: field.dataType for field in HOURLY_STATS},
+    **dict.fromkeys([*BIKE_COUNTS, "docks_available", "occupancy_units", "rated_count"], LONG),
+)
 DAILY_STATS = _statistics("day_bucket", BIKE_COUNTS)
 
 RANKING = schema(

@@ -5,18 +5,16 @@ replayed as streams to backfill or rehearse the streaming jobs. A warehouse's fo
 for a capture that has only a history and a latest state.
 """
 
-import math
 from datetime import UTC, datetime
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docklens import schemas
-from docklens.session import WRITE_SETTINGS, scoped_settings
-from docklens.sources.files import DataFile, Folder
-from docklens.sources.scratch import scratch_folder
+from docklens.functions.clock import since
+from docklens.sources.files import Folder
+from docklens.sources.logs import Batching, Log, LogStream, file_or_folder
 from docklens.sources.topics import with_default_position
 from docklens.sources.warehouse import Warehouse
 
@@ -27,31 +25,31 @@ CAPTURED_AT = datetime(2025, 4, 7, 9, 30, tzinfo=UTC)
 _MIN_TASK_BYTES = 128 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
 
-_MAX_BATCHES = 16
-
 
 class Capture:
     """The tables of a capture, each a file or folder ``<name>.parquet``.
 
-    A replayed log arrives in at least ``min_batches``, of a size that the cluster handles in one
-    wave of tasks. Those of a very long log are larger, as each batch rereads the dates it touches.
+    A replayed log arrives in its own order, in the batches that ``batching`` asks for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_batches: int = 1):
+    def __init__(self, spark: SparkSession, path: str, batching: Batching = Batching()):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.min_batches = min_batches
+        self.batching = batching
 
-    def snapshots(self) -> DataFrame:
-        if warehouse := self._as_warehouse():
-            return warehouse.history.read().select(*schemas.CAPTURED_HISTORY.names)
-        return self._read("station_snapshots", schemas.CAPTURED_HISTORY)
+    def snapshots(self, start: datetime | None = None) -> DataFrame:
+        """The history, or its part from ``start`` on. A warehouse opens only those dates."""
+        if warehouse := self.as_warehouse():
+            rows = warehouse.history.read_since(start) if start else warehouse.history.read()
+            return rows.select(*schemas.CAPTURED_HISTORY.names)
+        rows = self._read("station_snapshots", schemas.CAPTURED_HISTORY)
+        return rows.where(since("collected_at", start)) if start else rows
 
     def snapshots_path(self) -> str:
         return self._table("station_snapshots").path
 
     def state(self) -> DataFrame:
-        if warehouse := self._as_warehouse():
+        if warehouse := self.as_warehouse():
             return warehouse.latest.read().select(*schemas.CAPTURED_STATE.names)
         return self._read("station_state", schemas.CAPTURED_STATE)
 
@@ -70,25 +68,22 @@ class Capture:
 
     def page_stream(self) -> DataFrame:
         """The pages, streamed where they lie: each carries its own place in the order."""
-        return self._for_parsing("feed_pages", self._stream_in_place("feed_pages", schemas.PAGES))
+        pages = self._replay("feed_pages", schemas.PAGES, "page_id").unordered()
+        return self._for_parsing("feed_pages", pages)
 
-    def message_stream(self) -> DataFrame:
+    def message_stream(self) -> LogStream:
         stream = self._replay("station_messages", schemas.MESSAGES, "msg_offset")
-        if self.min_batches == 1:
-            stream = self._for_parsing("station_messages", stream)
-        return with_default_position(stream)
+        spread = stream.transform(partial(self._for_parsing, "station_messages"))
+        return spread.transform(with_default_position)
 
-    def reading_stream(self) -> DataFrame:
+    def reading_stream(self) -> LogStream:
         return self._replay("station_readings", schemas.READINGS, "arrival_no")
 
-    def snapshot_stream(self) -> DataFrame:
+    def snapshot_stream(self) -> LogStream:
         """The keys of the stored snapshots with their load times, in the order of loading."""
-        columns = schemas.schema(
-            station_code=schemas.TEXT, collected_at=schemas.INSTANT, inserted_at=schemas.INSTANT
-        )
-        return self._replay("station_snapshots", columns, "inserted_at")
+        return self._replay("station_snapshots", schemas.STORED_ROWS, "inserted_at")
 
-    def _as_warehouse(self) -> Warehouse | None:
+    def as_warehouse(self) -> Warehouse | None:
         warehouse = Warehouse(self.spark, self.folder.path)
         return warehouse if warehouse.history.folder.exists() else None
 
@@ -112,55 +107,6 @@ class Capture:
         is_small = size <= self._cores * _MAX_TASK_BYTES
         return rows.repartition(tasks) if is_small and tasks > 1 else rows
 
-    def _stream_in_place(self, name: str, schema: StructType) -> DataFrame:
-        # A stream needs a folder or a pattern, and this pattern matches a single file as well.
-        pattern = (self.folder / f"{{{name}.parquet}}").path
-        reader = self.spark.readStream.schema(schema)
-        return reader.option("maxBytesPerTrigger", self._cores * _MAX_TASK_BYTES).parquet(pattern)
-
-    def _replay(self, name: str, schema: StructType, order: str) -> DataFrame:
-        """A stream of a log's rows in which no batch holds a row that belongs before the last.
-
-        A capture's files are in no particular order, so a log that needs several batches is first
-        cut into ranges.
-        """
-        size = self._table(name).size()
-        waves = math.ceil(size / (self._cores * _MAX_TASK_BYTES))
-        batches = max(self.min_batches, min(waves, _MAX_BATCHES))
-        if batches == 1:
-            return self._stream_in_place(name, schema)
-        task_bytes = min(max(size / batches / self._cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-        files_per_batch = max(1, round(size / batches / task_bytes))
-
-        # Rows that tie in the order are spread by where they were read, in case they are many.
-        origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-        ranges = (
-            self._read(name, schema)
-            .withColumn("origin", origin)
-            .repartitionByRange(batches * files_per_batch, order, "origin")
-            .drop("origin")
-        )
-        segments = scratch_folder(self.spark, "replay") / name
-        with scoped_settings(self.spark, WRITE_SETTINGS):
-            ranges.write.parquet(segments.path)
-
-        reader = self.spark.readStream.schema(schema)
-        if _age_in_order(segments):
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(segments.path)
-
-
-def _age_in_order(folder: Folder) -> bool:
-    """Make each file younger than the one numbered before it, as a file stream goes by age.
-
-    False where the storage keeps its own times. Then only a single batch keeps the order.
-    """
-
-    def in_order() -> list[DataFile]:
-        return sorted(folder.data_files(), key=lambda file: (len(file.name), file.name))
-
-    files = in_order()
-    newest_ms = max((file.modified_ms for file in files), default=0)
-    for age, file in enumerate(reversed(files)):
-        folder.set_modified(file.name, newest_ms - 1000 * age)
-    return all(a.modified_ms < b.modified_ms for a, b in pairwise(in_order()))
+    def _replay(self, name: str, schema: StructType, order: str) -> LogStream:
+        log = Log(file_or_folder(self._table(name).path), schema, order)
+        return LogStream(self.spark, (log,), self.batching)

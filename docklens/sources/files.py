@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 class DataFile:
     name: str
     size: int
-    modified_ms: int
 
 
 class Folder:
@@ -48,7 +47,7 @@ class Folder:
     def data_files(self) -> list[DataFile]:
         """The Parquet files directly in the folder, sorted by name."""
         return [
-            DataFile(name, entry.getLen(), entry.getModificationTime())
+            DataFile(name, entry.getLen())
             for name, entry in sorted(self._entries().items())
             if name.endswith(".parquet")
         ]
@@ -75,9 +74,10 @@ class Folder:
         finally:
             stream.close()
 
-    def set_modified(self, name: str, modified_ms: int) -> None:
-        """Set a file's modification time. Some object stores ignore this."""
-        self._system.setTimes((self / name)._location, modified_ms, -1)
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a path that is still free."""
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def new_child(self, name: str) -> "OwnFolder":
         """Create a folder that must not exist yet. Only such a folder can be removed again."""

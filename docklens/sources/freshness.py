@@ -1,8 +1,9 @@
-"""Which dates of the history have gained rows since their statistics were computed.
+"""What the history has gained since its statistics were computed.
 
-A load gives each date that it wrote to a new mark, and a refresh notes the marks that it began
-with. Each side writes only its own note, so a consumer can keep loading during a refresh. A note
-that is missing or cut off only makes more dates count as stale.
+A load gives each date that it wrote to a new mark, which names a small table of the stations and
+hours that it touched. A refresh notes the marks that it began with. Each side writes only its own
+note, so a consumer can keep loading during a refresh. A mark without such a table, or a note that
+is missing or cut off, makes whole dates count as stale.
 """
 
 import json
@@ -11,42 +12,90 @@ from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
-from docklens.sources.files import Folder
+from pyspark.sql import DataFrame
+
+from docklens.functions.clock import hour_start
+from docklens.operators.extent import measure_extent
+from docklens.schemas import INSTANT, TEXT, schema
+from docklens.session import WRITE_SETTINGS, scoped_settings
+from docklens.sources.files import Folder, OwnFolder
 from docklens.sources.tables import DatedTable
+from docklens.sources.touched import Touched
 
 _LOADED_NOTE = "_loaded.json"
 _REFRESHED_NOTE = "_refreshed.json"
+_HOURS = schema(station_code=TEXT, collected_at=INSTANT)
+
+Marks = dict[date, set[str]]
 
 
 class Freshness:
     def __init__(self, folder: Folder, history: DatedTable):
         self.folder = folder
         self.history = history
+        self._tables = folder / "touched"
+        self._written: dict[str, OwnFolder] = {}
+
+    def note_load(self, dates: Iterable[date], rows: DataFrame | None = None) -> None:
+        """Call after writing to ``dates``, and also after a retry that had nothing left to add.
+
+        Given the ``rows``, only their stations and hours go stale.
+        """
+        mark = uuid4().hex
+        if rows is not None:
+            self._written[mark] = self._tables.new_child(mark)
+            hours = rows.select("station_code", hour_start().alias("collected_at")).distinct()
+            with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
+                hours.write.mode("append").parquet(self._written[mark].path)
 
-    def note_load(self, dates: Iterable[date]) -> None:
-        """Call after writing to ``dates``, and also after a retry that had nothing left to add."""
-        marks = self._read(_LOADED_NOTE)
-        unmarked = set(self.history.dates()) - marks.keys()
-        self._write(_LOADED_NOTE, marks | dict.fromkeys({*dates, *unmarked}, uuid4().hex))
+        unmarked = {day: {f"whole-{mark}"} for day in self.history.dates()}
+        marks = unmarked | self._pending(self._read(_LOADED_NOTE))
+        self._write(_LOADED_NOTE, marks | {day: {*marks.get(day, ()), mark} for day in dates})
 
     def stale_dates(self) -> list[date]:
-        loaded, refreshed = self._read(_LOADED_NOTE), self._read(_REFRESHED_NOTE)
-        fresh = {day for day, _ in loaded.items() & refreshed.items()}
-        return [day for day in self.history.dates() if day not in fresh]
+        return list(self._stale(self._read(_LOADED_NOTE)))
 
     @contextmanager
-    def refreshing(self) -> Iterator[list[date]]:
-        """Yield the stale dates. They count as fresh once the block has ended without an error."""
+    def refreshing(self) -> Iterator[Touched]:
+        """Yield what is stale. It counts as fresh once the block has ended without an error."""
         loaded = self._read(_LOADED_NOTE)
-        yield self.stale_dates()
+        yield self._touched(self._stale(loaded))
         self._write(_REFRESHED_NOTE, loaded)
+        for mark in self._written.keys() & set().union(*loaded.values()):
+            self._written.pop(mark).remove()
+
+    def superseded(self) -> list[str]:
+        """Paths of the tables of touched hours that no date is waiting for."""
+        names = self._tables.names()
+        waiting = set().union(*self._stale(self._read(_LOADED_NOTE)).values())
+        return [(self._tables / name).path for name in names if name not in waiting]
+
+    def _pending(self, loaded: Marks) -> Marks:
+        refreshed = self._read(_REFRESHED_NOTE)
+        return {day: marks - refreshed.get(day, set()) for day, marks in loaded.items()}
+
+    def _stale(self, loaded: Marks) -> Marks:
+        known, pending = loaded.keys() & self._read(_REFRESHED_NOTE).keys(), self._pending(loaded)
+        stale = {day: pending[day] if day in known else {"unknown"} for day in self.history.dates()}
+        return {day: marks for day, marks in stale.items() if marks}
+
+    def _touched(self, stale: Marks) -> Touched:
+        stored = set(self._tables.names())
+        whole = frozenset(day for day, marks in stale.items() if not marks <= stored)
+        names = set().union(*[marks for day, marks in stale.items() if day not in whole])
+        if not names:
+            return Touched(whole=whole)
+        paths = [(self._tables / name).path for name in names]
+        hours = self.folder.spark.read.schema(_HOURS).parquet(*paths)
+        return Touched(hours, measure_extent(hours, "collected_at"), whole)
 
-    def _read(self, note: str) -> dict[date, str]:
+    def _read(self, note: str) -> Marks:
         try:
-            marks = json.loads(self.folder.read_note(note) or "")
+            marks = json.loads(self.folder.read_note(note) or "").get("marks", {})
         except json.JSONDecodeError:
             return {}
-        return {date.fromisoformat(day): mark for day, mark in marks.items()}
+        return {date.fromisoformat(day): set(own) for day, own in marks.items()}
 
-    def _write(self, note: str, marks: dict[date, str]) -> None:
-        self.folder.write_note(note, json.dumps({str(day): marks[day] for day in sorted(marks)}))
+    def _write(self, note: str, marks: Marks) -> None:
+        listed = {str(day): sorted(marks[day]) for day in sorted(marks)}
+        self.folder.write_note(note, json.dumps({"marks": listed}))

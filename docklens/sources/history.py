@@ -11,6 +11,7 @@ from docklens import schemas
 from docklens.functions import station
 from docklens.operators.extent import measure_extent, on_dates
 from docklens.sources.files import Folder
+from docklens.sources.logs import Batching, Log, LogStream, file_or_folder
 from docklens.sources.tables import DatedTable
 
 _ARCHIVE_NOTE = "_archive.json"
@@ -74,5 +75,14 @@ class History(DatedTable):
         derived = station.derived_columns(self.closed_label)
         return appended.unionByName(self._dated(archived.withColumns(derived)))
 
+    def stored_rows(self, batching: Batching = Batching()) -> LogStream:
+        """The keys and load times of all snapshots as they come. Compacted ones come again."""
+        self.folder.create()
+        archive = self.archive()
+        paths = [self.folder.path, *([file_or_folder(archive.path)] if archive else [])]
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+        logs = tuple(Log(path, schemas.STORED_ROWS, "inserted_at", options) for path in paths)
+        return LogStream(self.spark, logs, batching)
+
     def _archived_rows(self, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.CAPTURED_HISTORY).parquet(path)

@@ -17,8 +17,10 @@ from docklens.operators.extent import Extent, measure_extent
 from docklens.session import WRITE_SETTINGS, cached, scoped_settings
 from docklens.sources.files import Folder, OwnFolder
 
+COMPLETE_NOTE = "_complete"
+
 _SCHEMA_NOTE = "_schema"
-_COMPLETE_NOTE = "_complete"
+_INCOMING = ".incoming-"
 _VERSION_NAME = re.compile(r"v\d{9}")
 
 _ROWS_PER_WRITER = 50_000
@@ -37,7 +39,7 @@ class Versions:
 
     def current(self) -> Folder | None:
         versions = (self.folder / name for name in reversed(self._names()))
-        return next((each for each in versions if (each / _COMPLETE_NOTE).exists()), None)
+        return next((each for each in versions if (each / COMPLETE_NOTE).exists()), None)
 
     def publish(self, write: Callable[[Folder], object]) -> None:
         """Let ``write`` fill the next version, and show it to readers only once it is whole.
@@ -48,7 +50,7 @@ class Versions:
         number = max((int(name[1:]) for name in self._names()), default=0) + 1
         version = self.folder.new_child(f"v{number:09d}")
         write(version)
-        version.write_note(_COMPLETE_NOTE)
+        version.write_note(COMPLETE_NOTE)
         self._written.append(version)
         if len(self._written) > 2:
             self._written.pop(0).remove()
@@ -126,10 +128,15 @@ class DatedTable(Table):
         return self.folder
 
     def _partitions(self, data: Folder) -> dict[date, Folder]:
-        prefix = f"{self.partition}="
+        """List the dates. Every read and write starts here, and so first ends a broken swap."""
+        prefix, names = f"{self.partition}=", set(data.names())
+        for name in [name for name in names if name.startswith(_INCOMING)]:
+            if (regular := name.replace(_INCOMING, prefix)) not in names:
+                (data / name).move_to(data / regular)
+                names.add(regular)
         return {
             date.fromisoformat(name.removeprefix(prefix)): data / name
-            for name in data.names()
+            for name in sorted(names)
             if name.startswith(prefix)
         }
 
@@ -158,11 +165,6 @@ class DatedTable(Table):
         reader = self.spark.read.schema(self._dated_schema).option("basePath", data.path)
         return reader.parquet(*[folders[day].path for day in sorted(chosen)])
 
-    def stream(self) -> DataFrame:
-        """The rows in the table's own folders, as they are added. Rewritten ones come again."""
-        reader = self.spark.readStream.schema(self._dated_schema)
-        return reader.option("ignoreMissingFiles", True).parquet(self._data().path)
-
     def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """Those of ``rows`` whose key is not stored. Only dates within ``extent`` are read.
 
@@ -210,12 +212,31 @@ class DatedTable(Table):
         """Make ``rows`` the content of every date they have, and leave other dates alone."""
         self._write(self._lay_out(rows), self._data(), "overwrite")
 
-    def rewrite_dates(self, rows: DataFrame, files: Mapping[date, int]) -> None:
-        """Like ``replace_dates``, writing at most the given number of files for each date."""
+    def append_in_files(self, rows: DataFrame, files: Mapping[date, int]) -> None:
+        """Add ``rows`` in at most the given number of files for each date."""
         dealt = self._dated(rows).repartition(
             sum(files.values()), self.partition, self._file_no(files)
         )
-        self._write(dealt, self._data(), "overwrite")
+        self._write(dealt, self._data(), "append")
+
+    def swap_in(self, day: date, fresh: Folder, retired: Folder) -> None:
+        """Let ``fresh``, which has the same rows, take a date's place. The old files are kept.
+
+        It first moves in under a hidden name, so whoever finds the date missing can finish.
+        """
+        data = self._data()
+        incoming, regular = data / f"{_INCOMING}{day}", data / f"{self.partition}={day}"
+        if incoming.exists():
+            incoming.move_to(retired / f"unused-{day}")
+        fresh.move_to(incoming)
+        regular.move_to(retired / f"replaced-{day}")
+        if incoming.exists():
+            incoming.move_to(regular)
+
+    @property
+    def compactions(self) -> Folder:
+        """Where each compaction prepares its files, and leaves those that it replaced."""
+        return Folder(self.spark, f"{self.folder.path}.compactions")
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows).withColumn(self.partition, utc_date(self.time))
@@ -238,6 +259,7 @@ class DatedTable(Table):
         return dealt.hint("rebalance", self.partition, "_file").drop("_file")
 
     def _write(self, laid_out: DataFrame, target: Folder, mode: str) -> None:
+        self._partitions(target)
         ordered = laid_out.sortWithinPartitions(self.partition, *self.key)
         writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         with scoped_settings(laid_out.sparkSession, WRITE_SETTINGS):

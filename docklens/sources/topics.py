@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docklens.schemas import MESSAGE_POSITION, MESSAGES
 from docklens.sources.files import Folder
+from docklens.sources.logs import Batching, Log, LogStream, Stream
 
 
 class Topic(Protocol):
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession) -> Stream:
         """The messages as a stream, from the earliest unless the reader has saved progress."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -29,19 +30,16 @@ def with_default_position(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as files. Publishing to it is exactly-once.
 
-    Files are delivered oldest first. Limit ``files_per_batch`` only if they also landed in offset
-    order: otherwise a resend could be loaded before the message that it repeats.
+    The waiting messages are delivered in offset order, however they lie in the files.
     """
 
     path: str
-    files_per_batch: int | None = None
+    batching: Batching = Batching()
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession) -> LogStream:
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(MESSAGES)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return with_default_position(reader.parquet(self.path))
+        log = Log(self.path, MESSAGES, "msg_offset")
+        return LogStream(spark, (log,), self.batching).transform(with_default_position)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
@@ -61,7 +59,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    messages_per_batch: int | None = 10_000_000
+    messages_per_batch: int = Batching.rows
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self, tasks: int) -> dict[str, str]:
@@ -71,9 +69,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             # Splits a busy partition into offset ranges, so it is decoded by many tasks.
             "minPartitions": str(tasks),
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return {**options, **self.options}
 
     def writer_options(self) -> dict[str, str]:

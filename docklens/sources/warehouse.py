@@ -1,5 +1,8 @@
 """The warehouse: the history of snapshots, the tables derived from it, and rejected input."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docklens import schemas
@@ -8,7 +11,14 @@ from docklens.sources.files import Folder
 from docklens.sources.freshness import Freshness
 from docklens.sources.history import History
 from docklens.sources.scratch import scratch_folder
-from docklens.sources.tables import DatedTable, DerivedTable, WholeTable
+from docklens.sources.tables import COMPLETE_NOTE, DatedTable, DerivedTable, WholeTable
+
+# Quoted text and comments match first, so that a name within them stays as it is.
+_TABLE_NAME = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/"""
+    r"|`?\b(?P<schema>raw|mart)(?:_|`?\.`?)(?P<table>\w+)`?",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 class Warehouse:
@@ -24,12 +34,15 @@ class Warehouse:
         raw, mart = self.folder / "raw", self.folder / "mart"
         self.history = History(raw / "station_snapshots", closed_label)
         self.latest = WholeTable(mart / "station_latest", schemas.LATEST)
-        self.hourly = DerivedTable(
-            mart / "hourly_station_stats",
-            schemas.HOURLY_STATS,
-            time="hour_bucket",
-            partition="collected_date",
-            key=["station_code", "station_name", "hour_bucket"],
+        self.hourly, self.hourly_totals = (
+            DerivedTable(
+                mart / "hourly_station_stats",
+                columns,
+                time="hour_bucket",
+                partition="collected_date",
+                key=["station_code", "station_name", "hour_bucket"],
+            )
+            for columns in (schemas.HOURLY_STATS, schemas.HOURLY_TOTALS)
         )
         self.daily = DerivedTable(
             mart / "daily_station_stats",
@@ -82,20 +95,42 @@ class Warehouse:
         for table in self.tables.values():
             table.create()
 
-    def register_views(self) -> None:
-        """Show each table, as it is now, to SQL: ``mart.x`` becomes the view ``mart_x``."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name.replace(".", "_"))
+    def register_views(self, names: Iterable[str] | None = None) -> None:
+        """Show tables, as they are now, to SQL: ``mart.x`` becomes the view ``mart_x``."""
+        for name in self.tables if names is None else names:
+            self.tables[name].read().createOrReplaceTempView(name.replace(".", "_"))
 
     def sql(self, statement: str, **parameters) -> DataFrame:
-        """Answer SQL over the current tables, filling ``:name`` markers from ``parameters``."""
-        self.register_views()
+        """Answer SQL over the current tables, filling ``:name`` markers from ``parameters``.
+
+        A table may be called ``mart.x`` or ``mart_x``. Only those that are named are listed.
+        """
+        named = set()
+
+        def as_view(found: re.Match) -> str:
+            name = f"{found['schema']}.{found['table']}".lower()
+            if name not in self.tables:
+                return found[0]
+            named.add(name)
+            return name.replace(".", "_")
+
+        statement = _TABLE_NAME.sub(as_view, statement)
+        self.register_views(named)
         return self.spark.sql(statement, args=parameters)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of old table versions, which no new reader will open."""
+        """What no new reader will open: old versions, compacted files and used-up marks."""
         versioned = [self.latest, self.hourly, self.daily]
-        return [path for table in versioned for path in table.versions.superseded()]
+        compactions = [
+            table.compactions / name
+            for table in (self.history, self.ranking, self.quarantine)
+            for name in table.compactions.names()
+        ]
+        return [
+            *[path for table in versioned for path in table.versions.superseded()],
+            *[folder.path for folder in compactions if (folder / COMPLETE_NOTE).exists()],
+            *self.freshness.superseded(),
+        ]
 
     def progress_folder(self, consumer: str) -> str:
         """Where a named consumer saves how far it has read."""

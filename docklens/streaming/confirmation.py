@@ -5,33 +5,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklens.functions.clock import MINUTE, day_start, hour_start, micros, micros_between
+from docklens.functions.clock import MINUTE, hour_start, interval_start, micros, micros_between
 from docklens.operators.extent import measure_extent
-from docklens.operators.frames import stack, total
-from docklens.schemas import INSTANT, LONG, SNAPSHOT_KEY, TEXT, schema
-from docklens.streaming.monitor import Monitor, record_first_readings
+from docklens.operators.frames import total
+from docklens.schemas import INSTANT, LONG, SNAPSHOT_KEY, STORED_ROWS, schema
+from docklens.sources.logs import Stream, side_by_side
+from docklens.sources.touched import Touched, recompute
+from docklens.streaming.monitor import Monitor, recorded
 
 _OUTCOMES = ["readings", "stored_in_time", "stored_late", "not_stored"]
+_STEP = 5 * MINUTE
 
-STORED_ROWS = schema(station_code=TEXT, collected_at=INSTANT, inserted_at=INSTANT)
-DAILY_CONFIRMATIONS = schema(
-    collected_day=INSTANT, received_hour=INSTANT, **dict.fromkeys(_OUTCOMES, LONG)
-)
+CONFIRMATIONS = schema(step_start=INSTANT, received_hour=INSTANT, **dict.fromkeys(_OUTCOMES, LONG))
 
 
-def both_streams(readings: DataFrame, stored_rows: DataFrame) -> DataFrame:
+def both_streams(readings: Stream, stored_rows: Stream) -> Stream:
     """The stream that the monitor takes: readings and stored rows, each at its own pace."""
-    return stack(readings, stored_rows.select(*STORED_ROWS.names))
+    return side_by_side(readings, stored_rows.transform(lambda rows: rows[STORED_ROWS.names]))
 
 
 def confirmations(readings: DataFrame, stored_rows: DataFrame, deadline: timedelta) -> DataFrame:
-    """How many readings were stored in time, late or not, by day collected and hour received."""
+    """How many readings were stored in time, late or not, by step collected and hour received."""
     delay = micros_between("received_at", "inserted_at")
     return (
         readings.select(*SNAPSHOT_KEY, "received_at")
         .join(stored_rows.select(*STORED_ROWS.names), SNAPSHOT_KEY, "left")
         .groupBy(
-            day_start().alias("collected_day"), hour_start("received_at").alias("received_hour")
+            interval_start("collected_at", _STEP).alias("step_start"),
+            hour_start("received_at").alias("received_hour"),
         )
         .agg(
             F.count("*").alias("readings"),
@@ -46,7 +47,7 @@ class LoadConfirmationMonitor(Monitor):
     """Keeps, per hour received, how many readings were stored in time, late or not at all.
 
     Either side of a match may come first, by any margin. Both are kept by collection date, and a
-    batch matches again only the dates that gained a row on either side.
+    batch matches again only the five-minute steps that gained a row on either side.
     """
 
     def __init__(self, spark: SparkSession, location: str, deadline: timedelta = 5 * MINUTE):
@@ -54,21 +55,22 @@ class LoadConfirmationMonitor(Monitor):
         self.deadline = deadline
         self.ledger = self._ledger("received_at")
         self.stored = self._dated_table("stored_rows", STORED_ROWS, "collected_at", SNAPSHOT_KEY)
-        self.by_date = self._dated_table(
-            "confirmations", DAILY_CONFIRMATIONS, "collected_day", ["received_hour"]
+        self.by_step = self._dated_table(
+            "confirmations", CONFIRMATIONS, "step_start", ["step_start", "received_hour"]
         )
 
     def process(self, batch: DataFrame) -> None:
         is_reading = F.col("arrival_no").isNotNull()
-        received = record_first_readings(self.ledger, batch.where(is_reading))
         stored_rows = batch.where(~is_reading).select(*STORED_ROWS.names)
-        stored = measure_extent(stored_rows, "collected_at")
-        self.stored.append_new(stored_rows, stored)
-
-        if dates := {*received.dates, *stored.dates} & set(self.ledger.dates()):
-            self.by_date.replace_dates(
-                confirmations(self.ledger.read(dates), self.stored.read(dates), self.deadline)
-            )
+        self.stored.append_new(stored_rows, measure_extent(stored_rows, "collected_at"))
+        with recorded(self.ledger, batch.where(is_reading)) as received:
+            times = received.rows.select("collected_at").union(stored_rows.select("collected_at"))
+            extent = measure_extent(times, "collected_at").on(self.ledger.dates())
+            touched = Touched(times.where(extent.covers("collected_at")), extent)
+            recompute(self.by_step, touched.per(_STEP), self._matched)
 
     def result(self) -> DataFrame:
-        return self.by_date.read().groupBy("received_hour").agg(*map(total, _OUTCOMES))
+        return self.by_step.read().groupBy("received_hour").agg(*map(total, _OUTCOMES))
+
+    def _matched(self, steps: Touched) -> DataFrame:
+        return confirmations(steps.inside(self.ledger), steps.inside(self.stored), self.deadline)

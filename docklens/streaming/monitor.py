@@ -2,11 +2,13 @@
 
 A monitor turns a stream of readings, delivered in arrival order, into a stored table. A reading
 counts however late it is, and a repeat is ignored however late, so no watermark could ever free
-the state. It is therefore kept in tables partitioned by date, of which a batch opens only the
-dates it touches. Handling a batch a second time changes nothing.
+the state. It is therefore kept in tables partitioned by date. A batch recomputes only the windows
+or stations that it touches, and rewrites only their dates. Handling it twice changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from docklens.ingest.load import first_arrivals
 from docklens.ingest.validation import valid_readings
-from docklens.operators.extent import Extent, measure_extent
+from docklens.operators.extent import measure_extent
 from docklens.schemas import READINGS, SNAPSHOT_KEY
 from docklens.session import cached
 from docklens.sources.files import Folder
+from docklens.sources.logs import Stream, batch_writer
 from docklens.sources.tables import DatedTable
+from docklens.sources.touched import Touched
 from docklens.streaming import runner
 
 
@@ -30,12 +34,12 @@ class Monitor(ABC):
         self.folder = Folder(spark, location)
         self.progress = (self.folder / "progress").path
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+    def drain(self, stream: Stream) -> DataFrame:
         """Catch up with the stream, then stop and return the result."""
         runner.drain(self._writer(stream), self.progress)
         return self.result()
 
-    def follow(self, stream: DataFrame, every: timedelta = timedelta(minutes=1)) -> StreamingQuery:
+    def follow(self, stream: Stream, every: timedelta = timedelta(minutes=1)) -> StreamingQuery:
         """Keep the result current, until the returned query is stopped."""
         return runner.follow(self._writer(stream), self.progress, every)
 
@@ -47,8 +51,8 @@ class Monitor(ABC):
     def result(self) -> DataFrame:
         """The stored result, as of the last batch."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
+    def _writer(self, stream: Stream) -> DataStreamWriter:
+        return batch_writer(stream, self.process, self.progress)
 
     def _dated_table(self, name: str, schema: StructType, time: str, key: list[str]) -> DatedTable:
         return DatedTable(self.folder / name, schema, time=time, partition="date", key=key)
@@ -59,9 +63,10 @@ class Monitor(ABC):
         return self._dated_table("ledger", columns, "collected_at", SNAPSHOT_KEY)
 
 
-def record_first_readings(ledger: DatedTable, batch: DataFrame) -> Extent:
-    """Add a batch's valid, not yet recorded readings to a ledger; return what the batch touched."""
+@contextmanager
+def recorded(ledger: DatedTable, batch: DataFrame) -> Iterator[Touched]:
+    """Add a batch's valid, not yet recorded readings to a ledger; yield what the batch touched."""
     with cached(valid_readings(batch).select(*ledger.schema.names)) as readings:
         extent = measure_extent(readings, "collected_at")
         ledger.append_new(first_arrivals(readings), extent)
-    return extent
+        yield Touched(readings, extent)

@@ -7,16 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docklens.ingest.feed import page_messages
 from docklens.schemas import PAGES
+from docklens.sources.logs import Batching, Log, LogStream
 from docklens.sources.topics import Topic
 from docklens.streaming import runner
 
 
-def landed_pages(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
-    """The pages that a collector lands in a folder as Parquet files, as a stream."""
-    reader = spark.readStream.schema(PAGES)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+def landed_pages(spark: SparkSession, path: str, batching: Batching = Batching()) -> DataFrame:
+    """The pages that a collector lands in a folder as Parquet files, in batches of whole files."""
+    return LogStream(spark, (Log(path, PAGES, "page_id"),), batching).unordered()
 
 
 def publish_waiting(pages: DataFrame, topic: Topic, progress: str) -> None:

@@ -12,6 +12,7 @@ from docklens.ingest.messages import unpack
 from docklens.operators.frames import as_doubles, literal_rows
 from docklens.schemas import SNAPSHOT_FIELDS, STATION_FIELDS
 from docklens.sources.capture import CAPTURED_AT, Capture
+from docklens.sources.logs import Batching
 from docklens.sources.scratch import scratch_folder
 from docklens.sources.topics import FolderTopic
 from docklens.sources.warehouse import Warehouse
@@ -20,7 +21,10 @@ from docklens.streaming.confirmation import LoadConfirmationMonitor, both_stream
 from docklens.streaming.loader import Loader
 from docklens.streaming.monitor import Monitor
 from docklens.streaming.publisher import publish_waiting
-from docklens.streaming.recovery import load_until_crash
+from docklens.streaming.recovery import crashed_warehouse
+
+# However short the log, later batches meet what earlier ones stored.
+_SEVERAL_BATCHES = Batching(at_least=3)
 
 
 def publish_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def publish_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into an empty warehouse, and return the history."""
     warehouse = Warehouse.temporary(spark)
-    Loader(warehouse).drain(Capture(spark, data_dir, min_batches=2).message_stream())
+    Loader(warehouse).drain(Capture(spark, data_dir, Batching(at_least=2)).message_stream())
     return as_doubles(warehouse.history.read().select(*SNAPSHOT_FIELDS))
 
 
@@ -53,9 +57,8 @@ def consume_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash a load between its two writes and restart it; return both tables side by side."""
-    warehouse = Warehouse.temporary(spark)
-    messages = Capture(spark, data_dir, min_batches=3).message_stream()
-    load_until_crash(warehouse, messages)
+    messages = Capture(spark, data_dir, _SEVERAL_BATCHES).message_stream()
+    warehouse = crashed_warehouse(spark, messages)
     Loader(warehouse).drain(messages)
 
     history = (
@@ -87,7 +90,7 @@ def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _watch(kind: type[Monitor], spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = kind(spark, scratch_folder(spark, "monitor").path)
-    return monitor.drain(Capture(spark, data_dir).reading_stream())
+    return monitor.drain(Capture(spark, data_dir, _SEVERAL_BATCHES).reading_stream())
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +136,7 @@ def stream_unusual_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
     """Readings far from their station's usual level, as learned from before yesterday."""
-    capture = Capture(spark, data_dir)
+    capture = Capture(spark, data_dir, _SEVERAL_BATCHES)
     monitor = stations.UnusualReadingMonitor(spark, scratch_folder(spark, "monitor").path)
     monitor.learn(capture.snapshots(), before=midnight(as_of) - DAY)
     return monitor.drain(capture.reading_stream())
@@ -141,6 +144,6 @@ def stream_unusual_readings(
 
 def stream_load_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour received, the readings that reached the history in time, late or not at all."""
-    capture = Capture(spark, data_dir)
+    capture = Capture(spark, data_dir, _SEVERAL_BATCHES)
     monitor = LoadConfirmationMonitor(spark, scratch_folder(spark, "monitor").path)
     return monitor.drain(both_streams(capture.reading_stream(), capture.snapshot_stream()))

@@ -1,8 +1,9 @@
 """A recovery drill: evidence that a load which dies half-way ends as if it never had."""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from docklens.sources.logs import Stream
 from docklens.sources.tables import WholeTable
 from docklens.sources.warehouse import Warehouse
 from docklens.streaming.loader import Loader
@@ -24,7 +25,7 @@ class _FailingTable(WholeTable):
         super().replace(rows)
 
 
-def load_until_crash(warehouse: Warehouse, messages: DataFrame, good_batches: int = 1) -> bool:
+def load_until_crash(warehouse: Warehouse, messages: Stream, good_batches: int = 1) -> bool:
     """Load ``good_batches``, then die in the next between its history and latest-state writes.
 
     Returns whether there was such a batch. A plain ``Loader`` takes over from there.
@@ -37,3 +38,15 @@ def load_until_crash(warehouse: Warehouse, messages: DataFrame, good_batches: in
         if not doomed.latest.has_failed:
             raise
     return doomed.latest.has_failed
+
+
+def crashed_warehouse(spark: SparkSession, messages: Stream) -> Warehouse:
+    """A new warehouse whose load died in its second batch of valid messages, or in its only one.
+
+    If no message is valid, there is no write to die in.
+    """
+    for good_batches in (1, 0):
+        warehouse = Warehouse.temporary(spark)
+        if load_until_crash(warehouse, messages, good_batches) or not warehouse.history.dates():
+            return warehouse
+    raise RuntimeError("The recovery drill stored messages without crashing")

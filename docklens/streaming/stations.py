@@ -1,13 +1,14 @@
 """Monitors that watch each station: its status, its silences, its stock."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from docklens.functions import station
 from docklens.functions.clock import (
+    DAY,
     HOUR,
     MINUTE,
     from_micros,
@@ -17,20 +18,24 @@ from docklens.functions.clock import (
     micros,
     micros_between,
     seconds_between,
+    shift,
     utc_date,
 )
 from docklens.functions.rounding import exceeds
 from docklens.ingest.load import first_arrivals
 from docklens.ingest.validation import check_readings, is_accepted, valid_readings
-from docklens.operators.extent import measure_extent
+from docklens.operators.extent import measure_extent, on_dates
 from docklens.operators.frames import stack
-from docklens.operators.keyed import first_per_key
+from docklens.operators.keyed import broadcast_if_small, first_per_key
 from docklens.operators.scans import SLICE_ROWS, scan_before, with_sampled_slices
 from docklens.operators.series import MAX_GAP
-from docklens.schemas import DOUBLE, INSTANT, INT, LONG, SNAPSHOT_KEY, TEXT, schema
+from docklens.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, SNAPSHOT_KEY, TEXT, schema
 from docklens.session import cached
+from docklens.sources.files import OwnFolder
+from docklens.sources.scratch import store_and_measure, workspace
 from docklens.sources.tables import WholeTable
-from docklens.streaming.monitor import Monitor, record_first_readings
+from docklens.sources.touched import Touched, interrupted_dates, recompute, rewriting
+from docklens.streaming.monitor import Monitor, recorded
 
 _BEFORE_ANY_ARRIVAL = -(2**63)
 
@@ -46,6 +51,8 @@ STATUS_CHANGES = schema(
 EMPTY_SPELLS = schema(
     station_code=TEXT, started_at=INSTANT, last_seen_at=INSTANT, empty_readings=LONG
 )
+EMPTY_ALERTS = StructType([*EMPTY_SPELLS, *schema(is_absorbed=FLAG)])
+LAST_HEARD = schema(station_code=TEXT, last_heard_at=INSTANT, newest_collected_at=INSTANT)
 SILENT_STATIONS = schema(
     station_code=TEXT, last_heard_at=INSTANT, silent_seconds=DOUBLE, newest_collected_at=INSTANT
 )
@@ -110,97 +117,147 @@ class StatusChangeMonitor(Monitor):
         return self.changes.read().select(*STATUS_CHANGES.names)
 
 
-def join_spells(spells: DataFrame, group: list[str]) -> DataFrame:
-    """Join up the spells of a group that follow each other closely. Spells do not overlap."""
-    in_time = Window.partitionBy(*group).orderBy("started_at")
-    pause = micros_between(F.lag("last_seen_at").over(in_time), "started_at")
-    return (
-        spells.withColumn("after_pause", pause > micros(MAX_GAP))
-        .withColumn("spell_no", F.count_if("after_pause").over(in_time))
-        .groupBy(*group, "spell_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.sum("empty_readings").alias("empty_readings"),
-        )
-        .select(*EMPTY_SPELLS.names)
-    )
+def _is_empty_while_open() -> Column:
+    return station.is_open_for_rental() & station.is_empty()
 
 
-def daily_empty_spells(readings: DataFrame) -> DataFrame:
-    """Chains of readings without bikes at a station open for rental, cut at midnight.
+def empty_pieces(readings: DataFrame) -> DataFrame:
+    """Readings without bikes at a station open for rental, merged within each clock interval.
 
-    Readings in one clock interval as long as the allowed gap always belong together. They are
-    merged first, which leaves a station a few dozen rows a day however often it reports.
+    The intervals are as long as the allowed gap, so a piece always lies in one spell. That leaves a
+    station a few dozen rows a day however often it reports.
     """
-    pieces = (
-        readings.where(station.is_open_for_rental() & station.is_empty())
+    return (
+        readings.where(_is_empty_while_open())
         .groupBy("station_code", interval_no("collected_at", MAX_GAP))
         .agg(
             F.min("collected_at").alias("started_at"),
             F.max("collected_at").alias("last_seen_at"),
             F.count("*").alias("empty_readings"),
         )
+        .select(*EMPTY_SPELLS.names)
+    )
+
+
+def join_spells(pieces: DataFrame, wanted: Column) -> DataFrame:
+    """Join up a station's pieces that follow closely, and keep the spells with a wanted piece."""
+    in_time = Window.partitionBy("station_code").orderBy("started_at")
+    pause = micros_between(F.lag("last_seen_at").over(in_time), "started_at")
+    return (
+        pieces.withColumns({"after_pause": pause > micros(MAX_GAP), "is_wanted": wanted})
+        .withColumn("spell_no", F.count_if("after_pause").over(in_time))
+        .groupBy("station_code", "spell_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.sum("empty_readings").alias("empty_readings"),
+            F.max("is_wanted").alias("is_wanted"),
+        )
+        .where("is_wanted")
+        .select(*EMPTY_SPELLS.names)
     )
-    return join_spells(pieces.withColumn("date", utc_date("started_at")), ["station_code", "date"])
 
 
 class EmptyStationMonitor(Monitor):
-    """Keeps a table of the spells in which an open station kept reporting no bikes."""
+    """Keeps a table of the spells in which an open station kept reporting no bikes.
+
+    An alert is filed under the date on which it began. One that a late reading has joined to an
+    earlier alert stays there, marked ``is_absorbed``, and is no part of the result.
+    """
 
     def __init__(self, spark: SparkSession, location: str, min_length: timedelta = HOUR):
         super().__init__(spark, location)
         self.min_length = min_length
         self.ledger = self._ledger("is_installed", "is_renting", "bikes_available")
-        self.spells = self._dated_table(
-            "daily_spells", EMPTY_SPELLS, "started_at", ["station_code", "started_at"]
-        )
-        self.alerts = WholeTable(self.folder / "alerts", EMPTY_SPELLS)
+        key = ["station_code", "started_at"]
+        self.pieces = self._dated_table("pieces", EMPTY_SPELLS, "started_at", key)
+        self.alerts = self._dated_table("alerts", EMPTY_ALERTS, "started_at", key)
 
     def process(self, batch: DataFrame) -> None:
-        if dates := record_first_readings(self.ledger, batch).dates:
-            self.spells.replace_dates(daily_empty_spells(self.ledger.read(dates)))
-            spells = join_spells(self.spells.read(), ["station_code"])
-            length = micros_between("started_at", "last_seen_at")
-            self.alerts.replace(spells.where(length >= micros(self.min_length)))
+        with recorded(self.ledger, batch) as readings:
+            empty = readings.rows.where(_is_empty_while_open())
+            touched = Touched(empty, measure_extent(empty, "collected_at"))
+            intervals = touched.per(MAX_GAP, "station_code")
+            recompute(self.pieces, intervals, lambda own: empty_pieces(own.inside(self.ledger)))
+            touched = touched.including(interrupted_dates(self.alerts))
+            if touched.dates:
+                with workspace(batch.sparkSession, "spells") as work:
+                    self._file_alerts(*self._whole_spells(touched, work), work)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where(~F.col("is_absorbed")).select(*EMPTY_SPELLS.names)
+
+    def _whole_spells(self, touched: Touched, work: OwnFolder) -> tuple[DataFrame, set[date]]:
+        """The touched stations' spells through the touched dates, and the dates that hold them.
+
+        Further dates are opened only as long as a spell runs on into them.
+        """
+        stored, reach = set(self.pieces.dates()), DAY
+        margins = {"before": shift("started_at", -MAX_GAP), "after": shift("last_seen_at", MAX_GAP)}
+        while True:
+            near = {day for day in stored if any(abs(day - own) <= reach for own in touched.dates)}
+            pieces, unread = self.pieces.read(near), stored - near
+            if not touched.whole:
+                codes = touched.rows.select("station_code").distinct()
+                pieces = pieces.join(broadcast_if_small(codes, touched.extent.rows), "station_code")
+            spells, measured = store_and_measure(
+                join_spells(pieces, on_dates("started_at", touched.dates)).withColumns(margins),
+                work,
+                cut=F.count_if(on_dates("before", unread) | on_dates("after", unread)),
+            )
+            if not measured["cut"]:
+                return spells.drop(*margins), near
+            reach *= 4
+
+    def _file_alerts(self, spells: DataFrame, dates: set[date], work: OwnFolder) -> None:
+        """Spells only ever grow, so an alert is replaced by any longer one that contains it."""
+        is_long = micros_between("started_at", "last_seen_at") >= micros(self.min_length)
+        was_absorbed = F.col("is_absorbed").alias("was_absorbed")
+        in_time = Window.partitionBy("station_code").orderBy("started_at")
+        reached = F.max("last_seen_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        is_absorbed = F.col("was_absorbed") | (F.col("started_at") <= reached)
+        has_changed = ~F.col("is_absorbed").eqNullSafe(F.col("was_absorbed"))
+        merged, measured = store_and_measure(
+            stack(self.alerts.read(dates), spells.where(is_long))
+            .groupBy("station_code", "started_at")
+            .agg(F.max(F.struct("last_seen_at", "empty_readings", was_absorbed)).alias("longest"))
+            .select("station_code", "started_at", "longest.*")
+            .withColumn("is_absorbed", is_absorbed.eqNullSafe(True)),
+            work,
+            changed=F.collect_set(F.when(has_changed, utc_date("started_at"))),
+        )
+        with rewriting(self.alerts, measured["changed"]):
+            if measured["changed"]:
+                self.alerts.replace_dates(merged.where(on_dates("started_at", measured["changed"])))
 
 
 class SilenceMonitor(Monitor):
     """Keeps a list of the stations that have not been heard for a while, by the stream's clock.
 
-    Its state is one row per station and is indifferent to repeats, so Spark's state store holds it.
+    Its state is one row per station, and is indifferent to order and repeats.
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = 10 * MINUTE):
         super().__init__(spark, location)
         self.patience = patience
+        self.heard = WholeTable(self.folder / "last_heard", LAST_HEARD)
         self.silent = WholeTable(self.folder / "silent_stations", SILENT_STATIONS)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def process(self, batch: DataFrame) -> None:
         # Rejected readings speak for no station, but they move the clock: they go under null.
-        speaker = F.when(is_accepted(), F.col("station_code")).alias("station_code")
-        last_heard = (
-            check_readings(stream)
-            .groupBy(speaker)
-            .agg(
-                F.max("received_at").alias("last_heard_at"),
-                F.max("collected_at").alias("newest_collected_at"),
-            )
+        speaker = F.when(is_accepted(), F.col("station_code"))
+        incoming = check_readings(batch).select(speaker, "received_at", "collected_at")
+        code, *times = LAST_HEARD.names
+        both = self.heard.read().union(incoming)
+        self.heard.replace(both.groupBy(code).agg(*[F.max(name).alias(name) for name in times]))
+
+        heard = self.heard.read()
+        clock = from_micros(heard.agg(F.unix_micros(F.max("last_heard_at"))).first()[0])
+        overdue = micros_between("last_heard_at", clock) > micros(self.patience)
+        silent = heard.where(F.col("station_code").isNotNull() & overdue)
+        self.silent.replace(
+            silent.withColumn("silent_seconds", seconds_between("last_heard_at", clock))
         )
-        return super()._writer(last_heard).outputMode("complete")
-
-    def process(self, batch: DataFrame) -> None:
-        """Here a batch is the whole state: when each station was last heard."""
-        with cached(batch):
-            clock = from_micros(batch.agg(F.unix_micros(F.max("last_heard_at"))).first()[0])
-            overdue = micros_between("last_heard_at", clock) > micros(self.patience)
-            silent = batch.where(F.col("station_code").isNotNull() & overdue)
-            self.silent.replace(
-                silent.withColumn("silent_seconds", seconds_between("last_heard_at", clock))
-            )
 
     def result(self) -> DataFrame:
         return self.silent.read()

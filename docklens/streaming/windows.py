@@ -1,22 +1,33 @@
 """Monitors that aggregate readings over windows of event time. No window is ever final."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklens.functions import station
-from docklens.functions.clock import MINUTE, interval_no, interval_start, start_of_interval_no
+from docklens.functions.clock import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MINUTE,
+    interval_no,
+    interval_start,
+    micros,
+    start_of_interval_no,
+)
 from docklens.marts.quality import warn_if
 from docklens.marts.statistics import hourly_stats
-from docklens.operators.frames import stack, total
+from docklens.operators.frames import literal_rows, total
 from docklens.operators.keyed import newest
 from docklens.schemas import COUNTS, HOURLY_STATS, INSTANT, LONG, TEXT, schema
-from docklens.sources.tables import WholeTable
-from docklens.streaming.monitor import Monitor, record_first_readings
+from docklens.sources.touched import Touched, recompute
+from docklens.streaming.monitor import Monitor, recorded
 
 STEP = 5 * MINUTE
 
+_STEPS_A_DAY = DAY // STEP
+
 OVERVIEW = schema(
     window_start=INSTANT,
     stations=LONG,
@@ -63,17 +74,15 @@ def step_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def sliding_verdicts(counts: DataFrame) -> DataFrame:
-    """Verdicts for windows two steps long, including the silent ones between first and last.
+def sliding_verdicts(counts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The verdicts of windows two steps long, given by ``window_no``, even if they were silent.
 
     ``counts`` has one row per step, so this grows with the calendar and not with the readings.
     """
     step_no = interval_no("step_start", STEP)
     heard = counts.withColumn("window_no", F.explode(F.array(step_no - 1, step_no)))
-    first, end = counts.agg(F.min(step_no) - 1, F.max(step_no) + 1).first()
-    every_window = counts.sparkSession.range(first or 0, end or 0).toDF("window_no")
     return (
-        stack(heard, every_window)
+        windows.join(heard, "window_no", "left")
         .groupBy(start_of_interval_no("window_no", STEP).alias("window_start"))
         .agg(total("readings"), total("incoherent"))
         .withColumn("coherence_status", warn_if(F.col("incoherent") > 0))
@@ -92,8 +101,9 @@ class HourlyStatsMonitor(Monitor):
         )
 
     def process(self, batch: DataFrame) -> None:
-        if dates := record_first_readings(self.ledger, batch).dates:
-            self.hourly.replace_dates(hourly_stats(self.ledger.read(dates)))
+        with recorded(self.ledger, batch) as touched:
+            hours = touched.per(HOUR, "station_code")
+            recompute(self.hourly, hours, lambda own: hourly_stats(own.inside(self.ledger)))
 
     def result(self) -> DataFrame:
         return self.hourly.read().select(*HOURLY_STATS.names)
@@ -110,8 +120,9 @@ class NetworkOverviewMonitor(Monitor):
         self.overview = self._dated_table("overview", OVERVIEW, "window_start", ["window_start"])
 
     def process(self, batch: DataFrame) -> None:
-        if dates := record_first_readings(self.ledger, batch).dates:
-            self.overview.replace_dates(window_overview(self.ledger.read(dates)))
+        with recorded(self.ledger, batch) as touched:
+            steps = touched.per(STEP)
+            recompute(self.overview, steps, lambda own: window_overview(own.inside(self.ledger)))
 
     def result(self) -> DataFrame:
         return self.overview.read().select(*OVERVIEW.names)
@@ -124,12 +135,46 @@ class QualityMonitor(Monitor):
         super().__init__(spark, location)
         self.ledger = self._ledger("bikes_available", "capacity")
         self.counts = self._dated_table("step_counts", STEP_COUNTS, "step_start", ["step_start"])
-        self.verdicts = WholeTable(self.folder / "verdicts", VERDICTS)
+        self.verdicts = self._dated_table("verdicts", VERDICTS, "window_start", ["window_start"])
 
     def process(self, batch: DataFrame) -> None:
-        if dates := record_first_readings(self.ledger, batch).dates:
-            self.counts.replace_dates(step_counts(self.ledger.read(dates)))
-            self.verdicts.replace(sliding_verdicts(self.counts.read()))
+        with recorded(self.ledger, batch) as touched:
+            steps = touched.per(STEP)
+            recompute(self.counts, steps, lambda own: step_counts(own.inside(self.ledger)))
+        if touched.dates:
+            self._judge(touched)
 
     def result(self) -> DataFrame:
-        return self.verdicts.read()
+        return self.verdicts.read().select(*VERDICTS.names)
+
+    def _judge(self, touched: Touched) -> None:
+        """Rewrite the dates with a touched window, and those over which the calendar has grown."""
+        heard, step_no = self.counts.dates(), interval_no("step_start", STEP)
+        ends = self.counts.read([heard[0], heard[-1]])
+        first, last = ends.agg(F.min(step_no) - 1, F.max(step_no)).first()
+        first = max(first, (date.min - EPOCH) // STEP)
+
+        def dates_of(low: int, high: int) -> set[date]:
+            days = range(max(low, first) // _STEPS_A_DAY, high // _STEPS_A_DAY + 1)
+            return {EPOCH + day * DAY for day in days}
+
+        judged = self.verdicts.dates()
+        dates = dates_of(first, last) - set(judged)
+        if judged and min(dates, default=date.max) < judged[0]:
+            dates.add(judged[0])
+        if judged and max(dates, default=date.min) > judged[-1]:
+            dates.add(judged[-1])
+        for low, high in touched.extent.spans.values():
+            dates |= dates_of(low // micros(STEP) - 1, high // micros(STEP))
+
+        def verdicts(own: Touched) -> DataFrame:
+            starts = [((day - EPOCH) // STEP,) for day in own.dates]
+            each = F.explode(F.sequence("start", F.col("start") + _STEPS_A_DAY - 1))
+            windows = literal_rows(self.folder.spark, starts, "start long").select(
+                each.alias("window_no")
+            )
+            following = [day + DAY for day in own.dates if day < date.max]
+            counts = self.counts.read([*own.dates, *following])
+            return sliding_verdicts(counts, windows.where(F.col("window_no").between(first, last)))
+
+        recompute(self.verdicts, Touched().including(dates), verdicts)

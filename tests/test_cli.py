@@ -34,7 +34,7 @@ def test_from_pages_to_reports(spark, run, tmp_path):
 
     run("init", warehouse, "--history", tmp_path / "history", "--state", tmp_path / "state")
     run("publish", tmp_path / "pages", *topic, "--progress", tmp_path / "published")
-    cycle = json.loads(run("cycle", warehouse, *topic, *as_of))
+    cycle = json.loads(run("cycle", warehouse, *topic, *as_of, "--batch-messages", 2))
     assert cycle["loaded"] == {"accepted": 2, "rejected": 1, "appended": 2}
     assert json.loads(run("load", warehouse, *topic, "--consumer", "replay"))["appended"] == 0
     assert ["2025-04-07"] in json.loads(run("compact", warehouse)).values()
@@ -58,6 +58,8 @@ def test_from_pages_to_reports(spark, run, tmp_path):
 
     run("query", "quality_report", warehouse, *as_of, "--output", tmp_path / "checks")
     assert values(spark.read.parquet(str(tmp_path / "checks")), "row_count") == [0, 3]
+    run("query", "quality_report", warehouse, "--output", tmp_path / "checks_today")
+    assert values(spark.read.parquet(str(tmp_path / "checks_today")), "row_count") == [0, 0]
 
 
 def test_a_monitor_that_needs_a_baseline_says_so(run, tmp_path):

@@ -13,12 +13,13 @@ from docklens.operators import keyed
 from docklens.plans.refresh import refresh_statistics
 from docklens.schemas import CAPTURED_STATE, MESSAGES, PAGES, READINGS
 from docklens.sources.capture import Capture
+from docklens.sources.logs import Batching, batch_writer
 from docklens.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from docklens.sources.warehouse import Warehouse
 from docklens.streaming import runner
 from docklens.streaming.loader import Loader
 from docklens.streaming.publisher import landed_pages, publish_waiting, start_publisher
-from docklens.streaming.recovery import load_until_crash
+from docklens.streaming.recovery import crashed_warehouse, load_until_crash
 from tests.builders import at, batch, frame, land, message, page, reading, record, snapshot
 from tests.compare import assert_rows, rows, table_rows, values
 
@@ -34,7 +35,7 @@ SECOND = [
 
 def land_batch(folder, payloads, first_offset=0) -> FolderTopic:
     land(folder, [message(*entry) for entry in enumerate(payloads, first_offset)], MESSAGES)
-    return FolderTopic(str(folder), files_per_batch=1)
+    return FolderTopic(str(folder), Batching(rows=4))
 
 
 def assert_holds_both_batches(warehouse: Warehouse) -> None:
@@ -178,26 +179,56 @@ def test_the_publisher_resumes_without_losing_or_repeating_messages(spark, tmp_p
     assert_rows(published, [(1, 0, "é".encode()), (3, 1, "é".encode())])
 
 
-def test_a_captured_log_is_replayed_in_order(spark, awkward_dir, tmp_path):
+def delivered_offsets(stream, progress, fail_at: int | None = None) -> list[list[int]]:
     batches = []
-    stream = Capture(spark, awkward_dir, min_batches=4).message_stream()
-    writer = stream.writeStream.foreachBatch(
-        lambda messages, _: batches.append(sorted(values(messages, "msg_offset")))
-    )
-    runner.drain(writer, str(tmp_path))
+
+    def handle(messages) -> None:
+        if len(batches) == fail_at:
+            raise OSError("lost")
+        batches.append(sorted(values(messages, "msg_offset")))
+
+    runner.drain(batch_writer(stream, handle, str(progress)), str(progress))
+    return batches
+
+
+def test_a_captured_log_is_replayed_in_order(spark, awkward_dir, tmp_path):
+    stream = Capture(spark, awkward_dir, Batching(at_least=4)).message_stream()
+    batches = delivered_offsets(stream, tmp_path)
     assert len(batches) == 4
     offsets = [row["msg_offset"] for row in table_rows(awkward_dir, "station_messages")]
     assert sum(batches, []) == sorted(offsets)
 
 
-@pytest.mark.parametrize("min_batches", [1, 2])
-def test_a_captured_log_may_be_a_folder_of_unordered_files(spark, warehouse, tmp_path, min_batches):
+@pytest.mark.parametrize("at_least", [1, 2])
+def test_a_captured_log_may_be_a_folder_of_unordered_files(spark, warehouse, tmp_path, at_least):
     land_batch(tmp_path / "station_messages.parquet", SECOND, 10)
     land_batch(tmp_path / "station_messages.parquet", FIRST)
-    Loader(warehouse).drain(Capture(spark, str(tmp_path), min_batches).message_stream())
+    capture = Capture(spark, str(tmp_path), Batching(at_least=at_least))
+    Loader(warehouse).drain(capture.message_stream())
     assert_holds_both_batches(warehouse)
 
 
+def test_batches_stay_bounded_within_a_file_and_resume_after_a_failure(spark, tmp_path):
+    folder = tmp_path / "odd name é%20"
+    land_batch(folder, [b""] * 70, 30)
+    land_batch(folder, [b""] * 30)
+    stream = FolderTopic(str(folder), Batching(rows=5)).stream(spark)
+    with pytest.raises(StreamingQueryException, match="lost"):
+        delivered_offsets(stream, tmp_path / "progress", fail_at=2)
+    expected = [list(range(first, first + 5)) for first in range(10, 100, 5)]
+    assert delivered_offsets(stream, tmp_path / "progress") == expected
+
+    third = sum(file.stat().st_size for file in folder.iterdir()) // 3 + 1
+    by_size = FolderTopic(str(folder), Batching(stored_bytes=third)).stream(spark)
+    assert list(map(len, delivered_offsets(by_size, tmp_path / "again"))) == [34, 33, 33]
+
+
+def test_the_recovery_drill_also_crashes_on_a_single_message(spark, tmp_path):
+    messages = land_batch(tmp_path / "topic", FIRST[:1]).stream(spark)
+    crashed = crashed_warehouse(spark, messages)
+    assert (crashed.history.read().count(), crashed.latest.read().count()) == (1, 0)
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker:9092", "stations", 5_000, {"kafka.security.protocol": "SSL"})
     both = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

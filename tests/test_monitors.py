@@ -7,16 +7,25 @@ from pyspark.errors import StreamingQueryException
 
 from docklens.functions.clock import DAY, midnight
 from docklens.functions.station import station_status
+from docklens.ingest.imports import adopt_history
 from docklens.ingest.validation import valid_readings
 from docklens.operators.frames import as_doubles
-from docklens.schemas import READINGS
+from docklens.schemas import CAPTURED_HISTORY, READINGS, STORED_ROWS
 from docklens.sources.capture import CAPTURED_AT, Capture
 from docklens.specs import sql_spec
 from docklens.streaming import stations, windows
-from docklens.streaming.confirmation import STORED_ROWS, LoadConfirmationMonitor, both_streams
+from docklens.streaming.confirmation import LoadConfirmationMonitor, both_streams
 from docklens.streaming.monitor import Monitor
-from tests.builders import at, frame, land, reading, snapshot
-from tests.compare import assert_rows, rows, run_sql, table_rows, values
+from tests.builders import at, frame, land, reading, snapshot, stored
+from tests.compare import (
+    assert_rows,
+    counting_inputs,
+    data_files,
+    rows,
+    run_sql,
+    table_rows,
+    values,
+)
 
 MONITORS = {
     "stream_hourly_stats": windows.HourlyStatsMonitor,
@@ -99,11 +108,16 @@ def test_status_changes_do_not_depend_on_the_slices(spark, awkward_dir):
     assert_is_stated_result("stream_status_changes", changes, awkward_dir)
 
 
-def test_a_late_reading_joins_two_alerts_across_midnight(spark, tmp_path):
-    def empty_at(*minutes):
-        readings = [reading(100 + minute, snapshot("1", at(minute), 0)) for minute in minutes]
+@pytest.fixture
+def empty_at(spark):
+    def batch(*minutes: int, code: str = "1"):
+        readings = [reading(100 + minute, snapshot(code, at(minute), 0)) for minute in minutes]
         return frame(spark, readings, READINGS)
 
+    return batch
+
+
+def test_a_late_reading_joins_two_alerts_across_midnight(spark, tmp_path, empty_at):
     monitor = stations.EmptyStationMonitor(spark, str(tmp_path))
     monitor.process(empty_at(-90, -60, -30, 30, 60, 90))
     assert_rows(monitor.result(), [("1", at(-90), at(-30), 3), ("1", at(30), at(90), 3)])
@@ -111,6 +125,60 @@ def test_a_late_reading_joins_two_alerts_across_midnight(spark, tmp_path):
     assert_rows(monitor.result(), [("1", at(-90), at(90), 7)])
 
 
+def test_an_alert_of_many_days_grows_without_rewriting_other_dates(spark, tmp_path, empty_at):
+    monitor, four_days = stations.EmptyStationMonitor(spark, str(tmp_path)), 4 * 24 * 60
+    monitor.process(empty_at(*range(-four_days, 0, 30), 30, 60, 90))
+    monitor.process(empty_at(0))
+    monitor.process(empty_at(0, 30, 60, code="2"))
+    before = data_files(tmp_path / "alerts")
+    monitor.process(empty_at(120))
+    changed = before ^ data_files(tmp_path / "alerts")
+    assert {file.parent.name for file in changed} == {"date=2025-04-03"}
+    assert_rows(monitor.result(), [("1", at(-four_days), at(120), 197), ("2", at(0), at(60), 3)])
+
+
+def test_verdicts_fill_new_gaps_and_leave_other_dates_alone(spark, tmp_path, empty_at):
+    monitor, day = windows.QualityMonitor(spark, str(tmp_path)), 24 * 60
+    for minute in [600, 600 + 2 * day, 600 - 2 * day]:
+        monitor.process(empty_at(minute))
+    before = data_files(tmp_path / "verdicts")
+    monitor.process(empty_at(day))
+    changed = before ^ data_files(tmp_path / "verdicts")
+    assert {file.parent.name for file in changed} == {"date=2025-04-07", "date=2025-04-08"}
+    heard = {time - back for time in [600, 600 + 2 * day, 600 - 2 * day, day] for back in (0, 5)}
+    expected = [(at(start), start in heard) for start in range(min(heard), max(heard) + 1, 5)]
+    assert_rows(monitor.result().select("window_start", "readings"), expected)
+
+
+@pytest.mark.parametrize(
+    ("kind", "module", "aggregation", "batches"),
+    [
+        (windows.HourlyStatsMonitor, windows, "hourly_stats", 20),
+        (windows.NetworkOverviewMonitor, windows, "window_overview", 3),
+        (windows.QualityMonitor, windows, "step_counts", 3),
+        (stations.EmptyStationMonitor, stations, "empty_pieces", 3),
+    ],
+)
+def test_the_rows_aggregated_for_a_batch_do_not_grow_with_the_day(
+    spark, tmp_path, monkeypatch, empty_at, kind, module, aggregation, batches
+):
+    sizes, monitor = counting_inputs(monkeypatch, module, aggregation), kind(spark, str(tmp_path))
+    for hour in range(batches):
+        monitor.process(empty_at(60 * hour, 60 * hour + 1))
+    assert sizes == [2] * batches
+
+
+def test_a_reading_in_an_adopted_archive_counts_as_stored(spark, warehouse, tmp_path):
+    archived, missing = snapshot("1", at(0)), snapshot("2", at(0))
+    land(tmp_path / "archive", [stored(archived)], CAPTURED_HISTORY)
+    adopt_history(warehouse, str(tmp_path / "archive"))
+    land(tmp_path / "readings", [reading(1, archived), reading(2, missing)], READINGS)
+    readings = watch(spark, tmp_path / "readings", READINGS)
+    monitor = LoadConfirmationMonitor(spark, str(tmp_path / "monitor"))
+    found = monitor.drain(both_streams(readings, warehouse.history.stored_rows()))
+    assert_rows(found, [(at(0), 2, 1, 0, 1)])
+
+
 def test_a_station_that_comes_back_leaves_the_silent_list(spark, tmp_path):
     monitor = stations.SilenceMonitor(spark, str(tmp_path / "monitor"))
     stream = watch(spark, tmp_path / "readings", READINGS)

@@ -110,8 +110,8 @@ def test_an_adopted_archive_behaves_like_an_imported_one(spark, warehouse, tmp_p
 
 def test_a_load_during_a_refresh_leaves_its_date_stale(spark, warehouse):
     import_history(warehouse, history(spark, EVERY_OTHER_DAY[:2]))
-    with warehouse.freshness.refreshing() as dates:
-        assert len(dates) == 2
+    with warehouse.freshness.refreshing() as stale:
+        assert len(stale.dates) == 2
         load_message_batch(warehouse, batch(spark, [snapshot("2", at(0))]))
     assert warehouse.freshness.stale_dates() == [at(0).date()]
 
