@@ -35,10 +35,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def url_rules(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, URL_RULES, "host: string, path: string, verdict: string")
-
-
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, and list what the archives hold when they are read back."""
     with workspace(spark, "warc") as work:
@@ -47,10 +43,14 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         return resolve_revisits(read_archives(spark, path)).drop("archive", "offset")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by the policy and by the aliases that the pages declare."""
+def url_verdicts(spark: SparkSession, folder: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page, by the policy, the links it declares and a crawl's redirects."""
     pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, url_rules(spark), declared_links(pages))
+    links = declared_links(pages)
+    if redirects is not None:
+        links = links.unionByName(redirects.select("source", "target"))
+    rules = literal_rows(spark, URL_RULES, "host: string, path: string, verdict: string")
+    return judge_urls(pages, rules, links)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
