@@ -7,7 +7,7 @@ is missing or cut off, makes whole dates count as stale.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
@@ -36,13 +36,14 @@ class Freshness:
         self._tables = folder / "touched"
         self._written: dict[str, OwnFolder] = {}
 
-    def note_load(self, dates: Iterable[date], rows: DataFrame | None = None) -> None:
+    def note_load(self, dates: Collection[date], rows: DataFrame | None = None) -> None:
         """Call after writing to ``dates``, and also after a retry that had nothing left to add.
 
-        Given the ``rows``, only their stations and hours go stale.
+        Given the ``rows``, only their stations and hours go stale. That is not worth recording
+        for dates that were never refreshed.
         """
         mark = uuid4().hex
-        if rows is not None:
+        if rows is not None and self._read(_REFRESHED_NOTE).keys() & dates:
             self._written[mark] = self._tables.new_child(mark)
             hours = rows.select("station_code", hour_start().alias("collected_at")).distinct()
             with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
