@@ -9,7 +9,7 @@ The text is shuffled once. Every later level moves 16 bytes per pair and halves
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import count, pairwise
 
@@ -88,7 +88,7 @@ def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     texts = docs.select(document_key("text"), F.col("text").cast("string"))
-    blocks = texts.mapInArrow(partial(_text_blocks, block_bytes), _BLOCKS)
+    blocks = _cut_in_order(texts, partial(_text_blocks, block_bytes))
     with stepwise(docs.sparkSession, "block-names") as work:
         levels = []
         for level in count():
@@ -98,7 +98,7 @@ def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
             levels.append(named)
             if not measured["open"]:
                 break
-            blocks = _name_strings(named).mapInArrow(_pair_blocks, _BLOCKS)
+            blocks = _cut_in_order(_name_strings(named), _pair_blocks)
         whole = _with_twins_named(reduce(DataFrame.union, levels), whole=True)
         rows = levels[0].where(F.col("position") == 0).select("doc", "sha256")
         both = rows.unionByName(whole.select("doc", "name"), allowMissingColumns=True)
@@ -111,6 +111,11 @@ def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
         )
 
 
+def _cut_in_order(docs: DataFrame, cut: Callable) -> DataFrame:
+    """The order decides which twin carries the bytes, so a task that is redone must keep it."""
+    return docs.sortWithinPartitions("doc").mapInArrow(cut, _BLOCKS)
+
+
 def _sorted_into_names(blocks: DataFrame, level: int) -> DataFrame:
     """Replace each block by its name. Twins, which carry no bytes, are scattered and get none."""
     has_bytes = F.col("block").isNotNull()
