@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from docklens.llm.arrays import byte_strings, changes, flat_bytes, run_bounds
 from docklens.llm.rows import document_key, shuffle_partitions
 from docklens.session import ship_with_tasks
+from docklens.sources.scratch import store
 
 ship_with_tasks(__name__)
 
 SHARD_BYTES = 4 << 20
 
+_ROW_OVERHEAD = 32
 # The byte sent with a hash: its occurrences in the shard, and whether any of them is indexed.
 _MOST_COUNTED = 0x7F
 _INDEXED = 0x80
@@ -63,10 +65,19 @@ class Shards:
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
         texts = docs.select(document_key("text"), F.col("text").cast("string"))
-        size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-        needed = math.ceil(((size or 0) + 32 * rows) / shard_bytes)
+        load = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD
+        keys = texts.groupBy("doc").agg(F.sum(load).alias("load"), F.count("*").alias("rows"))
+        is_crowd = (F.col("rows") > 1) & (F.col("load") > shard_bytes)
+        size, crowds = keys.agg(F.sum("load"), F.count_if(is_crowd)).first()
+        needed = math.ceil((size or 0) / shard_bytes)
         self.total = max(needed, shuffle_partitions(docs.sparkSession))
-        self._texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(self.total)))
+        route = F.xxhash64("doc")
+        if crowds:
+            # Only a number tells repeated rows apart, and only a stored one holds across retries.
+            texts = store(texts.withColumn("copy", F.monotonically_increasing_id()))
+            route = F.xxhash64("copy")
+        shard = F.pmod(route, F.lit(self.total)).alias("shard")
+        self._texts = texts.select("doc", "text", shard)
 
     def frequencies(self, hasher: Hasher) -> DataFrame:
         """Mail that tells each shard how often its hashes occur in the corpus, if indexed."""

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from docklens.llm.shards import Shards
 from docklens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import bag, documents, odd_rows, prose, words_of
 
@@ -49,5 +51,16 @@ def test_texts_of_two_words_agree_with_brute_force(spark, width, crowded_hits):
     assert bag(found, *COLUMNS) == by_counting_windows(rows, width)
 
 
+def test_a_crowd_of_repeated_rows_is_spread_over_the_shards(spark):
+    rows = [(None, prose(0, 40))] * 300 + [(n, prose(n, 40)) for n in range(1, 600)]
+    docs = documents(spark, rows)
+    sizes = Shards(docs, 20_000).visit(
+        spark.range(1).toDF("shard"), lambda shard: pa.table({"n": [len(shard.docs)]}), "n long"
+    )
+    assert max(size for (size,) in sizes.collect()) < 100
+    found = remove_repeated_passages(docs, 35, shard_bytes=20_000)
+    assert bag(found, *COLUMNS) == by_counting_windows(rows, 35)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
