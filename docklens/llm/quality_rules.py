@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs carry a guarantee: learn, then test (Angelopoulos et al., 2021).
 
 A rule rejects a text in which some share, say of symbols, is above a cutoff. A quarter of the
-labelled documents proposes the cutoffs. The others are the holdout: in each stratum, the proposal
-is tested on its good documents at ever smaller leniency, by an exact binomial bound, until a test
-fails. Testing in that fixed order needs no correction, and Bonferroni's covers the strata.
+labelled documents proposes the cutoffs, and how far each stratum would gain by tightening them. The
+others are the holdout: in each stratum, ever stricter cutoffs are tested on its good documents by
+an exact binomial bound, until a test fails or the proposal is reached. Testing in that fixed order
+needs no correction, and Bonferroni's covers the strata.
 
 So with the chosen confidence, in all strata at once, the rules together reject at most the chosen
 share of the good documents that pass the base checks. That takes the holdout as a random draw.
@@ -28,8 +29,8 @@ ship_with_tasks(__name__)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# The factors by which the proposed cutoffs are raised, in the order in which they are tested.
-LENIENCIES = [2 ** (step / 4) for step in range(16, -1, -1)]
+# The factors by which the proposed cutoffs are scaled, in the order in which they are tested.
+LENIENCIES = [2 ** (step / 4) for step in range(16, -9, -1)]
 
 _CUTOFF_STEPS = 200
 _PROPOSING_ONE_IN = 4
@@ -109,12 +110,18 @@ def calibrate(examples: DataFrame, max_false_rejection: float, confidence: float
     proposes = F.pmod(F.xxhash64("doc_id"), F.lit(_PROPOSING_ONE_IN)) == 0
     cutoffs = _proposed_cutoffs(examples.where(proposes))
     worst = F.array_max(F.array(F.lit(0.0), *_excesses(cutoffs).values()))
-    rejected = [F.count_if(F.col("worst") > leniency) for leniency in LENIENCIES]
+    is_trial = ~proposes & (F.col("label") == 1)
+    worth = F.when(~proposes, 0).when(F.col("label") == 1, -_COST_OF_GOOD).otherwise(1)
+    rejections = [F.col("worst") > leniency for leniency in LENIENCIES]
     trials = store(
-        examples.where(~proposes & (F.col("label") == 1))
-        .select("stratum", worst.alias("worst"))
+        examples.withColumn("worst", worst)
         .groupBy("stratum")
-        .agg(F.count("*").alias("size"), F.array(*rejected).alias("rejected"))
+        .agg(
+            F.count_if(is_trial).alias("size"),
+            F.array(*[F.count_if(is_trial & each) for each in rejections]).alias("rejected"),
+            F.array(*[F.sum(worth * each.cast("int")) for each in rejections]).alias("gains"),
+        )
+        .where(F.col("size") > 0)
     )
     error = (1 - confidence) / max(trials.count(), 1)
     strata = trials.mapInArrow(partial(_certify, max_false_rejection, error), _CERTIFICATES)
@@ -163,11 +170,12 @@ def _proposed_cutoffs(examples: DataFrame) -> dict[str, float]:
 
 
 def _certify(max_risk: float, error: float, batches):
-    """The last leniency of each stratum before the first whose bound exceeds ``max_risk``."""
+    """Each stratum's proposed leniency, or the last before a bound exceeds ``max_risk``."""
 
-    def strictest(size: int, rejected: list[int]) -> dict[str, float]:
-        passed = {}
-        for leniency, events in zip(LENIENCIES, rejected):
+    def strictest(size: int, rejected: list[int], gains: list[int]) -> dict[str, float]:
+        common, passed = LENIENCIES.index(1), {}
+        proposed = common + np.argmax(gains[common:])
+        for leniency, events in zip(LENIENCIES[: proposed + 1], rejected):
             bound = binomial_upper_bound(events, size, error) if events < max_risk * size else 1
             if bound > max_risk:
                 break
@@ -176,5 +184,5 @@ def _certify(max_risk: float, error: float, batches):
 
     schema = pa.schema({"leniency": pa.float64(), "risk_bound": pa.float64()})
     for batch in batches:
-        found = list(map(strictest, batch["size"].to_pylist(), batch["rejected"].to_pylist()))
+        found = [strictest(**row) for row in batch.drop_columns("stratum").to_pylist()]
         yield pa.RecordBatch.from_pylist(found, schema).add_column(0, "stratum", batch["stratum"])

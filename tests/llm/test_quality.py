@@ -106,7 +106,7 @@ def test_each_stratum_gets_the_leniency_that_its_good_documents_need(spark):
     docs = documents(spark, rows, WITH_LANGUAGE)
     found = apply_quality_rules(docs, labelled(spark, truth.items())).collect()
     leniency = {row.stratum: row.leniency for row in found}
-    assert leniency[None] == 1 < leniency["code"] and leniency["rare"] is None
+    assert leniency[None] < 1 < leniency["code"] and leniency["rare"] is None
     assert all(row.risk_bound <= 0.05 for row in found if row.leniency)
     dropped = Counter((row.stratum, truth[row.doc_id]) for row in found if not row.kept)
     assert dropped[None, 0] > 1450 and dropped[None, 1] == dropped["rare", 0] == 0
