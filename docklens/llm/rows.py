@@ -42,6 +42,8 @@ def whole_row(rows: DataFrame, without: str | None = None) -> Column:
 def pick_documents(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
     """For every ``doc`` in ``wanted``, one row of ``docs`` with that key, in all its columns."""
     tie_break = F.to_json(whole_row(docs, without="text"))
+    # With the type of a stored key, the window and the join share one shuffle of the texts.
+    key = key.cast(DOCUMENT_KEY).alias("doc")
     keyed = docs.select(key, whole_row(docs), tie_break.alias("tie_break"))
     turn = F.row_number().over(Window.partitionBy("doc").orderBy("tie_break"))
     distinct = keyed.withColumn("turn", turn).where(F.col("turn") == 1)
