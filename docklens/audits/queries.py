@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklens.audits import deliveries, history
+from docklens.audits import deliveries, drift, history
 from docklens.ingest.validation import check_messages, is_accepted
 from docklens.sources.capture import Capture
 
@@ -12,6 +12,11 @@ def feed_cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.feed_cycles(Capture(spark, data_dir).pages())
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that the API sent in each cycle, and how their shares moved."""
+    return drift.schema_drift(Capture(spark, data_dir).pages())
+
+
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why messages are rejected, hour by hour, and whether one station or many are at fault."""
     checked = check_messages(Capture(spark, data_dir).messages())
