@@ -1,19 +1,23 @@
 """The warehouse jobs, each run on a fresh warehouse that is filled from a capture."""
 
+from collections.abc import Sequence
+from dataclasses import astuple, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docklens.functions.clock import MINUTE
 from docklens.ingest.imports import adopt_history, bootstrap, import_latest
 from docklens.ingest.load import load_reading_batch
 from docklens.marts.latest import latest_from_history
 from docklens.marts.statistics import daily_corrections, daily_stats
-from docklens.operators.frames import as_doubles, stack
+from docklens.operators.frames import as_doubles, literal_rows, stack
 from docklens.plans import refresh
 from docklens.plans.cycle import run_cycle, station_inventory
 from docklens.plans.export import DAILY_TABLE, export_marts
 from docklens.plans.report import deliver_report, station_scorecard
+from docklens.plans.sync import SyncCounts, sync_tables
 from docklens.schemas import SNAPSHOT_FIELDS
 from docklens.session import run_together
 from docklens.sources.capture import CAPTURED_AT, Capture
@@ -157,3 +161,29 @@ def export_to_database(
         "saturated_count",
         "empty_count",
     )
+
+
+def sync_analyst_database(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = CAPTURED_AT,
+    database: Database | None = None,
+    tables: Sequence[str] | None = None,
+) -> DataFrame:
+    """Sync the tables to a database before and after a cycle; return what each sync sent.
+
+    Without a ``database`` it uses one inside this process, which a cluster could not reach.
+    """
+    database = database or Database.in_process(spark)
+    warehouse = _complete_warehouse(spark, data_dir, as_of - 5 * MINUTE)
+    before = sync_tables(warehouse, database, tables)
+    run_cycle(warehouse, Capture(spark, data_dir).message_stream(), as_of)
+    after = sync_tables(warehouse, database, tables)
+    lines = [
+        (sync_no, name, *astuple(counts))
+        for sync_no, synced in enumerate([before, after], start=1)
+        for name, counts in synced.items()
+    ]
+    sizes = ", ".join(f"{field.name} long" for field in fields(SyncCounts))
+    report = literal_rows(spark, lines, f"sync_no int, table_name string, {sizes}")
+    return report.drop("deleted_rows")
