@@ -51,6 +51,6 @@ def mean_rate_as_percentage(rate: ColumnOrName) -> Column:
     return rounded_ratio(F.sum(rate) * 10_000, F.count(rate) * 100, 1)
 
 
-def exceeds(score: ColumnOrName, limit: float) -> Column:
+def exceeds(score: ColumnOrName, limit: float, tolerance: float = 5e-11) -> Column:
     """Whether a score's size is above ``limit`` by more than the order of summing can explain."""
-    return F.abs(score) > limit + 5e-11
+    return F.abs(score) > limit + tolerance

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import MINUTE, instant, interval_start, now
 from docklens.ingest.enrichment import enrich
-from docklens.ingest.validation import check_messages, check_readings, is_accepted
+from docklens.ingest.validation import Rules, check_messages, check_readings, is_accepted
 from docklens.marts.latest import upsert_latest
 from docklens.operators.extent import Extent, measure_extent, measure_extents
 from docklens.operators.frames import stack, total
@@ -62,11 +62,28 @@ def append_snapshots(
     return appended
 
 
+def store_readings(
+    warehouse: Warehouse, readings: DataFrame, extent: Extent, loaded_at: datetime
+) -> int:
+    """Write valid readings to the history, then to the latest state. Returns the new snapshots."""
+    if not extent.rows:
+        return 0
+    with cached(first_arrivals(readings.select("arrival_no", *STATION_FIELDS))) as firsts:
+        appended = append_snapshots(warehouse, firsts, extent, loaded_at)
+        # The whole batch, not only what was appended: in a retry, nothing is.
+        newest = newest_snapshots(firsts).withColumn("arrival_no", F.lit(0))
+        upsert_latest(warehouse, newest, loaded_at)
+    return appended
+
+
 def load_message_batch(
-    warehouse: Warehouse, messages: DataFrame, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    messages: DataFrame,
+    loaded_at: datetime | None = None,
+    rules: Rules = Rules(),
 ) -> LoadCounts:
     """Decode and validate raw messages, then write quarantine, history and latest state."""
-    checked = check_messages(messages).withColumns(
+    checked = check_messages(messages, rules).withColumns(
         {
             "arrival_no": F.struct(*MESSAGE_POSITION),
             # Only the quarantine needs the payload, which is most of a batch's bytes.
@@ -87,24 +104,13 @@ def load_reading_batch(
 def _load(
     warehouse: Warehouse, checked: DataFrame, rejects: DatedTable, loaded_at: datetime
 ) -> LoadCounts:
-    def store_accepted(extent: Extent) -> int:
-        if not extent.rows:
-            return 0
-        readings = checked.where(is_accepted()).select("arrival_no", *STATION_FIELDS)
-        with cached(first_arrivals(readings)) as firsts:
-            appended = append_snapshots(warehouse, firsts, extent, loaded_at)
-            # The whole batch, not only what was appended: in a retry, nothing is.
-            newest = newest_snapshots(firsts).withColumn("arrival_no", F.lit(0))
-            upsert_latest(warehouse, newest, loaded_at)
-        return appended
-
     filed_under = F.when(is_accepted(), F.col("collected_at")).otherwise(F.col(rejects.time))
     with cached(checked):
         extents = measure_extents(checked, filed_under, is_accepted())
         accepted, rejected = extents[True], extents[False]
         appended, _ = run_together(
             checked.sparkSession,
-            lambda: store_accepted(accepted),
+            lambda: store_readings(warehouse, checked.where(is_accepted()), accepted, loaded_at),
             lambda: set_aside(rejects, checked, rejected),
         )
     return LoadCounts(accepted.rows, rejected.rows, appended)

@@ -4,6 +4,7 @@ A row that breaks a rule gets the name of the first such rule as its ``reject_re
 aside with that reason and never fails a load.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docklens.functions import reusable
 from docklens.ingest.messages import unpack, with_instants
+from docklens.operators.frames import with_column_once
 from docklens.schemas import COUNTS, FLAGS, READINGS
 
 # The limits of the history's columns.
@@ -25,34 +27,52 @@ _MESSAGES_PER_OFFSET = 4_096
 _PARTITIONS = 4_096
 
 
-def _reject_reason(is_malformed: Column, lacks_time: Column, has_bad_time: Column) -> Column:
+@dataclass(frozen=True)
+class Rules:
+    """The part of the validation that an operator may change.
+
+    ``extra`` pairs a reason with the SQL condition, over the station fields, that rejects a row.
+    These are tried in order, after the constraints without which a row could not be stored.
+    """
+
+    max_code_length: int = MAX_CODE_LENGTH
+    max_name_length: int = MAX_NAME_LENGTH
+    extra: tuple[tuple[str, str], ...] = ()
+
+
+def _reject_reason(
+    rules: Rules, is_malformed: Column, lacks_time: Column, has_bad_time: Column
+) -> Column:
     code, name, capacity = F.col("station_code"), F.col("station_name"), F.col("capacity")
     overflows = F.col("bikes_available") >= capacity.cast("long") * OCCUPANCY_LIMIT
-    rules = {
+    too_long = (F.length(code) > rules.max_code_length) | (F.length(name) > rules.max_name_length)
+    constraints = {
         "malformed": is_malformed,
         "missing_station_code": code.isNull() | (code == ""),
         "negative_capacity": capacity < 0,
         "missing_required": reduce(or_, map(F.isnull, [*COUNTS, *FLAGS]), lacks_time),
         "count_out_of_range": (F.least(*COUNTS) < 0) | (F.greatest(*COUNTS) > MAX_COUNT),
-        "too_long": (F.length(code) > MAX_CODE_LENGTH) | (F.length(name) > MAX_NAME_LENGTH),
+        "too_long": too_long,
         "bad_timestamp": has_bad_time,
         "occupancy_overflow": (capacity > 0) & overflows,
     }
-    return F.coalesce(*[F.when(is_broken, reason) for reason, is_broken in rules.items()])
+    tests = [*constraints.items(), *[(reason, F.expr(sql)) for reason, sql in rules.extra]]
+    return F.coalesce(*[F.when(is_broken, reason) for reason, is_broken in tests])
 
 
 @reusable
 def _reading_reason() -> Column:
     never = F.lit(False)
-    return _reject_reason(never, lacks_time=F.isnull("collected_at"), has_bad_time=never)
+    return _reject_reason(Rules(), never, lacks_time=F.isnull("collected_at"), has_bad_time=never)
 
 
 @reusable
-def _message_reason(times_as_sent: str) -> Column:
+def _message_reason(times_as_sent: str, rules: Rules) -> Column:
     sent = F.col(times_as_sent)
     # An empty report time is no fault: it is how the feed says that a station never reported.
     bad_report_time = (sent["last_reported"] != "") & F.isnull("last_reported")
     return _reject_reason(
+        rules,
         F.col("is_malformed"),
         lacks_time=sent["collected_at"].isNull(),
         has_bad_time=F.isnull("collected_at") | bad_report_time,
@@ -64,10 +84,10 @@ def check_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reject_reason", _reading_reason())
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add the decoded station fields and ``reject_reason`` to raw messages."""
     unpacked = unpack(messages).withColumn("_sent", F.struct("last_reported", "collected_at"))
-    checked = with_instants(unpacked).withColumn("reject_reason", _message_reason("_sent"))
+    checked = with_instants(unpacked).withColumn("reject_reason", _message_reason("_sent", rules))
     return checked.drop("_sent", "is_malformed")
 
 
@@ -87,8 +107,17 @@ def as_readings(messages: DataFrame) -> DataFrame:
     in_partition = F.col("msg_offset") * _MESSAGES_PER_OFFSET + F.col("msg_index")
     arrival_no = in_partition * _PARTITIONS + F.col("msg_partition")
     code = F.when(is_accepted(), F.col("station_code"))
-    return (
-        check_messages(messages)
-        .withColumns({"arrival_no": arrival_no, "station_code": code})
-        .select(*READINGS.names)
+    checked = check_messages(messages).withColumns({"arrival_no": arrival_no, "station_code": code})
+    return with_column_once(checked, "_reading", F.struct(*READINGS.names)).select("_reading.*")
+
+
+def with_message_position(events: DataFrame) -> DataFrame:
+    """Add the offset, index and partition that ``as_readings`` packed into ``arrival_no``."""
+    in_partition = f"arrival_no DIV {_PARTITIONS}"
+    return events.withColumns(
+        {
+            "msg_offset": F.expr(f"{in_partition} DIV {_MESSAGES_PER_OFFSET}"),
+            "msg_index": (F.expr(in_partition) % _MESSAGES_PER_OFFSET).cast("int"),
+            "msg_partition": (F.col("arrival_no") % _PARTITIONS).cast("int"),
+        }
     )

@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -23,13 +24,19 @@ from docklens.schemas import INSTANT
 from docklens.sources.files import Folder
 
 _POSITION_NOTE = "_ranges.json"
+# A cut between batches is off by at most one in so many rows of a batch.
+_CUT_PRECISION = 1000
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
+# PySpark sets up its callbacks at the first ``foreachBatch``, which is not safe in threads.
+_CALLBACK_SETUP = Lock()
+
 
 @dataclass(frozen=True)
 class Batching:
-    """A batch has about ``rows`` rows and ``stored_bytes`` of Parquet at most. Nothing is dropped.
+    """A batch has at most ``rows`` rows, and about ``stored_bytes`` of Parquet. Nothing is dropped.
 
+    Rows that share a position stay together, so ``rows`` holds while they fill half of it at most.
     Whatever is waiting is cut into ``at_least`` so many batches, as far as its positions differ.
     """
 
@@ -138,18 +145,27 @@ class LogStream:
         """For each batch, the first and last position that it takes of each log."""
         batches = max(
             self.batching.at_least,
-            math.ceil(sum(file.rows for file in files) / self.batching.rows),
+            self._batches_for(sum(file.rows for file in files), positions),
             math.ceil(sum(file.size for file in files) / self.batching.stored_bytes),
         )
         cuts = dict.fromkeys(range(len(self.logs)), [0] * (batches - 1))
         if batches > 1:
             # A hair less, so that rounding never adds a row to a full batch.
             shares = [turn / batches - 1e-12 for turn in range(1, batches)]
-            quantiles = F.percentile_approx("position", shares, 1000 * batches)
+            quantiles = F.percentile_approx("position", shares, _CUT_PRECISION * batches)
             cuts |= dict(positions.groupBy("log").agg(quantiles).collect())
         bounds = [[_LOWEST - 1, *own, _HIGHEST] for own in cuts.values()]
         return [[(own[turn] + 1, own[turn + 1]) for own in bounds] for turn in range(batches)]
 
+    def _batches_for(self, rows: int, positions: DataFrame) -> int:
+        """Enough even batches that neither ties nor the quantiles' error can overfill one."""
+        limit = self.batching.rows
+        if rows <= limit:
+            return 1
+        ties = positions.groupBy("log", "position").count().groupBy("log").max("count").collect()
+        overhang = sum(most for _, most in ties) - 1 + 2 * limit // _CUT_PRECISION
+        return math.ceil(rows / (limit - min(overhang, limit // 2)))
+
 
 # A streaming DataFrame, such as Kafka's, bounds and orders its batches by itself.
 Stream = DataFrame | LogStream
@@ -158,9 +174,10 @@ Stream = DataFrame | LogStream
 def batch_writer(
     stream: Stream, handle: Callable[[DataFrame], None], progress: str
 ) -> DataStreamWriter:
-    if isinstance(stream, LogStream):
-        return stream.writer(handle, progress)
-    return stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    with _CALLBACK_SETUP:
+        if isinstance(stream, LogStream):
+            return stream.writer(handle, progress)
+        return stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
 
 
 def file_or_folder(path: str) -> str:

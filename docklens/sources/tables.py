@@ -286,3 +286,8 @@ class DerivedTable(DatedTable):
             self.replace(rows)
         else:
             super().replace_dates(rows)
+
+    def superseded(self) -> list[str]:
+        """Paths of the old versions, and of dates that were appended before there was any."""
+        unversioned = self._partitions(self.folder).values() if self.versions.current() else []
+        return [*[folder.path for folder in unversioned], *self.versions.superseded()]

@@ -58,7 +58,7 @@ class Warehouse:
             partition="computed_date",
             key=["computed_at", "station_code"],
         )
-        self.quarantine = DatedTable(
+        self.quarantine = DerivedTable(
             raw / "rejected_messages",
             schemas.QUARANTINE,
             time="received_at",
@@ -120,14 +120,15 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """What no new reader will open: old versions, compacted files and used-up marks."""
-        versioned = [self.latest, self.hourly, self.daily]
+        replaceable = [self.hourly, self.daily, self.quarantine]
         compactions = [
             table.compactions / name
             for table in (self.history, self.ranking, self.quarantine)
             for name in table.compactions.names()
         ]
         return [
-            *[path for table in versioned for path in table.versions.superseded()],
+            *self.latest.versions.superseded(),
+            *[path for table in replaceable for path in table.superseded()],
             *[folder.path for folder in compactions if (folder / COMPLETE_NOTE).exists()],
             *self.freshness.superseded(),
         ]

@@ -3,12 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docklens.ingest.feed import page_messages
-from docklens.schemas import PAGES
+from docklens.ingest.messages import encode
+from docklens.schemas import MESSAGES, PAGES
+from docklens.session import WRITE_SETTINGS, scoped_settings
 from docklens.sources.logs import Batching, Log, LogStream
-from docklens.sources.topics import Topic
+from docklens.sources.topics import FolderTopic, Topic
 from docklens.streaming import runner
 
 
@@ -27,3 +30,24 @@ def start_publisher(
 ) -> StreamingQuery:
     """Publish pages as they land, until the returned query is stopped."""
     return runner.follow(topic.writer(page_messages(pages)), progress, every)
+
+
+def publish_readings(readings: DataFrame, topic: FolderTopic, partitions: int) -> None:
+    """Fill a new topic with each reading that has a code, once however often it was delivered.
+
+    A key's last byte picks its partition. Offsets keep the order and the gaps of the arrival
+    numbers, and start at 0 in every partition. Each file holds one stretch of arrivals, so a
+    consumer's batch opens few of them.
+    """
+    last_byte = F.conv(F.hex(F.substring("msg_key", -1, 1)), 16, 10).cast("int")
+    partition = (last_byte % partitions).alias("msg_partition")
+    starts = encode(readings).groupBy(partition).agg(F.min("arrival_no").alias("start"))
+    messages = (
+        encode(readings.repartitionByRange("arrival_no").distinct())
+        .select("*", partition)
+        .join(F.broadcast(starts), "msg_partition")
+        .withColumns({"msg_offset": F.col("arrival_no") - F.col("start"), "msg_index": F.lit(0)})
+        .select(*MESSAGES.names)
+    )
+    with scoped_settings(readings.sparkSession, WRITE_SETTINGS):
+        messages.sortWithinPartitions("msg_partition", "msg_offset").write.parquet(topic.path)

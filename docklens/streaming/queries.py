@@ -9,6 +9,8 @@ from docklens.functions.clock import DAY, midnight
 from docklens.functions.parsing import iso_instant
 from docklens.ingest.imports import adopt_history, import_latest
 from docklens.ingest.messages import unpack
+from docklens.ingest.redrive import redrive
+from docklens.ingest.validation import Rules
 from docklens.operators.frames import as_doubles, literal_rows
 from docklens.schemas import SNAPSHOT_FIELDS, STATION_FIELDS
 from docklens.sources.capture import CAPTURED_AT, Capture
@@ -18,14 +20,17 @@ from docklens.sources.topics import FolderTopic
 from docklens.sources.warehouse import Warehouse
 from docklens.streaming import stations, windows
 from docklens.streaming.confirmation import LoadConfirmationMonitor, both_streams
+from docklens.streaming.consumers import Consumers
 from docklens.streaming.loader import Loader
 from docklens.streaming.monitor import Monitor
-from docklens.streaming.publisher import publish_waiting
+from docklens.streaming.publisher import publish_readings, publish_waiting
 from docklens.streaming.recovery import crashed_warehouse
 
 # However short the log, later batches meet what earlier ones stored.
 _SEVERAL_BATCHES = Batching(at_least=3)
 
+_STRICT_CAPACITY = Rules(extra=(("over_capacity", "capacity = 0 OR bikes_available > capacity"),))
+
 
 def publish_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed pages to a folder topic, and return its messages as they were sent."""
@@ -88,6 +93,37 @@ def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, passes, columns)
 
 
+def redrive_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    old_rules: Rules = _STRICT_CAPACITY,
+    new_rules: Rules = Rules(),
+) -> DataFrame:
+    """Load the topic under strict rules, relax them, and tell what befell each held message."""
+    capture, warehouse = Capture(spark, data_dir), Warehouse.temporary(spark)
+    adopt_history(warehouse, capture.snapshots_path())
+    import_latest(warehouse, capture.state())
+    Loader(warehouse, rules=old_rules).drain(capture.message_stream())
+    return redrive(warehouse, new_rules).drop("msg_index", "msg_partition")
+
+
+def consume_partitioned_topic(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = CAPTURED_AT,
+    partitions: int = 4,
+    batching: Batching = _SEVERAL_BATCHES,
+) -> DataFrame:
+    """Feed the loader and two monitors from one partitioned topic; sum up each key's fate."""
+    capture, warehouse = Capture(spark, data_dir), Warehouse.temporary(spark)
+    topic = FolderTopic((warehouse.folder / "topic").path, batching)
+    publish_readings(capture.readings(), topic, partitions)
+    consumers = Consumers(warehouse)
+    consumers.unusual.learn(capture.snapshots(), before=midnight(as_of) - DAY)
+    consumers.drain(topic)
+    return consumers.by_key(topic.read(spark))
+
+
 def _watch(kind: type[Monitor], spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = kind(spark, scratch_folder(spark, "monitor").path)
     return monitor.drain(Capture(spark, data_dir, _SEVERAL_BATCHES).reading_stream())

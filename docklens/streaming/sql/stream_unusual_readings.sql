@@ -10,4 +10,4 @@ SELECT arrival_no, station_code, collected_at, bikes_available, usual_bikes,
        (bikes_available - usual_bikes) / spread AS score
 FROM (SELECT *, hour(collected_at) AS hour_of_day FROM ($counted_readings))
 JOIN usual USING (station_code, hour_of_day)
-WHERE round(abs(score), 10) > 2.5
+WHERE abs(score) > 2.5 + 1e-9

@@ -295,13 +295,14 @@ class UnusualReadingMonitor(Monitor):
 
     def process(self, batch: DataFrame) -> None:
         readings = valid_readings(batch).select("arrival_no", *SNAPSHOT_KEY, "bikes_available")
-        extent = measure_extent(readings, "collected_at")
-        if not extent.rows:
-            return
-        with cached(self.ledger.unseen(first_arrivals(readings), extent)) as fresh:
-            # Alerts come first: once the ledger has a reading, a retry no longer scores it.
-            self.alerts.append_new(self._unusual(fresh), extent)
-            self.ledger.append(fresh)
+        with cached(readings):
+            extent = measure_extent(readings, "collected_at")
+            if not extent.rows:
+                return
+            with cached(self.ledger.unseen(first_arrivals(readings), extent)) as fresh:
+                # Alerts come first: once the ledger has a reading, a retry no longer scores it.
+                self.alerts.append_new(self._unusual(fresh), extent)
+                self.ledger.append(fresh)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*UNUSUAL_READINGS.names)
@@ -312,5 +313,5 @@ class UnusualReadingMonitor(Monitor):
             readings.withColumn("hour_of_day", hour_of_day())
             .join(self.levels.read(), ["station_code", "hour_of_day"])
             .withColumn("score", score)
-            .where(exceeds("score", self.max_score))
+            .where(exceeds("score", self.max_score, tolerance=1e-9))
         )
