@@ -15,12 +15,14 @@ from docklens import catalog, schemas
 from docklens.functions.clock import as_utc, midnight, now
 from docklens.functions.station import CLOSED
 from docklens.ingest import imports
-from docklens.ingest.validation import as_readings
+from docklens.ingest.redrive import redrive_quarantine
+from docklens.ingest.validation import Rules, as_readings
 from docklens.plans import compaction
 from docklens.plans.cycle import run_cycle
 from docklens.plans.export import DEFAULT_TABLES, export_marts
 from docklens.plans.refresh import rebuild_derived_tables
 from docklens.plans.report import deliver_report
+from docklens.plans.sync import sync_tables
 from docklens.session import build_session
 from docklens.sources.capture import Capture
 from docklens.sources.database import Database
@@ -76,7 +78,8 @@ def publish(args: Namespace) -> None:
 def load(args: Namespace) -> None:
     """Load the topic into history, latest state and quarantine."""
     warehouse = _warehouse(args)
-    loader, messages = Loader(warehouse, args.consumer), _topic(args).stream(warehouse.spark)
+    loader = Loader(warehouse, args.consumer, args.rules)
+    messages = _topic(args).stream(warehouse.spark)
     if args.follow:
         runner.wait_for(loader.follow(messages))
     else:
@@ -84,10 +87,17 @@ def load(args: Namespace) -> None:
     _print_json(asdict(loader.counts))
 
 
+def redrive(args: Namespace) -> None:
+    """Check the quarantine against changed rules, and load the messages that now pass."""
+    outcomes = redrive_quarantine(_warehouse(args), args.rules)
+    _print_json(dict(outcomes.groupBy("outcome").count().collect()))
+
+
 def cycle(args: Namespace) -> None:
     """Run one refresh cycle: load, statistics, ranking and quality checks."""
     warehouse = _warehouse(args)
-    _print_json(asdict(run_cycle(warehouse, _topic(args).stream(warehouse.spark), args.as_of)))
+    messages = _topic(args).stream(warehouse.spark)
+    _print_json(asdict(run_cycle(warehouse, messages, args.as_of, args.rules)))
 
 
 def refresh(args: Namespace) -> None:
@@ -116,6 +126,13 @@ def export(args: Namespace) -> None:
     _print_json(export_marts(_warehouse(args), Database(args.url, args.options), args.tables))
 
 
+def sync(args: Namespace) -> None:
+    """Keep tables, by default all five, current in a SQL database by sending what changed."""
+    database = Database(args.url, args.options)
+    synced = sync_tables(_warehouse(args), database, args.tables, args.compare_all)
+    _print_json({name: asdict(counts) for name, counts in synced.items()})
+
+
 def compact(args: Namespace) -> None:
     """Merge the small files of the history, the ranking and the quarantine."""
     warehouse = _warehouse(args)
@@ -191,10 +208,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("pages", help="the folder in which pages land")
     options.add_argument("--progress", required=True, help="where to save how far it got")
 
-    options = command(load, _warehouse_options, _topic_options, _follow_option)
+    options = command(load, _warehouse_options, _topic_options, _rules_option, _follow_option)
     options.add_argument("--consumer", default="continuous", help="a new name replays the topic")
 
-    command(cycle, _warehouse_options, _topic_options, _as_of_option)
+    command(redrive, _warehouse_options, _rules_option)
+    command(cycle, _warehouse_options, _topic_options, _rules_option, _as_of_option)
     command(refresh, _warehouse_options, _as_of_option)
     command(rebuild, _warehouse_options)
 
@@ -207,6 +225,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("url", help="the database's JDBC address")
     options.add_argument("--tables", nargs="+", default=DEFAULT_TABLES, metavar="NAME")
 
+    options = command(sync, _warehouse_options, _connection_option)
+    options.add_argument("url", help="the database's JDBC address")
+    options.add_argument("--tables", nargs="+", metavar="SCHEMA.NAME")
+    options.add_argument("--compare-all", action="store_true", help="also undo edits made there")
+
     options = command(compact, _warehouse_options)
     options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="by default, all")
 
@@ -255,13 +278,23 @@ def _topic_options(options: ArgumentParser) -> None:
 def _connection_option(options: ArgumentParser) -> None:
     options.add_argument(
         "--options",
-        type=lambda path: json.loads(Path(path).read_text(encoding="utf-8")),
+        type=_json_file,
         default={},
         metavar="FILE",
         help="a JSON object of connector options, such as credentials",
     )
 
 
+def _rules_option(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--rules",
+        type=_rules,
+        default=Rules(),
+        metavar="FILE",
+        help="a JSON object of max_code_length, max_name_length and extra: {reason: SQL condition}",
+    )
+
+
 def _follow_option(options: ArgumentParser) -> None:
     options.add_argument("--follow", action="store_true", help="keep running until stopped")
 
@@ -280,6 +313,16 @@ def _result_options(options: ArgumentParser) -> None:
     options.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _rules(path: str) -> Rules:
+    settings = _json_file(path)
+    extra = tuple(settings.pop("extra", {}).items())
+    return Rules(**settings, extra=extra)
+
+
 def _time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 

@@ -16,7 +16,7 @@ from docklens.sources.scratch import store, store_and_measure, workspace
 from docklens.sources.warehouse import Warehouse
 
 
-def redrive(warehouse: Warehouse, rules: Rules = Rules()) -> DataFrame:
+def redrive_quarantine(warehouse: Warehouse, rules: Rules = Rules()) -> DataFrame:
     """Check the quarantine's payloads against ``rules``, and load those that now pass.
 
     They are loaded like any batch: a stored snapshot wins, only a strictly newer reading moves the

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from docklens.functions.clock import DAY, midnight
 from docklens.functions.parsing import iso_instant
+from docklens.ingest import redrive
 from docklens.ingest.imports import adopt_history, import_latest
 from docklens.ingest.messages import unpack
-from docklens.ingest.redrive import redrive
 from docklens.ingest.validation import Rules
 from docklens.operators.frames import as_doubles, literal_rows
 from docklens.schemas import SNAPSHOT_FIELDS, STATION_FIELDS
@@ -104,7 +104,7 @@ def redrive_quarantine(
     adopt_history(warehouse, capture.snapshots_path())
     import_latest(warehouse, capture.state())
     Loader(warehouse, rules=old_rules).drain(capture.message_stream())
-    return redrive(warehouse, new_rules).drop("msg_index", "msg_partition")
+    return redrive.redrive_quarantine(warehouse, new_rules).drop("msg_index", "msg_partition")
 
 
 def consume_partitioned_topic(
@@ -112,7 +112,7 @@ def consume_partitioned_topic(
     data_dir: str,
     as_of: datetime = CAPTURED_AT,
     partitions: int = 4,
-    batching: Batching = _SEVERAL_BATCHES,
+    batching: Batching = Batching(at_least=2),
 ) -> DataFrame:
     """Feed the loader and two monitors from one partitioned topic; sum up each key's fate."""
     capture, warehouse = Capture(spark, data_dir), Warehouse.temporary(spark)

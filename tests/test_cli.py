@@ -6,9 +6,9 @@ import pytest
 
 from docklens.catalog import all_queries
 from docklens.cli import main
-from docklens.schemas import CAPTURED_HISTORY, CAPTURED_STATE, PAGES
+from docklens.schemas import CAPTURED_HISTORY, CAPTURED_STATE, MESSAGES, PAGES
 from docklens.sources.database import Database
-from tests.builders import at, land, page, record, snapshot, stored
+from tests.builders import at, land, message, page, record, snapshot, stored
 from tests.compare import assert_rows, values
 
 
@@ -62,6 +62,17 @@ def test_from_pages_to_reports(spark, run, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "checks_today")), "row_count") == [0, 0]
 
 
+def test_a_message_held_by_a_rule_is_redriven_and_synced(spark, run, tmp_path):
+    warehouse, rules = tmp_path / "warehouse", tmp_path / "rules.json"
+    rules.write_text(json.dumps({"extra": {"overfull": "bikes_available > capacity"}}))
+    land(tmp_path / "topic", [message(0, snapshot("a", at(0), 21))], MESSAGES)
+    loaded = json.loads(run("load", warehouse, "--topic", tmp_path / "topic", "--rules", rules))
+    assert loaded == {"accepted": 0, "rejected": 1, "appended": 0}
+    assert json.loads(run("redrive", warehouse)) == {"appended": 1}
+    url, table = Database.in_process(spark).url, "raw.station_snapshots"
+    assert json.loads(run("sync", warehouse, url, "--tables", table))[table]["database_rows"] == 1
+
+
 def test_a_monitor_that_needs_a_baseline_says_so(run, tmp_path):
     with pytest.raises(SystemExit, match="--warehouse"):
         run("monitor", "unusual-readings", tmp_path / "monitor", "--topic", tmp_path / "topic")
