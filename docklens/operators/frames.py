@@ -53,7 +53,8 @@ def expand_range(
 
     A long range is produced chunk by chunk, so no task ever holds all of it as one array.
     """
-    starts = rows.where(first <= last).withColumn("_last", last)
+    # Spark evaluates a constant range even if no row is left, so its bounds must be in order.
+    starts = rows.where(first <= last).withColumn("_last", F.greatest(first, last))
     starts = starts.withColumn("_start", F.explode(F.sequence(first, "_last", F.lit(chunk))))
     chunk_end = F.least(F.col("_start") + (chunk - 1), "_last")
     return starts.withColumn(name, F.explode(F.sequence("_start", chunk_end))).drop(
