@@ -2,12 +2,15 @@
 
 Files go through Spark's own readers and its commit protocol, so a retried task leaves no stray
 archive. Pages with equal payloads are stored once; the others become revisit records, which a join
-resolves again, whichever archive holds their response.
+resolves again, whichever archive holds their response. Archives are read as streams, so one may be
+far larger than an executor's memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -19,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from docklens.llm.rows import lookup, stepwise
 from docklens.llm.warc_format import (
+    FRAME_MAGIC,
     SKIPPABLE_MAGICS,
     Record,
     base32_sha1,
@@ -35,6 +39,8 @@ ship_with_tasks(__name__)
 
 ARCHIVE_BYTES = 16 << 20
 MAX_RECORD_BYTES = 1 << 30
+# How the names of archives end: by convention, and when Spark's text writer made them.
+STREAMED_SUFFIXES = (".zst", ".txt")
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
@@ -100,7 +106,10 @@ def write_archives(
 def read_archives(
     spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Every record of the archives under ``path``. A task holds one compressed file at a time.
+    """Every record of the archives under ``path``. Each is read by one task, with no shuffle.
+
+    A file named ``*.zst`` or ``*.txt`` may have any size: it passes through its task a batch of
+    frames at a time. A file of another name is held whole, which Spark allows up to 2 GB.
 
     Returns ``archive``, the frame's ``offset``, ``record_id``, ``record_type``, all ``headers``,
     ``page_id``, ``url``, the ``payload`` and its base32 SHA-1 ``payload_digest``. A revisit has no
@@ -110,8 +119,9 @@ def read_archives(
     A frame that is cut off, too large or damaged, or whose headers, length or digests are wrong,
     gives a row with only its place and the ``error``. The records after it are still read.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = files.mapInArrow(partial(_records, max_record_bytes), from_arrow_schema(_RECORDS))
+    records = _stretches(spark, path).mapInArrow(
+        partial(_records, max_record_bytes), from_arrow_schema(_RECORDS)
+    )
     headers = F.col("headers")
     return records.withColumns(
         {"page_id": headers["page-id"].try_cast("long"), "url": headers["warc-target-uri"]}
@@ -153,6 +163,35 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``content`` in consecutive rows, between which lies a frame's magic number.
+
+    Spark's text reader passes bytes on as they are, and takes the magic number as its line end.
+    Hadoop's pass-through codec keeps it from inflating a file, and from splitting it among tasks.
+    """
+    # Shaded builds of Hadoop rename the codec's setting, so its name is taken from the class.
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.PassthroughCodec")
+    name = F.col("_metadata.file_name")
+    file = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")]
+    whole, streamed = spark.read.format("binaryFile").load(path), []
+    for suffix in STREAMED_SUFFIXES:
+        options = {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: suffix}
+        reader = spark.read.options(**options, encoding="latin1")
+        lines = reader.text(path, lineSep=FRAME_MAGIC.decode("latin1"))
+        content = F.col("value").cast("binary")
+        streamed.append(lines.where(name.endswith(suffix)).select(*file, content))
+        whole = whole.where(~name.endswith(suffix))
+    return reduce(DataFrame.union, streamed, whole.select(*file, "content"))
+
+
+def _rejoined(stretches: Iterable[dict], size: int) -> Iterator[bytes]:
+    """A file's bytes. Only its ``size`` tells whether a magic number follows the last stretch."""
+    for stretch in stretches:
+        chunk = (stretch["content"] + FRAME_MAGIC)[:size]
+        size -= len(chunk)
+        yield chunk
+
+
 def _filled(items: Iterable, size: Callable[..., int], budget: int) -> Iterator[list]:
     """Consecutive lists of items, each closed as soon as it reaches the budget."""
     held, total = [], 0
@@ -205,11 +244,11 @@ def _page_record(
 
 
 def _records(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretches = (row for batch in batches for row in batch.to_pylist())
     rows = (
         {"archive": path, "offset": offset, **_record_columns(found)}
-        for batch in batches
-        for path, content in zip(batch["path"].to_pylist(), batch["content"])
-        for offset, found in decode_archive(content.as_py(), max_bytes)
+        for (path, size), own in groupby(stretches, itemgetter("path", "size"))
+        for offset, found in decode_archive(_rejoined(own, size), max_bytes)
     )
     for members in _filled(rows, lambda row: 1024 + len(row.get("payload", b"")), _BATCH_BYTES):
         yield pa.RecordBatch.from_pylist(members, _RECORDS)

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import zstandard
@@ -26,6 +26,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _SKIPPABLE_HEADER, _SKIPPABLE_HEADER_BYTES = "<II", 8
+_LONGEST_FRAME_HEADER = 18
 _RUN_LENGTH_BLOCK = 1
 _DICTIONARY_BYTES = 16 << 10
 _DICTIONARY_SAMPLES = 256
@@ -71,44 +72,81 @@ def encode_archive(records: list[bytes]) -> bytes:
     return head + b"".join(map(compressor.compress, records))
 
 
-def decode_archive(data: bytes, max_bytes: int) -> Iterator[tuple[int, Record | Exception]]:
+def decode_archive(
+    chunks: Iterable[bytes], max_bytes: int
+) -> Iterator[tuple[int, Record | Exception]]:
     """The offset of each frame, with its record or with what is wrong with it.
 
+    The archive may be cut into ``chunks`` anywhere, and they are fetched only as frames need them.
     After a frame that cannot be decoded, reading goes on at the next magic number.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(data):
+    decompressor, unread = zstandard.ZstdDecompressor(), _Unread(chunks)
+    while unread.has(1):
         try:
-            end = _frame_end(data, offset)
-            if data.startswith(FRAME_MAGIC, offset):
-                yield offset, _parsed(_inflate(decompressor, data[offset:end], max_bytes))
-            elif not offset and struct.unpack_from(_SKIPPABLE_HEADER, data)[0] == DICTIONARY_MAGIC:
-                decompressor = _with_dictionary(data[_SKIPPABLE_HEADER_BYTES : end], max_bytes)
+            frame = unread.peek(0, _frame_size(unread, max_bytes))
+            if frame.startswith(FRAME_MAGIC):
+                yield unread.offset, _parsed(_inflate(decompressor, frame, max_bytes))
+            elif not unread.offset and int.from_bytes(frame[:4], "little") == DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(frame[_SKIPPABLE_HEADER_BYTES:], max_bytes)
+            unread.skip(len(frame))
         except (Malformed, zstandard.ZstdError) as fault:
-            yield offset, fault
-            following = data.find(FRAME_MAGIC, offset + 1)
-            end = len(data) if following < 0 else following
-        offset = end
-
-
-def _frame_end(data: bytes, offset: int) -> int:
-    """Where the frame ends, by its own header and those of its blocks."""
-    if len(data) - offset < _SKIPPABLE_HEADER_BYTES:
+            yield unread.offset, fault
+            unread.skip_to_next(FRAME_MAGIC)
+
+
+class _Unread:
+    """A stream of bytes from its ``offset`` on. Only what has been asked for is held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.offset = 0
+        self._chunks = iter(chunks)
+        self._held = bytearray()
+
+    def has(self, size: int) -> bool:
+        while len(self._held) < size and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return len(self._held) >= size
+
+    def peek(self, start: int, end: int) -> bytes:
+        """These bytes, as far as the stream has them."""
+        self.has(end)
+        return bytes(memoryview(self._held)[start:end])
+
+    def skip(self, size: int) -> None:
+        del self._held[:size]
+        self.offset += size
+
+    def skip_to_next(self, mark: bytes) -> None:
+        """Move on to the next place where ``mark`` starts, or else to the end."""
+        self.skip(1)
+        while (place := self._held.find(mark)) < 0:
+            self.skip(max(len(self._held) - len(mark) + 1, 0))
+            if not self.has(len(mark)):
+                place = len(self._held)
+                break
+        self.skip(place)
+
+
+def _frame_size(unread: _Unread, max_bytes: int) -> int:
+    """The stored size of the next frame, by its own header and those of its blocks."""
+    header = unread.peek(0, _LONGEST_FRAME_HEADER)
+    if len(header) < _SKIPPABLE_HEADER_BYTES:
         raise Malformed("truncated frame")
-    magic, size = struct.unpack_from(_SKIPPABLE_HEADER, data, offset)
+    magic, size = struct.unpack_from(_SKIPPABLE_HEADER, header)
     if magic in SKIPPABLE_MAGICS:
-        end = offset + _SKIPPABLE_HEADER_BYTES + size
-    elif data.startswith(FRAME_MAGIC, offset):
-        frame = memoryview(data)[offset:]
-        end, is_last = offset + zstandard.frame_header_size(frame), False
-        while not is_last and end <= len(data):
-            block = int.from_bytes(data[end : end + 3], "little")
+        end = _SKIPPABLE_HEADER_BYTES + size
+    elif header.startswith(FRAME_MAGIC):
+        end, is_last = zstandard.frame_header_size(header), False
+        while not is_last and end <= max_bytes and unread.has(end):
+            block = int.from_bytes(unread.peek(end, end + 3), "little")
             is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
             end += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
-        end += 4 * zstandard.get_frame_parameters(frame).has_checksum
+        end += 4 * zstandard.get_frame_parameters(header).has_checksum
     else:
         raise Malformed("no frame starts here")
-    if end > len(data):
+    if end > max_bytes:
+        raise Malformed(f"frame holds more than {max_bytes} bytes")
+    if not unread.has(end):
         raise Malformed("truncated frame")
     return end
 

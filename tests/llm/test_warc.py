@@ -1,14 +1,17 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 from collections import Counter
+from itertools import accumulate, islice, repeat
 
 import pytest
 import zstandard
 
 from docklens.llm.warc import read_archives, resolve_revisits, write_archives
 from docklens.llm.warc_format import Record, decode_archive, encode_record, skippable_frame
+from docklens.session import scoped_settings
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 PAGES = "page_id long, url string, html string"
@@ -25,8 +28,16 @@ def record(block: bytes = b"made up", **changes) -> bytes:
 
 
 def outcomes(data: bytes, max_bytes: int = 1 << 20) -> list:
-    found = [each for _, each in decode_archive(data, max_bytes)]
-    return [each.payload if isinstance(each, Record) else str(each) for each in found]
+    """Each frame's payload or error, which must be the same if the bytes arrive one by one."""
+    whole, trickled = (
+        {
+            offset: each.payload if isinstance(each, Record) else str(each)
+            for offset, each in decode_archive(chunks, max_bytes)
+        }
+        for chunks in ([data], [data[at : at + 1] for at in range(len(data))])
+    )
+    assert whole == trickled
+    return list(whole.values())
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 4])
@@ -109,6 +120,44 @@ def test_damage_anywhere_in_a_frame_spares_its_neighbours():
         assert found[0] == found[-1] == b"made up" and len(found) >= 3
 
 
+def test_records_come_before_the_archive_ends():
+    frame = zstandard.compress(record())
+    found = islice(decode_archive(repeat(frame), 1 << 20), 3)
+    assert [offset for offset, _ in found] == [0, len(frame), 2 * len(frame)]
+
+
+def test_a_false_size_does_not_draw_the_archive_into_memory():
+    # A made-up skippable frame that claims four gigabytes.
+    chunks = iter([struct.pack("<II", 0x184D2A50, 2**32 - 1), *[zstandard.compress(record())] * 99])
+    (_, fault), (_, following) = islice(decode_archive(chunks, 1 << 20), 2)
+    assert "more than" in str(fault) and following.payload == b"made up"
+    assert len(list(chunks)) == 98
+
+
+def test_an_archive_of_many_splits_is_streamed_with_its_dictionary_and_offsets(spark, tmp_path):
+    # Made-up noise is stored as it is, so the magic numbers in it show up inside the frames.
+    noise = random.Random(0).randbytes
+    payloads = [prose(n, 50).encode() for n in range(200)]
+    dictionary = zstandard.train_dictionary(2048, list(map(record, payloads)), k=50, d=8)
+    payloads += [noise(9000) + zstandard.FRAME_HEADER * n + noise(9000) for n in range(1, 9)]
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary)
+    frames = [skippable_frame(0x184D2A5D, zstandard.compress(dictionary.as_bytes()))]
+    frames += [compressor.compress(record(payload)) for payload in payloads]
+    data = b"".join(frames) + zstandard.FRAME_HEADER
+    assert data.count(zstandard.FRAME_HEADER) > len(frames) + 1
+    for name in ("one.warc.zst", "two words.warc.zst", "three.txt"):
+        (tmp_path / name).write_bytes(data)
+    (tmp_path / "empty.warc.zst").touch()
+    (tmp_path / "unnamed").write_bytes(zstandard.compress(record()))
+
+    *offsets, end = accumulate(map(len, frames))
+    each = [*zip(offsets, payloads, repeat(None)), (end, None, "truncated frame")]
+    limits = ["spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength"]
+    with scoped_settings(spark, dict.fromkeys(limits, "10000")):
+        found = bag(read_archives(spark, str(tmp_path)), "offset", "payload", "error")
+    assert found == Counter([*each * 3, (0, b"made up", None)])
+
+
 def test_a_revisit_without_its_response_is_an_error(spark, tmp_path):
     lone = record(b"", WARC_Type="revisit", WARC_Refers_To="<urn:gone>", Page_ID=3)
     (tmp_path / "lone.warc.zst").write_bytes(zstandard.compress(lone) + b"trailing junk")
