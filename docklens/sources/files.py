@@ -36,21 +36,23 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
-    def _entries(self) -> dict:
-        listed = self._system.listStatus(self._location) if self.exists() else []
-        return {entry.getPath().getName(): entry for entry in listed}
-
     def names(self) -> list[str]:
-        """What the folder directly holds, sorted. Nothing if it does not exist."""
-        return sorted(self._entries())
+        """What the folder directly holds, sorted. Nothing if it does not exist.
+
+        The paths leave the JVM as one text, so years of dates take no more calls than one.
+        """
+        if not self.exists():
+            return []
+        jvm, listed = self.spark._jvm, self._system.listStatus(self._location)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def data_files(self) -> list[DataFile]:
         """The Parquet files directly in the folder, sorted by name."""
-        return [
-            DataFile(name, entry.getLen())
-            for name, entry in sorted(self._entries().items())
-            if name.endswith(".parquet")
-        ]
+        listed = self._system.listStatus(self._location) if self.exists() else []
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in listed}
+        return [DataFile(name, sizes[name]) for name in sorted(sizes) if name.endswith(".parquet")]
 
     def size(self) -> int:
         """Bytes in everything at or below this path."""

@@ -136,3 +136,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named).path == "hdfs:///shared"
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_folder_lists_awkward_names_as_they_are(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.names() == (folder / "missing").names() == []
+    names = [" space ", "a, b", "date=2025-04-07", "é%20"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert folder.names() == names
