@@ -150,6 +150,66 @@ def test_a_crowded_cell_is_divided_without_parting_neighbours(spark, size):
     assert max(count for _, count in rows(routes.groupBy("district").count())) <= 400
 
 
+def cluster(name: str, size: int, bikes: int, latitude: float, longitude: float) -> dict:
+    """Stations with the same stock, in a row that runs north in steps of half a metre."""
+    return {f"{name}{n}": (bikes, latitude + n * 5e-6, longitude) for n in range(size)}
+
+
+def assert_moves_all_it_can(plan: list[dict], stations: dict, max_stations: int) -> None:
+    """The scarcer side is served in full, by routes that can be driven, in bounded districts."""
+    surplus = {code: bikes - 10 for code, (bikes, *_) in stations.items()}
+    possible = min(sum(max(sign * bikes, 0) for bikes in surplus.values()) for sign in [1, -1])
+    assert sum(s["bikes_moved"] for s in plan if s["action"] == "drop_off") == possible
+
+    visits = grouped(plan, lambda s: s["station_code"])
+    assert visits.keys() == stations.keys()
+    for code, stops in visits.items():
+        assert sum(s["bikes_moved"] for s in stops) <= abs(surplus[code])
+        assert {s["bikes_wanted"] for s in stops} == {abs(surplus[code])}
+        action = "pick_up" if surplus[code] > 0 else "drop_off"
+        assert [s["action"] for s in stops] in (["unserved"], [action] * len(stops))
+
+    driven = sorted((s for s in plan if s["route_no"]), key=lambda s: s["stop_no"])
+    for district in grouped(driven, lambda s: s["district"]).values():
+        assert len({s["station_code"] for s in district}) <= max_stations
+        for route in grouped(district, lambda s: s["route_no"]).values():
+            moves = [s["bikes_moved"] * (1 if s["action"] == "pick_up" else -1) for s in route]
+            loads = np.cumsum(moves).tolist()
+            assert [(s["stop_no"], s["load_after"]) for s in route] == list(enumerate(loads, 1))
+            assert min(loads) == loads[-1] == 0
+            assert max(loads) <= restocking.Truck().capacity
+
+
+@pytest.mark.parametrize("size", [200, 201])
+def test_crowds_of_full_and_of_empty_stations_serve_each_other(spark, size):
+    stations = cluster("full", size, 20, 44.01, 1.01) | cluster("empty", size, 0, 44.04, 1.04)
+    plan = dicts(restocking.restocking_routes(mornings(spark, stations)))
+    assert_moves_all_it_can(plan, stations, 400)
+
+
+def test_scarce_leftovers_go_to_the_nearest_stations_however_far(spark):
+    stations = cluster("full", 2, 20, 47.0, 1.01) | cluster("empty", 5, 0, 44.01, 1.01)
+    plan = dicts(restocking.restocking_routes(mornings(spark, stations)))
+    assert_moves_all_it_can(plan, stations, 400)
+    assert {s["station_code"] for s in plan if s["action"] == "drop_off"} == {"empty3", "empty4"}
+
+
+@pytest.mark.parametrize("max_stations", [2, 7])
+def test_uneven_leftovers_are_matched_until_one_side_runs_out(spark, max_stations):
+    dice = random.Random(1)
+    stations = {}
+    for n, bikes in enumerate([20, 0, 17, 2, 19, 4, 16, 1]):
+        place = dice.uniform(44, 45), dice.uniform(1, 2)
+        stations |= cluster(f"{n}-", dice.randrange(8, 16), bikes, *place)
+    plan = restocking.restocking_routes(mornings(spark, stations), max_stations=max_stations)
+    assert_moves_all_it_can(dicts(plan), stations, max_stations)
+
+
+def test_a_district_must_have_room_for_two_stations(spark):
+    with pytest.raises(ValueError, match="max_stations"):
+        restocking.restocking_routes(mornings(spark, {"full": (20, 44.0, 1.0)}), max_stations=1)
+
+
 def test_every_route_can_be_driven(spark, sample_dir):
     truck = restocking.Truck(capacity=12, stops_per_route=3)
     snapshots = Capture(spark, sample_dir).snapshots()
