@@ -17,6 +17,8 @@ from docklens.operators.frames import literal_rows
 from docklens.sources.tables import COMPLETE_NOTE, DatedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# One task sorts a whole file, whose rows take some twenty times more room there than in Parquet.
+TARGET_FILE_ROWS = 2_000_000
 
 
 def file_counts(table: DatedTable) -> dict[date, int]:
@@ -24,13 +26,17 @@ def file_counts(table: DatedTable) -> dict[date, int]:
 
 
 def compact(
-    table: DatedTable, dates: Iterable[date] | None = None, file_bytes: int = TARGET_FILE_BYTES
+    table: DatedTable,
+    dates: Iterable[date] | None = None,
+    file_bytes: int = TARGET_FILE_BYTES,
+    file_rows: int = TARGET_FILE_ROWS,
 ) -> list[date]:
     """Rewrite the dates, of all or of those given, that have more files than their size needs.
 
+    A merged file has about ``file_bytes`` or ``file_rows``, whichever it reaches first.
     No row changes. Like any writer it must have the table to itself. Returns the dates rewritten.
     """
-    needed = _files_needed(table, dates, file_bytes)
+    needed = _files_needed(table, dates, file_bytes, file_rows)
     if needed:
         aside = table.compactions.new_child(uuid4().hex)
         merged = table.at(aside)
@@ -65,13 +71,17 @@ def compact_and_describe(table: DatedTable, dates: Iterable[date] | None = None)
 
 
 def _files_needed(
-    table: DatedTable, dates: Iterable[date] | None, file_bytes: int
+    table: DatedTable, dates: Iterable[date] | None, file_bytes: int, file_rows: int
 ) -> dict[date, int]:
     partitions = table.partitions()
+    chosen = sorted(partitions.keys() if dates is None else partitions.keys() & set(dates))
+    listed = {day: partitions[day].data_files() for day in chosen}
+    several = {day: files for day, files in listed.items() if len(files) > 1}
+    rows = dict(table.read_partitions(several).groupBy(table.partition).count().collect())
     needed = {}
-    for day in sorted(partitions.keys() if dates is None else partitions.keys() & set(dates)):
-        files = partitions[day].data_files()
-        enough = max(1, math.ceil(sum(file.size for file in files) / file_bytes))
+    for day, files in several.items():
+        size = sum(file.size for file in files)
+        enough = math.ceil(max(1, size / file_bytes, rows.get(day, 0) / file_rows))
         if enough < len(files):
             needed[day] = enough
     return needed
