@@ -4,12 +4,17 @@ All messages of a station lie in one partition, and no result depends on the ord
 stations. So it does not matter how the partitions interleave, or which consumer is ahead.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklens.ingest.validation import as_readings, with_message_position
+from docklens.ingest.load import check_for_load
+from docklens.ingest.validation import checked_as_readings, with_message_position
 from docklens.operators.frames import stack, total
 from docklens.session import run_together
+from docklens.sources.logs import transform_once
+from docklens.sources.scratch import workspace
 from docklens.sources.topics import Topic
 from docklens.sources.warehouse import Warehouse
 from docklens.streaming.loader import Loader
@@ -27,15 +32,20 @@ class Consumers:
         self.unusual = UnusualReadingMonitor(spark, (monitors / "unusual_readings").path)
 
     def drain(self, topic: Topic) -> None:
-        """Let each catch up from where it stopped. One that fails does not stop the others."""
-        messages = topic.stream(self.warehouse.spark)
-        readings = messages.transform(as_readings)
-        run_together(
-            self.warehouse.spark,
-            lambda: self.loader.drain(messages),
-            lambda: self.changes.drain(readings),
-            lambda: self.unusual.drain(readings),
-        )
+        """Let each catch up from where it stopped. One that fails does not stop the others.
+
+        Decoding is most of a consumer's work, so a batch that several need is decoded once.
+        """
+        spark, check = self.warehouse.spark, partial(check_for_load, rules=self.loader.rules)
+        with workspace(spark, "decoded") as work:
+            checked = transform_once(topic.stream(spark), check, work)
+            readings = checked.transform(checked_as_readings)
+            run_together(
+                spark,
+                lambda: self.loader.drain_checked(checked),
+                lambda: self.changes.drain(readings),
+                lambda: self.unusual.drain(readings),
+            )
 
     def by_key(self, published: DataFrame) -> DataFrame:
         """For each key of the ``published`` messages, what the consumers have stored for it."""

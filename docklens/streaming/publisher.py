@@ -8,12 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docklens.ingest.feed import page_messages
 from docklens.ingest.messages import encode
+from docklens.operators.sizing import task_count
 from docklens.schemas import MESSAGES, PAGES
 from docklens.session import WRITE_SETTINGS, scoped_settings
 from docklens.sources.logs import Batching, Log, LogStream
 from docklens.sources.topics import FolderTopic, Topic
 from docklens.streaming import runner
 
+# A row group is never split between tasks, and a megabyte of messages takes long to decode.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 def landed_pages(spark: SparkSession, path: str, batching: Batching = Batching()) -> DataFrame:
     """The pages that a collector lands in a folder as Parquet files, in batches of whole files."""
@@ -36,18 +40,20 @@ def publish_readings(readings: DataFrame, topic: FolderTopic, partitions: int) -
     """Fill a new topic with each reading that has a code, once however often it was delivered.
 
     A key's last byte picks its partition. Offsets keep the order and the gaps of the arrival
-    numbers, and start at 0 in every partition. Each file holds one stretch of arrivals, so a
-    consumer's batch opens few of them.
+    numbers, and start at 0 in every partition. Each file holds one bounded stretch of arrivals, so
+    a consumer's batch opens few of them, and has small row groups, so that all cores can decode it.
     """
     last_byte = F.conv(F.hex(F.substring("msg_key", -1, 1)), 16, 10).cast("int")
     partition = (last_byte % partitions).alias("msg_partition")
     starts = encode(readings).groupBy(partition).agg(F.min("arrival_no").alias("start"))
+    files = task_count(readings.sparkSession, readings.count())
     messages = (
-        encode(readings.repartitionByRange("arrival_no").distinct())
+        encode(readings.repartitionByRange(files, "arrival_no").distinct())
         .select("*", partition)
         .join(F.broadcast(starts), "msg_partition")
         .withColumns({"msg_offset": F.col("arrival_no") - F.col("start"), "msg_index": F.lit(0)})
         .select(*MESSAGES.names)
     )
     with scoped_settings(readings.sparkSession, WRITE_SETTINGS):
-        messages.sortWithinPartitions("msg_partition", "msg_offset").write.parquet(topic.path)
+        ordered = messages.sortWithinPartitions("msg_partition", "msg_offset")
+        ordered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(topic.path)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docklens.ingest import validation
 from docklens.schemas import MESSAGES, READINGS
 from docklens.sources.logs import Batching, batch_writer
 from docklens.sources.topics import FolderTopic
@@ -69,3 +70,22 @@ def test_each_consumer_resumes_by_itself_and_stores_each_event_once(spark, wareh
         consumers.by_key(topic.read(spark)),
         [("a", 1, 1, 2, at(2), 1, 2, 0, None), ("b", 2, 1, 2, at(2), 1, 2, 1, 2)],
     )
+
+
+def test_consumers_at_the_same_position_decode_each_message_once(warehouse, tmp_path, monkeypatch):
+    decoded, unpack = [], validation.unpack
+
+    def note(batch):
+        decoded.append(batch.count())
+        return unpack(batch)
+
+    monkeypatch.setattr(validation, "unpack", note)
+    values = [snapshot("a", at(minute), is_installed=minute % 2 == 0) for minute in range(4)]
+    land(tmp_path / "topic", [message(*entry) for entry in enumerate(values)], MESSAGES)
+    topic = FolderTopic(str(tmp_path / "topic"), Batching(at_least=2))
+    consumers = Consumers(warehouse)
+    consumers.drain(topic)
+    assert decoded == [2, 2]
+    assert_rows(
+        consumers.by_key(topic.read(warehouse.spark)), [("a", 0, 0, 4, at(3), 3, 3, 0, None)]
+    )
