@@ -3,13 +3,30 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docklens.ingest.enrichment import enrich
+from docklens.ingest.imports import import_history
+from docklens.operators import keyed, sizing
 from docklens.plans import compaction
-from tests.builders import at, history, snapshot
+from docklens.schemas import CAPTURED_HISTORY
+from tests.builders import at, history, land, snapshot, stored
 from tests.compare import assert_rows, data_files, rows
 
 
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    return sizing.TASK_ROWS
+
+
+def largest_task(result: DataFrame) -> int:
+    tasks = result.select(F.spark_partition_id().alias("task"), *result.columns)
+    return max(Counter(row.task for row in tasks.collect()).values())
+
+
 def rows_by_writer(folder: str) -> Counter:
     """The rows that each task of one write left in a folder, by the number in its files' names."""
     written = Counter()
@@ -31,3 +48,28 @@ def test_compaction_gives_each_task_one_file_of_bounded_rows(spark, warehouse):
     assert len(written) == 12
     assert max(written.values()) <= 250
     assert_rows(table.read(), before)
+
+
+def test_an_import_sorts_a_bounded_part_in_each_task(spark, warehouse, tmp_path, task_rows):
+    for minute in range(32):
+        cycle = [stored(snapshot(str(code), at(minute))) for code in range(task_rows)]
+        land(tmp_path / "given", cycle, CAPTURED_HISTORY)
+    import_history(warehouse, spark.read.parquet(str(tmp_path / "given")))
+    assert list(rows_by_writer(warehouse.history.folder.path).values()) == [task_rows] * 32
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
+def test_an_import_adds_only_what_the_stored_dates_lack(spark, warehouse):
+    known = [snapshot("1", at(days=-days)) for days in range(3)]
+    given = history(spark, [*known, snapshot("2", at(days=-1)), snapshot("1", at(days=1))])
+    import_history(warehouse, history(spark, known))
+    for _ in range(2):
+        import_history(warehouse, given)
+        assert_rows(warehouse.history.read().select(given.columns), given)
+
+
+def test_a_large_batch_meets_the_stored_keys_in_bounded_tasks(spark, task_rows, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    unseen = keyed.without_stored(spark.range(3_000), spark.range(10), ["id"], 3_000)
+    assert largest_task(unseen) <= 2 * task_rows
+    assert_rows(unseen, spark.range(10, 3_000))
