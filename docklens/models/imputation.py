@@ -21,7 +21,8 @@ from docklens.functions.clock import (
     wall_clock,
 )
 from docklens.models import fitting
-from docklens.operators.frames import expand_range
+from docklens.operators.frames import expand_range, total
+from docklens.operators.sizing import split_scans, spread
 from docklens.sources.scratch import store
 
 log = logging.getLogger(__name__)
@@ -77,13 +78,18 @@ def impute_hours(snapshots: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
 
 
 def _every_hour(snapshots: DataFrame) -> DataFrame:
-    seen = F.col("seen")
+    """Each station's hours from its first to its last, dealt by station into bounded tasks.
+
+    The windows that follow each sort a task's hours again, so the holes count toward its size.
+    """
+    with split_scans(snapshots.sparkSession, snapshots.count()):
+        means = store(hourly_means(snapshots))
+    means, seen = means.withColumn("seen", interval_no("hour_bucket", HOUR)), F.col("seen")
+    spans = means.groupBy("station_code").agg((F.max(seen) - F.min(seen) + 1).alias("hours"))
+    size = spans.agg(total("hours")).first()[0]
     next_seen = F.lead(seen).over(Window.partitionBy("station_code").orderBy(seen))
-    observed = (
-        hourly_means(snapshots)
-        .withColumn("seen", interval_no("hour_bucket", HOUR))
-        .withColumn("until", F.coalesce(next_seen - 1, seen))
-    )
+    until = F.coalesce(next_seen - 1, seen)
+    observed = spread(means, size, "station_code").withColumn("until", until)
     return expand_range(observed, "hour", seen, F.col("until")).select(
         "station_code",
         "hour",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docklens.ingest.enrichment import enrich
 from docklens.ingest.imports import import_history
+from docklens.models.imputation import impute_hours
 from docklens.operators import keyed, sizing
 from docklens.plans import compaction
 from docklens.schemas import CAPTURED_HISTORY
@@ -73,3 +74,12 @@ def test_a_large_batch_meets_the_stored_keys_in_bounded_tasks(spark, task_rows,
     unseen = keyed.without_stored(spark.range(3_000), spark.range(10), ["id"], 3_000)
     assert largest_task(unseen) <= 2 * task_rows
     assert_rows(unseen, spark.range(10, 3_000))
+
+
+def test_imputation_sizes_its_tasks_by_hours_including_the_holes(spark, task_rows):
+    ends = [snapshot(str(code), at(hours=hour)) for code in range(300) for hour in (0, 9)]
+    estimates = impute_hours(history(spark, ends))
+    holes = estimates.where(F.isnull("actual_bikes")).select(F.input_file_name())
+    written = Counter(file for (file,) in holes.collect())
+    assert written.total() == 300 * 8
+    assert max(written.values()) <= 2 * task_rows
