@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from docklens.analytics.patterns import hourly_means
 from docklens.functions import station
 from docklens.functions.clock import day_start, hour_start
+from docklens.operators.frames import total
 from docklens.operators.series import look_ahead, steps, with_previous, with_slices
+from docklens.operators.sizing import spread
 from docklens.schemas import SNAPSHOT_KEY
 from docklens.sources.scratch import store
 
@@ -27,15 +29,24 @@ def rise(count: str) -> Column:
 
 
 def hourly_flows(snapshots: DataFrame) -> DataFrame:
-    """Bikes taken and returned per station and hour. A step counts in the hour that it ends in."""
-    return (
+    """Bikes taken and returned per station and hour. A step counts in the hour that it ends in.
+
+    Steps are summed within their slice, where they lie already, and those sums are then added up.
+    """
+    sums = {
+        "step_count": F.count("*"),
+        "bikes_taken": F.sum(fall("bikes_available")),
+        "bikes_returned": F.sum(rise("bikes_available")),
+    }
+    per_slice = (
         steps(with_slices(snapshots), ["bikes_available"])
-        .groupBy("station_code", hour_start().alias("hour_bucket"))
-        .agg(
-            F.count("*").alias("step_count"),
-            F.sum(fall("bikes_available")).alias("bikes_taken"),
-            F.sum(rise("bikes_available")).alias("bikes_returned"),
-        )
+        .groupBy("station_code", "slice_no", hour_start().alias("hour_bucket"))
+        .agg(*[value.alias(name) for name, value in sums.items()])
+    )
+    return (
+        spread(per_slice, snapshots.count(), "station_code", "hour_bucket")
+        .groupBy("station_code", "hour_bucket")
+        .agg(*map(total, sums))
         .withColumn("net_change", F.col("bikes_returned") - F.col("bikes_taken"))
     )
 

@@ -17,6 +17,7 @@ from docklens.functions.clock import DAY, MINUTE, interval_no, micros, micros_be
 from docklens.operators.frames import stack
 from docklens.operators.keyed import broadcast_if_small, newest
 from docklens.operators.scans import SLICE_ROWS, Measure, scan_before, with_sampled_slices
+from docklens.operators.sizing import spread
 from docklens.sources.scratch import store
 
 # Snapshots further apart than this say nothing about the time between them.
@@ -56,7 +57,7 @@ def with_previous(
     """Add the time and ``fields`` of the station's previous snapshot, as ``previous_<name>``.
 
     They are null if there is none within ``max_gap``. Each slice is given a copy of the last
-    snapshot before it.
+    snapshot before it. The snapshots are counted, so that a task sorts a bounded number of them.
     """
     carried = ["collected_at", *fields]
     next_slice = F.lead("slice_no").over(Window.partitionBy("station_code").orderBy("slice_no"))
@@ -69,7 +70,8 @@ def with_previous(
     gap = micros_between(F.lag("collected_at").over(in_time), "collected_at")
     is_near = F.lit(True) if max_gap is None else gap <= micros(max_gap)
     previous = {f"previous_{name}": F.when(is_near, F.lag(name).over(in_time)) for name in carried}
-    return stack(sliced, copies).withColumns(previous).where(F.isnull("_is_copy")).drop("_is_copy")
+    dealt = spread(stack(sliced, copies), sliced.count(), *_SLICE)
+    return dealt.withColumns(previous).where(F.isnull("_is_copy")).drop("_is_copy")
 
 
 def steps(

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklens.analytics.flows import hourly_flows
 from docklens.ingest.enrichment import enrich
 from docklens.ingest.imports import import_history
 from docklens.models.imputation import impute_hours
-from docklens.operators import keyed, sizing
+from docklens.operators import keyed, series, sizing
 from docklens.plans import compaction
 from docklens.schemas import CAPTURED_HISTORY
 from tests.builders import at, history, land, snapshot, stored
@@ -83,3 +84,13 @@ def test_imputation_sizes_its_tasks_by_hours_including_the_holes(spark, task_row
     written = Counter(file for (file,) in holes.collect())
     assert written.total() == 300 * 8
     assert max(written.values()) <= 2 * task_rows
+
+
+def test_steps_and_their_hourly_sums_are_found_in_bounded_tasks(spark, task_rows):
+    counts = {50: 5, 55: 3, 60: 9}
+    given = [snapshot(str(code), at(time), counts[time]) for code in range(900) for time in counts]
+    snapshots = history(spark, given)
+    paired = series.with_previous(series.with_slices(snapshots), ["bikes_available"])
+    flows = hourly_flows(snapshots)
+    assert max(largest_task(paired), largest_task(flows)) <= 2 * task_rows
+    assert_rows(flows.drop("station_code"), [(at(0), 1, 2, 0, -2), (at(60), 1, 0, 6, 6)] * 900)
