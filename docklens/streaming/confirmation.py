@@ -2,21 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from docklens.functions.clock import MINUTE, hour_start, interval_start, micros, micros_between
-from docklens.operators.extent import measure_extent
-from docklens.operators.frames import total
+from docklens.functions.clock import MINUTE, hour_start, micros, micros_between
+from docklens.operators.extent import Extent, measure_extent
+from docklens.operators.frames import stack, total
 from docklens.schemas import INSTANT, LONG, SNAPSHOT_KEY, STORED_ROWS, schema
+from docklens.session import run_together
 from docklens.sources.logs import Stream, side_by_side
-from docklens.sources.touched import Touched, recompute
+from docklens.sources.tables import DatedTable, WholeTable
 from docklens.streaming.monitor import Monitor, recorded
 
-_OUTCOMES = ["readings", "stored_in_time", "stored_late", "not_stored"]
-_STEP = 5 * MINUTE
+_OUTCOMES = ["stored_in_time", "stored_late", "not_stored"]
+_TIMES = ["received_at", "inserted_at"]
+_TURN_NOTE = "_turn"
 
-CONFIRMATIONS = schema(step_start=INSTANT, received_hour=INSTANT, **dict.fromkeys(_OUTCOMES, LONG))
+CONFIRMATIONS = schema(received_hour=INSTANT, readings=LONG, **dict.fromkeys(_OUTCOMES, LONG))
 
 
 def both_streams(readings: Stream, stored_rows: Stream) -> Stream:
@@ -24,22 +27,20 @@ def both_streams(readings: Stream, stored_rows: Stream) -> Stream:
     return side_by_side(readings, stored_rows.transform(lambda rows: rows[STORED_ROWS.names]))
 
 
-def confirmations(readings: DataFrame, stored_rows: DataFrame, deadline: timedelta) -> DataFrame:
-    """How many readings were stored in time, late or not, by step collected and hour received."""
+def outcome_changes(readings: DataFrame, matches: DataFrame, deadline: timedelta) -> DataFrame:
+    """What new readings and new matches add to the outcomes of each hour received.
+
+    A reading counts as not stored, until its match moves it to in time or late.
+    """
+    hour = hour_start("received_at").alias("received_hour")
     delay = micros_between("received_at", "inserted_at")
-    return (
-        readings.select(*SNAPSHOT_KEY, "received_at")
-        .join(stored_rows.select(*STORED_ROWS.names), SNAPSHOT_KEY, "left")
-        .groupBy(
-            interval_start("collected_at", _STEP).alias("step_start"),
-            hour_start("received_at").alias("received_hour"),
-        )
-        .agg(
-            F.count("*").alias("readings"),
+    return stack(
+        readings.groupBy(hour).agg(F.count("*").alias("not_stored")),
+        matches.groupBy(hour).agg(
             F.count_if(delay <= micros(deadline)).alias("stored_in_time"),
             F.count_if(delay > micros(deadline)).alias("stored_late"),
-            F.count_if(delay.isNull()).alias("not_stored"),
-        )
+            (-F.count_distinct(*SNAPSHOT_KEY)).alias("not_stored"),
+        ),
     )
 
 
@@ -47,30 +48,86 @@ class LoadConfirmationMonitor(Monitor):
     """Keeps, per hour received, how many readings were stored in time, late or not at all.
 
     Either side of a match may come first, by any margin. Both are kept by collection date, and a
-    batch matches again only the five-minute steps that gained a row on either side.
+    batch looks up only its own new keys on the other side. Each row is kept with its ``turn``, the
+    version of the totals that was current when it came. The next version counts all rows of that
+    turn, including those that a failed attempt left, so every row is counted exactly once.
     """
 
     def __init__(self, spark: SparkSession, location: str, deadline: timedelta = 5 * MINUTE):
         super().__init__(spark, location)
         self.deadline = deadline
-        self.ledger = self._ledger("received_at")
-        self.stored = self._dated_table("stored_rows", STORED_ROWS, "collected_at", SNAPSHOT_KEY)
-        self.by_step = self._dated_table(
-            "confirmations", CONFIRMATIONS, "step_start", ["step_start", "received_hour"]
-        )
+        self.ledger = self._side("ledger", self._ledger("received_at").schema)
+        self.stored = self._side("stored_rows", STORED_ROWS)
+        self.totals = WholeTable(self.folder / "totals", CONFIRMATIONS)
 
     def process(self, batch: DataFrame) -> None:
+        turn = self.totals.versions.number()
+        has_leftovers = self._begin(turn)
+        batch = batch.withColumn("turn", F.lit(turn).cast("long"))
         is_reading = F.col("arrival_no").isNotNull()
-        stored_rows = batch.where(~is_reading).select(*STORED_ROWS.names)
-        self.stored.append_new(stored_rows, measure_extent(stored_rows, "collected_at"))
-        with recorded(self.ledger, batch.where(is_reading)) as received:
-            times = received.rows.select("collected_at").union(stored_rows.select("collected_at"))
-            extent = measure_extent(times, "collected_at").on(self.ledger.dates())
-            touched = Touched(times.where(extent.covers("collected_at")), extent)
-            recompute(self.by_step, touched.per(_STEP), self._matched)
+        extents = run_together(
+            batch.sparkSession,
+            lambda: self._keep_readings(batch.where(is_reading)),
+            lambda: self._keep_stored_rows(batch.where(~is_reading)),
+        )
+        if has_leftovers:
+            extents = self._extents_of(turn)
+        self.totals.replace(self._totals_after(turn, *extents))
 
     def result(self) -> DataFrame:
-        return self.by_step.read().groupBy("received_hour").agg(*map(total, _OUTCOMES))
+        if self.totals.versions.current() is None:
+            return self._totals_after(0, *self._extents_of(0))
+        return self.totals.read()
+
+    def _side(self, name: str, columns: StructType) -> DatedTable:
+        with_turn = StructType([*columns, *schema(turn=LONG)])
+        return self._dated_table(name, with_turn, "collected_at", SNAPSHOT_KEY)
+
+    def _begin(self, turn: int) -> bool:
+        """Note that a turn has begun, and tell whether rows of it may be kept already."""
+        if not turn:
+            return bool(self.ledger.dates() or self.stored.dates())
+        if self.folder.read_note(_TURN_NOTE) == str(turn):
+            return True
+        self.folder.write_note(_TURN_NOTE, str(turn))
+        return False
+
+    def _keep_readings(self, readings: DataFrame) -> Extent:
+        with recorded(self.ledger, readings) as received:
+            return received.extent
+
+    def _keep_stored_rows(self, rows: DataFrame) -> Extent:
+        extent = measure_extent(rows, "collected_at")
+        self.stored.append_new(rows.select(*self.stored.schema.names), extent)
+        return extent
+
+    def _extents_of(self, turn: int) -> list[Extent]:
+        sides = [table.read().where(_is_of(turn)) for table in (self.ledger, self.stored)]
+        return [measure_extent(rows, "collected_at") for rows in sides]
+
+    def _totals_after(self, turn: int, received: Extent, loaded: Extent) -> DataFrame:
+        """The totals with the readings and stored rows of a turn, which lie in these extents."""
+        readings, stored_rows = (
+            table.read(extent.dates).where(_is_of(turn)).select(*SNAPSHOT_KEY, time)
+            for table, extent, time in [
+                (self.ledger, received, "received_at"),
+                (self.stored, loaded, "inserted_at"),
+            ]
+        )
+        matches = stack(
+            self.stored.matched(readings, received),
+            self.ledger.matched(stored_rows, loaded).where(~_is_of(turn)),
+        )
+        changes = outcome_changes(readings, matches.dropna(subset=_TIMES), self.deadline)
+        return (
+            stack(self.totals.read(), changes)
+            .groupBy("received_hour")
+            .agg(*map(total, _OUTCOMES))
+            .withColumn("readings", sum(map(F.col, _OUTCOMES)))
+            .select(*CONFIRMATIONS.names)
+        )
+
 
-    def _matched(self, steps: Touched) -> DataFrame:
-        return confirmations(steps.inside(self.ledger), steps.inside(self.stored), self.deadline)
+def _is_of(turn: int) -> Column:
+    """Whether a kept row came in the current ``turn``. Before there are any totals, all did."""
+    return F.col("turn").eqNullSafe(turn) if turn else F.lit(True)

@@ -9,11 +9,11 @@ from docklens.functions.clock import DAY, midnight
 from docklens.functions.station import station_status
 from docklens.ingest.imports import adopt_history
 from docklens.ingest.validation import valid_readings
-from docklens.operators.frames import as_doubles
+from docklens.operators.frames import as_doubles, stack
 from docklens.schemas import CAPTURED_HISTORY, READINGS, STORED_ROWS
 from docklens.sources.capture import CAPTURED_AT, Capture
 from docklens.specs import sql_spec
-from docklens.streaming import stations, windows
+from docklens.streaming import confirmation, stations, windows
 from docklens.streaming.confirmation import LoadConfirmationMonitor, both_streams
 from docklens.streaming.monitor import Monitor
 from tests.builders import at, frame, land, reading, snapshot, stored
@@ -100,6 +100,44 @@ def test_either_side_of_a_confirmation_may_come_first(spark, awkward_dir, tmp_pa
     assert_is_stated_result("stream_load_confirmation", start().drain(stream), awkward_dir)
 
 
+def both_sides(spark, received: str, loaded: str):
+    """A batch with a reading and a stored row for each of some one-letter codes, all at once."""
+    readings = [reading(ord(code), snapshot(code, at(0))) for code in received]
+    stored_rows = [stored(snapshot(code, at(0))) for code in loaded]
+    return stack(frame(spark, readings, READINGS), frame(spark, stored_rows, STORED_ROWS))
+
+
+def test_a_late_confirmation_does_not_match_the_earlier_ones_again(spark, tmp_path, monkeypatch):
+    matched, count = [], confirmation.outcome_changes
+
+    def note(readings, matches, deadline):
+        matched.append("".join(sorted(values(matches, "station_code"))))
+        return count(readings, matches, deadline)
+
+    monkeypatch.setattr(confirmation, "outcome_changes", note)
+    monitor = LoadConfirmationMonitor(spark, str(tmp_path / "monitor"))
+    monitor.process(both_sides(spark, received="abc", loaded="abd"))
+    monitor.process(both_sides(spark, received="adef", loaded="bce"))
+    assert matched == ["ab", "cde"]
+    assert_rows(monitor.result(), [(at(0), 6, 5, 0, 1)])
+
+
+@pytest.mark.parametrize("good_batches", [0, 1])
+def test_rows_of_a_failed_confirmation_count_once_in_other_batches(spark, tmp_path, good_batches):
+    def fail(_):
+        raise OSError("lost")
+
+    doomed, monitor = (LoadConfirmationMonitor(spark, str(tmp_path / "monitor")) for _ in range(2))
+    for _ in range(good_batches):
+        doomed.process(both_sides(spark, received="a", loaded="b"))
+    doomed.totals.replace = fail
+    with pytest.raises(OSError, match="lost"):
+        doomed.process(both_sides(spark, received="abc", loaded="ab"))
+    for received, loaded in [("", ""), ("abc", "ab")]:
+        monitor.process(both_sides(spark, received, loaded))
+        assert_rows(monitor.result(), [(at(0), 3, 2, 0, 1)])
+
+
 def test_status_changes_do_not_depend_on_the_slices(spark, awkward_dir):
     statuses = valid_readings(Capture(spark, awkward_dir).readings()).select(
         "arrival_no", "station_code", "collected_at", station_status().alias("status")

@@ -12,7 +12,7 @@ from docklens.ingest.imports import adopt_history, import_history
 from docklens.ingest.load import load_message_batch
 from docklens.operators import keyed
 from docklens.operators.extent import measure_extent
-from docklens.schemas import CAPTURED_HISTORY, LONG, TEXT, schema
+from docklens.schemas import CAPTURED_HISTORY, LONG, SNAPSHOT_KEY, TEXT, schema
 from docklens.sources.files import Folder
 from docklens.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, store
 from docklens.sources.tables import WholeTable
@@ -83,6 +83,22 @@ def test_unseen_rows_do_not_depend_on_the_join(spark, warehouse, monkeypatch, br
     assert_rows(unseen.select(incoming.columns), history(spark, new))
 
 
+def test_a_late_row_does_not_widen_the_stored_range_that_is_shuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 3)
+    crowd = [snapshot(str(code), at(hours=hour)) for code in range(5) for hour in (20, 22)]
+    thin = [snapshot("1", at(hours=hour)) for hour in (1, 2, 21)]
+    incoming = history(spark, crowd + thin).select(*SNAPSHOT_KEY)
+    extent = measure_extent(incoming, "collected_at")
+    sparse, dense = extent.split(keyed.BROADCAST_ROWS)
+    assert (sparse.rows, incoming.where(dense.covers("collected_at")).count()) == (2, 11)
+
+    known = history(spark, [crowd[0], thin[0], thin[2]])
+    import_history(warehouse, known)
+    keys = known.select(*SNAPSHOT_KEY)
+    assert_rows(warehouse.history.matched(incoming, extent).select(*SNAPSHOT_KEY), keys)
+    assert_rows(warehouse.history.unseen(incoming, extent), incoming.exceptAll(keys))
+
+
 def test_an_adopted_archive_behaves_like_an_imported_one(spark, warehouse, tmp_path):
     archive = tmp_path / "archive"
     rows = [snapshot("1", time) for time in [at(days=-3), at(microseconds=-1), at(0)]]
